@@ -1,0 +1,25 @@
+"""Staged models and marts agree with their reference SQL on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline import jobs
+from ledgerline.plans.sql import reference_sql
+from tests.compare import assert_same_rows, duckdb_rows
+
+CHECKED = [
+    "clean_transactions",
+    "clean_customers",
+    "enrich_transactions",
+    "category_analysis",
+    "monthly_trends",
+    "customer_segments",
+    "fraud_analysis",
+]
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_matches_reference(spark, medium_dir, name):
+    result = getattr(jobs, name)(spark, medium_dir)
+    assert_same_rows(result, duckdb_rows(medium_dir, reference_sql(name)))
