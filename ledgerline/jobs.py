@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import marts, staging
-from ledgerline.sources import tables
+from ledgerline.plans import marts, pipeline, quality, reports, staging
+from ledgerline.session import dataset_root
+from ledgerline.sources import sinks, tables
 
 
 def _staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +63,142 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All and fraud-only measures per account type and merchant category."""
     return marts.fraud_analysis(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+# Data quality
+
+
+def quality_models(spark: SparkSession, data_dir: str) -> dict:
+    """Builders of every model a quality rule may name, keyed by model name."""
+
+    def txns():
+        return _staged_transactions(spark, data_dir)
+
+    def custs():
+        return _staged_customers(spark, data_dir)
+
+    return {
+        "stg_transactions": txns,
+        "stg_customers": custs,
+        "int_customer_transactions": lambda: staging.enrich_transactions(txns(), custs()),
+        "mart_category_analysis": lambda: marts.category_analysis(txns()),
+        "mart_customer_segments": lambda: marts.customer_segments(txns(), custs()),
+        "mart_monthly_trends": lambda: marts.monthly_trends(txns()),
+        "mart_fraud_analysis": lambda: marts.fraud_analysis(txns(), custs()),
+    }
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check evaluated in one run, with failures and status."""
+    return quality.quality_report(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of staged and enriched models that break a not-null rule."""
+    return quality.not_null_violations(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values behind every uniqueness rule."""
+    return quality.repeated_values(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted values found by every accepted-values rule."""
+    return quality.unlisted_values(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transactions whose customer is missing from the staged customers."""
+    return quality.orphan_transactions(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def transaction_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction records with untypable fields, stored in a quarantine table."""
+    rejects = staging.transaction_cast_rejects(tables.raw_transactions(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    sinks.store_table(rejects, root, "quarantine_transactions")
+    return sinks.read_stored(spark, root, "quarantine_transactions")
+
+
+def customer_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer records with untypable fields, stored in a quarantine table."""
+    rejects = staging.customer_cast_rejects(tables.raw_customers(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    sinks.store_table(rejects, root, "quarantine_customers")
+    return sinks.read_stored(spark, root, "quarantine_customers")
+
+
+# Marts build and dashboard
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, enrich and rebuild the four stored marts; one row per mart with its row count."""
+    return pipeline.build_marts(
+        tables.raw_transactions(spark, data_dir),
+        tables.raw_customers(spark, data_dir),
+        dataset_root(spark, data_dir),
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the marts, then recompute and store every dashboard report from them."""
+    root = dataset_root(spark, data_dir)
+    build_marts(spark, data_dir)
+    return pipeline.refresh_dashboard(spark, root)
+
+
+def _monthly(spark, data_dir):
+    return marts.monthly_trends(_staged_transactions(spark, data_dir))
+
+
+def _categories(spark, data_dir):
+    return marts.category_analysis(_staged_transactions(spark, data_dir))
+
+
+def _segments(spark, data_dir):
+    return marts.customer_segments(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def _fraud(spark, data_dir):
+    return marts.fraud_analysis(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: spend, transactions, mean monthly fraud rate, customers."""
+    return reports.kpi_summary(_monthly(spark, data_dir), _segments(spark, data_dir))
+
+
+def spend_fraud_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend and fraud rate in month order."""
+    return reports.spend_fraud_series(_monthly(spark, data_dir))
+
+
+def category_ranking_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories by spend, largest first."""
+    return reports.category_ranking_by_spend(_categories(spark, data_dir))
+
+
+def category_ranking_by_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories by fraud rate, lowest first."""
+    return reports.category_ranking_by_fraud_rate(_categories(spark, data_dir))
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share per value segment."""
+    return reports.segment_counts(_segments(spark, data_dir))
+
+
+def segment_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact median lifetime spend per value segment."""
+    return reports.segment_spend_stats(_segments(spark, data_dir))
+
+
+def segment_spend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of lifetime spend per value segment."""
+    return reports.segment_spend_distribution(_segments(spark, data_dir))
+
+
+def fraud_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per merchant category (rows) and account type (columns)."""
+    return reports.fraud_rate_matrix(_fraud(spark, data_dir))

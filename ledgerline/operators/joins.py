@@ -50,14 +50,15 @@ def skew_join(
     hot_share: float = HOT_SHARE,
     seed: int = 17,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key`` (``inner`` or ``left``), splitting hot keys.
+    """Join ``fact`` to ``dim`` on ``key``, splitting hot keys.
 
-    Output equals ``fact.join(dim, key, how)``: every fact row meets every
-    dimension row of its key exactly once, because a hot key's dimension rows
-    are copied into each of its salt buckets.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Output
+    equals ``fact.join(dim, key, how)``: every fact row meets every dimension
+    row of its key exactly once, because a hot key's dimension rows are copied
+    into each of its salt buckets.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_join supports inner and left joins")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("skew_join supports inner, left, left_semi and left_anti joins")
     hot = F.broadcast(hot_keys(fact, key, hot_share))
     salted_fact = fact.join(hot, key, "left").withColumn(
         "_salt",

@@ -89,28 +89,24 @@ def exact_group_quantiles(
     The number of groups must be small (it is broadcast); group sizes need not be.
     """
     positioned = group_positions(df, group, value, tiebreak)
-    picks = []
+    n = F.col("_n")
+
+    def bounds(p: float):
+        exact = (n - 1).cast("decimal(20,0)") * F.lit(p).cast("decimal(10,6)")
+        return F.floor(exact).cast("long") + 1, F.ceil(exact).cast("long") + 1, exact - F.floor(exact)
+
+    wanted = None
+    aggs = [F.first("_n").alias("n")]
+    for i, p in enumerate(probabilities):
+        low, high, _ = bounds(p)
+        hit = (F.col("_pos") == low) | (F.col("_pos") == high)
+        wanted = hit if wanted is None else wanted | hit
+        aggs.append(F.max(F.when(F.col("_pos") == low, F.col(value))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(F.col("_pos") == high, F.col(value))).alias(f"_hi{i}"))
+    picked = positioned.filter(wanted).groupBy(group).agg(*aggs)
+    out = [group, "n"]
     for i, p in enumerate(probabilities):
-        exact = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(p).cast("decimal(10,6)")
-        low = F.floor(exact).cast("long") + 1
-        high = F.ceil(exact).cast("long") + 1
-        frac = exact - F.floor(exact)
-        picks.append(
-            positioned.filter((F.col("_pos") == low) | (F.col("_pos") == high))
-            .groupBy(group)
-            .agg(
-                F.first("_n").alias("n"),
-                F.min(value).alias("_lo"),
-                F.max(value).alias("_hi"),
-                F.first(frac).alias("_frac"),
-            )
-            .select(
-                group,
-                "n",
-                (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).cast("double").alias(f"q{i}"),
-            )
-        )
-    result = picks[0]
-    for i, pick in enumerate(picks[1:], start=1):
-        result = result.join(pick.drop("n"), result[group].eqNullSafe(pick[group])).drop(pick[group])
-    return result
+        _, _, frac = bounds(p)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append((lo + (hi - lo) * frac.cast("decimal(38,6)")).cast("double").alias(f"q{i}"))
+    return picked.withColumnRenamed("n", "_n").withColumn("n", F.col("_n")).select(*out)
