@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import marts, pipeline, quality, reports, staging
+from ledgerline.plans import analytics, marts, pipeline, quality, reports, staging
 from ledgerline.session import dataset_root
 from ledgerline.sources import sinks, tables
 
@@ -202,3 +202,167 @@ def segment_spend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per merchant category (rows) and account type (columns)."""
     return reports.fraud_rate_matrix(_fraud(spark, data_dir))
+
+
+# Further analyses
+
+
+def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, count and fraud per customer per calendar month."""
+    return analytics.customer_monthly_spend(_staged_transactions(spark, data_dir))
+
+
+def category_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per category with growth on the category's previous month and running totals."""
+    return analytics.category_monthly_trends(_staged_transactions(spark, data_dir))
+
+
+def monthly_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant category's share of a month's spend."""
+    return analytics.monthly_category_share(_staged_transactions(spark, data_dir))
+
+
+def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend against the same month a year earlier."""
+    return analytics.year_over_year_growth(_monthly(spark, data_dir))
+
+
+def daily_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend with trailing seven-day totals."""
+    return analytics.daily_rolling_spend(_staged_transactions(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event month, how many records landed more than two days late."""
+    return analytics.late_arrival_report(tables.raw_transactions(spark, data_dir))
+
+
+def amount_band_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per category above and up to 800."""
+    return analytics.amount_band_fraud(_staged_transactions(spark, data_dir))
+
+
+def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, spend and fraud rate by hour of day."""
+    return analytics.hourly_fraud_profile(_staged_transactions(spark, data_dir))
+
+
+def weekday_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and spend by ISO day of week."""
+    return analytics.weekday_spend_profile(_staged_transactions(spark, data_dir))
+
+
+def top_merchants_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with most spend per category."""
+    return analytics.top_merchants_by_category(_staged_transactions(spark, data_dir))
+
+
+def top_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five customers with most spend per category."""
+    return analytics.top_customers_by_category(_staged_transactions(spark, data_dir))
+
+
+def customer_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend in each of the ten categories."""
+    return analytics.customer_category_mix(_staged_transactions(spark, data_dir))
+
+
+def account_type_monthly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly fraud rate per account type."""
+    return analytics.account_type_monthly_fraud(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def credit_band_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and fraud rate per credit band."""
+    return analytics.credit_band_fraud(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def home_city_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each customer pays away from the home city."""
+    return analytics.home_city_mismatch(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and spend per signup cohort and activity month."""
+    return analytics.signup_cohort_activity(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def first_transaction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from signup to each customer's first transaction."""
+    return analytics.first_transaction_lag(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def transaction_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest and mean gap between a customer's transaction dates."""
+    return analytics.transaction_gap_stats(_staged_transactions(spark, data_dir))
+
+
+def customer_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far above their customer's usual amount."""
+    return analytics.customer_amount_outliers(_staged_transactions(spark, data_dir))
+
+
+def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact equal-count spend deciles over all enriched customers."""
+    return analytics.customer_spend_deciles(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
+def decile_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all spend per spend decile."""
+    return analytics.decile_spend_share(_segments(spark, data_dir))
+
+
+def credit_band_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by credit band and value segment."""
+    return analytics.credit_band_segment_matrix(_segments(spark, data_dir))
+
+
+def income_band_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and lifetime spend per income band."""
+    return analytics.income_band_spend(_segments(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return analytics.rfm_scores(_segments(spark, data_dir), _staged_transactions(spark, data_dir))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals cross-checked across the marts."""
+    return analytics.mart_reconciliation(
+        _categories(spark, data_dir), _monthly(spark, data_dir), _segments(spark, data_dir), _fraud(spark, data_dir)
+    )
+
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once and how their records differ."""
+    return analytics.duplicate_transactions(tables.raw_transactions(spark, data_dir))
+
+
+def pre_signup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched transactions dated before signup."""
+    return analytics.pre_signup_transactions(enrich_transactions(spark, data_dir))
+
+
+def customers_without_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers missing from the segments mart for lack of transactions."""
+    return analytics.customers_without_transactions(
+        _staged_transactions(spark, data_dir), _staged_customers(spark, data_dir)
+    )
+
+
+def customer_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One merged profile per customer, stored as a table."""
+    merged = analytics.customer_profile_merge(_staged_customers(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    sinks.store_table(merged, root, "customer_profiles")
+    return sinks.read_stored(spark, root, "customer_profiles")
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, extremes and longest value of every raw text column."""
+    return analytics.raw_column_profile(
+        tables.raw_transactions(spark, data_dir), "bank_transactions", tables.RAW_TRANSACTION_TEXT_COLUMNS
+    ).unionByName(
+        analytics.raw_column_profile(tables.raw_customers(spark, data_dir), "bank_customers", tables.RAW_CUSTOMER_COLUMNS)
+    )
