@@ -16,10 +16,13 @@ from pyspark.sql import SparkSession
 STORE_NAME = "ledgerline"
 
 
-def local_session(cores: int = 8, app_name: str = "ledgerline") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "ledgerline", warehouse_dir: str | None = None) -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
+    builder = SparkSession.builder
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

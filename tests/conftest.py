@@ -20,10 +20,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, app_name="ledgerline-tests")
+    scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")
+    session = local_session(cores=4, app_name="ledgerline-tests", warehouse_dir=os.path.join(scratch, "warehouse"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-ckpt-"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
