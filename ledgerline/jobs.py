@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, marts, pipeline, quality, reports, staging
+from ledgerline.plans import analytics, approximate, graphs, marts, pipeline, quality, reports, staging
 from ledgerline.session import dataset_root
 from ledgerline.sources import sinks, tables
 
@@ -366,3 +366,44 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ).unionByName(
         analytics.raw_column_profile(tables.raw_customers(spark, data_dir), "bank_customers", tables.RAW_CUSTOMER_COLUMNS)
     )
+
+
+# Approximate summaries and samples
+
+
+def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per month from fixed-size sketches."""
+    return approximate.approx_monthly_unique_customers(_staged_transactions(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount percentiles per category."""
+    return approximate.approx_amount_quantiles(_staged_transactions(spark, data_dir))
+
+
+def approx_segment_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate lifetime-spend quartiles per value segment."""
+    return approximate.approx_segment_median_spend(_segments(spark, data_dir))
+
+
+def heavy_hitter_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants taking at least half a percent of all transactions."""
+    return approximate.heavy_hitter_merchants(_staged_transactions(spark, data_dir))
+
+
+def stratified_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A one-percent sample of staged transactions within each category."""
+    return approximate.stratified_sample(_staged_transactions(spark, data_dir))
+
+
+# Graphs
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that probably belong to one person."""
+    return graphs.customer_identity_clusters(_staged_customers(spark, data_dir))
+
+
+def fraud_merchant_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers connected through merchants where they suffered fraud."""
+    return graphs.fraud_merchant_components(_staged_transactions(spark, data_dir))
