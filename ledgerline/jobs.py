@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, approximate, graphs, marts, pipeline, quality, reports, staging
+from ledgerline.plans import analytics, approximate, graphs, marts, models, pipeline, quality, reports, staging
 from ledgerline.session import dataset_root
 from ledgerline.sources import sinks, tables
 
@@ -407,3 +407,30 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_merchant_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers connected through merchants where they suffered fraud."""
     return graphs.fraud_merchant_components(_staged_transactions(spark, data_dir))
+
+
+# Learned models
+
+
+def _profiles(spark, data_dir):
+    return analytics.customer_profile_merge(_staged_customers(spark, data_dir))
+
+
+def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud scores for held-out transactions from a model trained on the rest."""
+    return models.fraud_score_model(_staged_transactions(spark, data_dir), _profiles(spark, data_dir))
+
+
+def inactive_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactivity scores for held-out customers from a model trained on the rest."""
+    return models.inactive_customer_model(_segments(spark, data_dir), _staged_transactions(spark, data_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural k-means clusters of customers."""
+    return models.customer_kmeans_segments(_segments(spark, data_dir))
+
+
+def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtested forecast of the last three months' spend."""
+    return models.monthly_spend_forecast(_monthly(spark, data_dir))
