@@ -9,11 +9,24 @@ and returns the result as a DataFrame. Jobs that store tables write them under
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, approximate, graphs, marts, models, pipeline, quality, reports, staging
+from ledgerline.plans import (
+    analytics,
+    approximate,
+    graphs,
+    incremental,
+    marts,
+    models,
+    pipeline,
+    quality,
+    reports,
+    staging,
+)
 from ledgerline.session import dataset_root
-from ledgerline.sources import sinks, tables
+from ledgerline.sources import csv, sinks, tables
 
 
 def _staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,3 +447,28 @@ def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtested forecast of the last three months' spend."""
     return models.monthly_spend_forecast(_monthly(spark, data_dir))
+
+
+# Stored-table maintenance
+
+
+def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export raw transactions as header CSV and read them back with a strict text schema."""
+    path = posixpath.join(dataset_root(spark, data_dir), "raw_csv", "bank_transactions")
+    raw = tables.raw_transactions(spark, data_dir).select(*tables.RAW_TRANSACTION_TEXT_COLUMNS)
+    csv.write_csv(raw, path)
+    return csv.read_csv(spark, path, tables.RAW_TRANSACTION_TEXT_SCHEMA)
+
+
+def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed records, quarter by quarter of landing time, into a current-state table."""
+    raw = tables.raw_transactions(spark, data_dir)
+    root = posixpath.join(dataset_root(spark, data_dir), "transaction_upsert")
+    return incremental.upsert_transactions(spark, raw, root, incremental.landing_batches(spark, raw))
+
+
+def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly trends table current as quarterly landing batches are merged."""
+    raw = tables.raw_transactions(spark, data_dir)
+    root = posixpath.join(dataset_root(spark, data_dir), "incremental_monthly_trends")
+    return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
