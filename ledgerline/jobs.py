@@ -27,6 +27,7 @@ from ledgerline.plans import (
 )
 from ledgerline.session import dataset_root
 from ledgerline.sources import csv, sinks, tables
+from ledgerline.streaming import transactions as streams
 
 
 def _staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,3 +473,48 @@ def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.raw_transactions(spark, data_dir)
     root = posixpath.join(dataset_root(spark, data_dir), "incremental_monthly_trends")
     return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
+
+
+# Streaming jobs: the raw transaction table's file is read as a landing stream.
+
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.landing_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return posixpath.join(dataset_root(spark, data_dir), "streams", name)
+
+
+def streaming_transaction_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged records as they land, with a quarantine of untypable ones."""
+    return streams.stage_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "staging"))
+
+
+def streaming_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category spend and fraud figures kept current while records land."""
+    return streams.category_spend_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "category_spend"))
+
+
+def streaming_transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction once, from its first-landed record."""
+    return streams.dedup_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "dedup"))
+
+
+def streaming_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per fraud-flagged transaction, with the customer's merged profile."""
+    return streams.fraud_alert_stream(
+        spark, _landing(spark, data_dir), _profiles(spark, data_dir), _stream_root(spark, data_dir, "fraud_alerts")
+    )
+
+
+def streaming_hourly_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time windows of spend and fraud, late records counted apart."""
+    return streams.hourly_window_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "hourly"))
+
+
+def streaming_customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's running totals kept current while records land."""
+    return streams.customer_running_spend_stream(
+        spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "customer_running")
+    )
