@@ -518,3 +518,15 @@ def streaming_customer_running_spend(spark: SparkSession, data_dir: str) -> Data
     return streams.customer_running_spend_stream(
         spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "customer_running")
     )
+
+
+def category_account_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per merchant category and account type, as a wide table."""
+    return analytics.category_account_spend_matrix(
+        _staged_transactions(spark, data_dir), _staged_customers(spark, data_dir)
+    )
+
+
+def transaction_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's customer count and spend over the preceding 24 hours."""
+    return analytics.transaction_velocity(_staged_transactions(spark, data_dir))

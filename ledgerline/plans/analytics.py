@@ -605,3 +605,61 @@ def raw_column_profile(raw: DataFrame, table_name: str, columns) -> DataFrame:
         "e.max_value",
         "e.max_length",
     )
+
+
+def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Spend per merchant category (rows) and account type (columns) over enriched transactions."""
+    per_customer = _known_customers(transactions).groupBy("customer_id", "merchant_category").agg(
+        F.sum("amount").alias("_spend")
+    )
+    joined = per_customer.join(customers.select("customer_id", "account_type"), "customer_id")
+    account = F.col("account_type")
+    listed = ("current", "savings", "premium")
+    columns = [F.sum(F.when(account == a, F.col("_spend"))).cast(MONEY).alias(f"{a}_spend") for a in listed]
+    other = account.isNull() | ~account.isin(list(listed))
+    columns.append(F.sum(F.when(other, F.col("_spend"))).cast(MONEY).alias("other_spend"))
+    return joined.groupBy("merchant_category").agg(*columns)
+
+
+def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
+    """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``.
+
+    The time window is evaluated inside (customer, day) buckets. Each row is a
+    target in its own day's bucket and context in the next day's, so a
+    bucket holds everything its targets can see, and no task ever holds a
+    customer's whole history - only up to two of its days.
+    """
+    if hours > 24:
+        raise ValueError("windows longer than a day need more context buckets")
+    timed = _known_customers(transactions).filter(
+        F.col("transaction_date").isNotNull() & F.col("transaction_time").isNotNull()
+    )
+    day = F.datediff("transaction_date", F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (
+        day * 86400
+        + F.substring("transaction_time", 1, 2).cast("long") * 3600
+        + F.substring("transaction_time", 4, 2).cast("long") * 60
+        + F.substring("transaction_time", 7, 2).cast("long")
+    )
+    base = timed.select(
+        "transaction_id",
+        "customer_id",
+        F.to_timestamp_ntz(
+            F.concat(F.col("transaction_date").cast("string"), F.lit(" "), F.col("transaction_time"))
+        ).alias("event_time"),
+        "amount",
+        day.alias("_day"),
+        seconds.alias("_at"),
+    )
+    targets = base.withColumn("_target", F.lit(True))
+    context = base.withColumn("_day", F.col("_day") + 1).withColumn("_target", F.lit(False))
+    window = Window.partitionBy("customer_id", "_day").orderBy("_at").rangeBetween(-hours * 3600, 0)
+    counted = targets.unionByName(context).select(
+        "transaction_id",
+        "customer_id",
+        "event_time",
+        "_target",
+        F.count(F.lit(1)).over(window).alias("txn_count_24h"),
+        F.coalesce(F.sum("amount").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
+    )
+    return counted.filter("_target").drop("_target")
