@@ -1,0 +1,148 @@
+"""Synthetic raw exports of any size, for load tests.
+
+Both generators start from ``spark.range(n)`` and derive every field of row
+``id`` from hashes of (id, seed, field tag), so the output does not depend on
+partitioning and any slice of rows can be produced independently on any
+executor. They reproduce the distributions of the source data (shares of
+account types and statuses, amount ranges per category, the fraud pattern),
+not its exact rows. Fields are text, exactly like a raw export.
+"""
+
+from __future__ import annotations
+
+import datetime
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions.labels import MERCHANT_CATEGORIES
+
+# Amount range (low, high) in pounds for each merchant category.
+CATEGORY_AMOUNT_RANGES = {
+    "groceries": (10, 200),
+    "eating_out": (5, 120),
+    "transport": (2, 80),
+    "entertainment": (5, 150),
+    "shopping": (10, 500),
+    "travel": (50, 2000),
+    "utilities": (30, 300),
+    "healthcare": (10, 500),
+    "subscriptions": (5, 50),
+    "cash_withdrawal": (20, 500),
+}
+
+# Account type shares: current 60 %, savings 30 %, premium 10 %.
+ACCOUNT_TYPE_SHARES = (("current", 0.6), ("savings", 0.3), ("premium", 0.1))
+
+# Status shares: completed 92 %, pending 5 %, failed 3 %.
+STATUS_SHARES = (("completed", 0.92), ("pending", 0.05), ("failed", 0.03))
+
+# Fraud pattern: an 8 % chance above 800 pounds, and a 0.5 % chance at any amount.
+FRAUD_LARGE_AMOUNT = 800
+FRAUD_LARGE_CHANCE = 0.08
+FRAUD_BASE_CHANCE = 0.005
+
+ACTIVE_SHARE = 0.85
+INCOME_MEAN = 45000.0
+INCOME_STDDEV = 20000.0
+
+# Short word lists for invented names, towns and merchants.
+FIRST_NAMES = ("Alex", "Bea", "Cal", "Dina", "Eli", "Fay", "Gus", "Hana", "Ivo", "Jude", "Kit", "Lena")
+LAST_NAMES = ("Ashby", "Brook", "Carter", "Dale", "Ellis", "Frost", "Grant", "Hale", "Irwin", "Judd")
+TOWNS = ("Ashford", "Bexley", "Carlow", "Dunmore", "Elmstead", "Fairholt", "Glenby", "Harwick")
+MERCHANT_WORDS = ("Corner", "Metro", "Harbour", "Summit", "Willow", "Beacon", "Granite", "Meadow")
+MERCHANT_KINDS = ("Stores", "Cafe", "Travel", "Pharmacy", "Market", "Garage", "Ltd")
+EMAIL_DOMAINS = ("example.org", "mail.example", "post.example")
+
+_TWO_53 = float(2**53)
+
+
+def uniform(seed: int, tag: str) -> Column:
+    """A uniform draw in [0, 1) for the current row, from (id, seed, tag)."""
+    return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(tag)), F.lit(2**53)).cast("double") / F.lit(_TWO_53)
+
+
+def _pick(values, draw: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.floor(draw * len(values)) + 1).cast("int"))
+
+
+def _weighted(shares, draw: Column) -> Column:
+    expr, cumulative = None, 0.0
+    for label, share in shares[:-1]:
+        cumulative += share
+        expr = F.when(draw < cumulative, label) if expr is None else expr.when(draw < cumulative, label)
+    return expr.otherwise(shares[-1][0])
+
+
+def _true_false(flag: Column) -> Column:
+    return F.when(flag, "True").otherwise("False")
+
+
+def generate_customers(
+    spark: SparkSession,
+    n: int = 10000,
+    seed: int = 42,
+    as_of: datetime.date = datetime.date(2024, 12, 31),
+    partitions: int | None = None,
+) -> DataFrame:
+    """A raw customer export of ``n`` rows (ids ``CUST_00001`` upward)."""
+    first = _pick(FIRST_NAMES, uniform(seed, "first"))
+    last = _pick(LAST_NAMES, uniform(seed, "last"))
+    # Box-Muller: a normal draw from two uniforms.
+    u1 = F.greatest(uniform(seed, "income1"), F.lit(1e-12))
+    normal = F.sqrt(-2 * F.log(u1)) * F.cos(2 * math.pi * uniform(seed, "income2"))
+    span_days = 5 * 365
+    signup = F.date_sub(F.lit(as_of), F.floor(uniform(seed, "signup") * span_days).cast("int"))
+    return spark.range(0, n, 1, partitions).select(
+        F.format_string("CUST_%05d", F.col("id") + 1).alias("customer_id"),
+        first.alias("first_name"),
+        last.alias("last_name"),
+        F.lower(F.concat_ws("", first, F.lit("."), last, F.col("id").cast("string"), F.lit("@"),
+                            _pick(EMAIL_DOMAINS, uniform(seed, "domain")))).alias("email"),
+        _pick(TOWNS, uniform(seed, "city")).alias("city"),
+        _weighted(ACCOUNT_TYPE_SHARES, uniform(seed, "account")).alias("account_type"),
+        signup.cast("string").alias("signup_date"),
+        (F.floor(uniform(seed, "score") * 550) + 300).cast("int").cast("string").alias("credit_score"),
+        F.format_string("%.2f", F.lit(INCOME_MEAN) + normal * INCOME_STDDEV).alias("annual_income"),
+        _true_false(uniform(seed, "active") < ACTIVE_SHARE).alias("is_active"),
+    )
+
+
+def generate_transactions(
+    spark: SparkSession,
+    n: int = 50000,
+    n_customers: int = 10000,
+    seed: int = 42,
+    start: datetime.datetime = datetime.datetime(2023, 1, 1),
+    end: datetime.datetime = datetime.datetime(2024, 12, 31),
+    partitions: int | None = None,
+) -> DataFrame:
+    """A raw transaction landing table of ``n`` rows referring to customers 1..``n_customers``."""
+    category = _pick(MERCHANT_CATEGORIES, uniform(seed, "category"))
+    low = F.element_at(F.create_map(*[x for c in MERCHANT_CATEGORIES for x in (F.lit(c), F.lit(CATEGORY_AMOUNT_RANGES[c][0]))]), category)
+    high = F.element_at(F.create_map(*[x for c in MERCHANT_CATEGORIES for x in (F.lit(c), F.lit(CATEGORY_AMOUNT_RANGES[c][1]))]), category)
+    amount = F.round(low + uniform(seed, "amount") * (high - low), 2)
+    seconds = int((end - start).total_seconds())
+    event = F.timestamp_add("SECOND", F.floor(uniform(seed, "when") * seconds).cast("long"), F.lit(start).cast("timestamp_ntz"))
+    fraud = ((amount > FRAUD_LARGE_AMOUNT) & (uniform(seed, "fraud_large") < FRAUD_LARGE_CHANCE)) | (
+        uniform(seed, "fraud_any") < FRAUD_BASE_CHANCE
+    )
+    lag = F.floor(uniform(seed, "lag") * 3600).cast("long") + 1
+    return (
+        spark.range(0, n, 1, partitions)
+        .select("id", category.alias("_category"), amount.alias("_amount"), event.alias("_event"), fraud.alias("_fraud"))
+        .select(
+            F.format_string("TXN_%07d", F.col("id") + 1).alias("transaction_id"),
+            F.format_string("CUST_%05d", F.pmod(F.xxhash64("id", F.lit(seed), F.lit("customer")), F.lit(n_customers)) + 1).alias("customer_id"),
+            F.date_format("_event", "yyyy-MM-dd").alias("date"),
+            F.date_format("_event", "HH:mm:ss").alias("time"),
+            F.format_string("%.2f", F.col("_amount")).alias("amount"),
+            F.col("_category").alias("merchant_category"),
+            F.concat_ws(" ", _pick(MERCHANT_WORDS, uniform(seed, "merchant")), _pick(MERCHANT_KINDS, uniform(seed, "kind"))).alias("merchant_name"),
+            _pick(TOWNS, uniform(seed, "town")).alias("city"),
+            _true_false(F.col("_fraud")).alias("is_fraud"),
+            _weighted(STATUS_SHARES, uniform(seed, "status")).alias("status"),
+            F.timestamp_add("SECOND", lag, F.col("_event")).alias("loaded_at"),
+        )
+    )

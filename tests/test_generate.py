@@ -1,0 +1,51 @@
+"""Generated raw tables: shapes, distributions, and independence from partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from ledgerline.plans import generate, marts, staging
+
+
+def test_customers_have_the_declared_shares(spark):
+    customers = generate.generate_customers(spark, n=20000, seed=3)
+    assert customers.count() == 20000
+    assert customers.select("customer_id").distinct().count() == 20000
+    shares = {r["account_type"]: r["count"] / 20000 for r in customers.groupBy("account_type").count().collect()}
+    for label, share in generate.ACCOUNT_TYPE_SHARES:
+        assert abs(shares[label] - share) < 0.02
+    staged = staging.clean_customers(customers)
+    stats = staged.agg(
+        F.min("credit_score"), F.max("credit_score"), F.avg("annual_income"), F.avg(F.col("is_active").cast("int"))
+    ).first()
+    assert stats[0] >= 300 and stats[1] <= 849
+    assert abs(float(stats[2]) - generate.INCOME_MEAN) < 1000
+    assert abs(stats[3] - generate.ACTIVE_SHARE) < 0.02
+
+
+def test_transactions_follow_ranges_and_fraud_pattern(spark):
+    txns = generate.generate_transactions(spark, n=40000, n_customers=500, seed=5)
+    staged = staging.clean_transactions(txns)
+    bounds = staged.groupBy("merchant_category").agg(F.min("amount").alias("lo"), F.max("amount").alias("hi")).collect()
+    for r in bounds:
+        low, high = generate.CATEGORY_AMOUNT_RANGES[r["merchant_category"]]
+        assert low <= float(r["lo"]) and float(r["hi"]) <= high
+    status = {r["status"]: r["count"] / 40000 for r in txns.groupBy("status").count().collect()}
+    for label, share in generate.STATUS_SHARES:
+        assert abs(status[label] - share) < 0.01
+    fraud = marts.category_analysis(staged).collect()
+    travel = [r for r in fraud if r["merchant_category"] == "travel"][0]
+    others = [r for r in fraud if r["merchant_category"] != "travel"]
+    assert travel["fraud_rate_pct"] > 3
+    assert all(r["fraud_rate_pct"] < 2 for r in others)
+    ids = staged.select(F.regexp_extract("customer_id", r"^CUST_(\d{5})$", 1).cast("int").alias("n"))
+    assert ids.agg(F.min("n"), F.max("n")).first() == (1, 500) or ids.agg(F.max("n")).first()[0] <= 500
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    one = generate.generate_transactions(spark, n=3000, seed=9, partitions=1)
+    many = generate.generate_transactions(spark, n=3000, seed=9, partitions=7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    c1 = generate.generate_customers(spark, n=500, seed=9, partitions=1)
+    c7 = generate.generate_customers(spark, n=500, seed=9, partitions=7)
+    assert c1.exceptAll(c7).count() == 0
