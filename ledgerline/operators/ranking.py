@@ -4,8 +4,13 @@
 rows are instead range-partitioned and sorted by Spark (``orderBy``), each
 task numbers its own rows, and a tiny table of per-partition row counts (one
 row per partition, a proven bound) turns local numbers into global positions.
-The order must be total - end it with a unique column - so that recomputing a
-lost partition numbers its rows the same way.
+
+The sorted, numbered rows are checkpointed to the session's checkpoint
+directory before they are counted: both the counts and the numbering must
+see the very same range partitions, and a recomputed sort could draw other
+range boundaries. The checkpoint also cuts the lineage, so the (expensive)
+input is computed once. The order must be total - end it with a unique
+column.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import equal_count_tile
+from ledgerline.session import ensure_checkpoint_dir
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
@@ -24,11 +30,13 @@ def with_global_position(df: DataFrame, order: Sequence[Column], position: str =
     ``order`` must be a total order. The work is spread over range partitions;
     only one row per partition is broadcast.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_local": F.monotonically_increasing_id()}
     )
     # monotonically_increasing_id puts the partition index in the upper bits.
     ordered = ordered.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_part").cast("long"), 33))
+    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
