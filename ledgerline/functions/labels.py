@@ -97,3 +97,19 @@ def equal_count_tile(position: Column | str, total: Column | str, tiles: int) ->
     in_big = F.floor((r - 1) / (q + 1)).cast("long") + 1
     in_small = m + F.floor((r - 1 - big) / F.nullif(q, F.lit(0))).cast("long") + 1
     return F.when(r <= big, in_big).otherwise(in_small)
+
+
+def format_metric(value: Column | str, kind: str) -> Column:
+    """Display text of a headline figure.
+
+    ``money``: whole pounds with thousands separators and a pound sign;
+    ``count``: whole number with separators; ``percent``: two places and '%'.
+    """
+    x = _col(value)
+    if kind == "money":
+        return F.concat(F.lit("\u00a3"), F.format_number(x.cast("double"), 0))
+    if kind == "count":
+        return F.format_number(x.cast("double"), 0)
+    if kind == "percent":
+        return F.concat(F.format_number(x.cast("double"), 2), F.lit("%"))
+    raise ValueError(f"unknown metric kind {kind!r}")

@@ -77,3 +77,33 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     for name in REPORT_NAMES:
         store_table(built[name], target, name)
     return stored_row_counts(spark, target, REPORT_NAMES, "report_name")
+
+
+def register_views(raw_transactions: DataFrame, raw_customers: DataFrame) -> list[str]:
+    """Publish the staged and enriched models and the four marts as temporary views.
+
+    Views are lazy - nothing is stored until a query reads them, e.g.
+    ``spark.sql("select * from mart_category_analysis")`` - except that the
+    segments mart ranks its customers (a checkpointed sort) when registered.
+    """
+    txns = staging.clean_transactions(raw_transactions)
+    custs = staging.clean_customers(raw_customers)
+    views = {
+        "stg_transactions": txns,
+        "stg_customers": custs,
+        "int_customer_transactions": staging.enrich_transactions(txns, custs),
+        "mart_category_analysis": marts.category_analysis(txns),
+        "mart_customer_segments": marts.customer_segments(txns, custs),
+        "mart_monthly_trends": marts.monthly_trends(txns),
+        "mart_fraud_analysis": marts.fraud_analysis(txns, custs),
+    }
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return list(views)
+
+
+def mart_scan(spark: SparkSession, root: str, query: str) -> DataFrame:
+    """Run a read-only SQL query over the stored marts (registered as views) and cache the result."""
+    for name in MART_NAMES:
+        read_stored(spark, marts_root(root), name).createOrReplaceTempView(name)
+    return spark.sql(query).cache()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.labels import ACCOUNT_TYPES, segment_position
+from ledgerline.functions.labels import ACCOUNT_TYPES, format_metric, segment_position
 from ledgerline.operators.ranking import exact_group_quantiles
 
 
@@ -38,6 +38,16 @@ def kpi_summary(monthly: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def kpi_display(kpis: DataFrame) -> DataFrame:
+    """The headline figures as display text, as the dashboard shows them."""
+    return kpis.select(
+        format_metric("total_spend", "money").alias("total_spend"),
+        format_metric("total_transactions", "count").alias("total_transactions"),
+        format_metric("avg_fraud_rate_pct", "percent").alias("avg_fraud_rate_pct"),
+        format_metric("unique_customers", "count").alias("unique_customers"),
+    )
+
+
 def spend_fraud_series(monthly: DataFrame) -> DataFrame:
     """Month, spend and fraud rate numbered in month order, the NULL month last."""
     order = Window.orderBy(F.asc_nulls_last("year_month"))
