@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
@@ -82,29 +83,46 @@ def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality
 
 
-def quality_models(spark: SparkSession, data_dir: str) -> dict:
-    """Builders of every model a quality rule may name, keyed by model name."""
+def quality_models(spark: SparkSession, data_dir: str, txns: DataFrame | None = None, custs: DataFrame | None = None) -> dict:
+    """Builders of every model a quality rule may name, keyed by model name.
 
-    def txns():
-        return _staged_transactions(spark, data_dir)
+    ``txns`` and ``custs`` are staged frames to build on (for example
+    persisted ones); by default each builder stages the raw tables itself.
+    """
 
-    def custs():
-        return _staged_customers(spark, data_dir)
+    def staged_txns():
+        return txns if txns is not None else _staged_transactions(spark, data_dir)
+
+    def staged_custs():
+        return custs if custs is not None else _staged_customers(spark, data_dir)
 
     return {
-        "stg_transactions": txns,
-        "stg_customers": custs,
-        "int_customer_transactions": lambda: staging.enrich_transactions(txns(), custs()),
-        "mart_category_analysis": lambda: marts.category_analysis(txns()),
-        "mart_customer_segments": lambda: marts.customer_segments(txns(), custs()),
-        "mart_monthly_trends": lambda: marts.monthly_trends(txns()),
-        "mart_fraud_analysis": lambda: marts.fraud_analysis(txns(), custs()),
+        "stg_transactions": staged_txns,
+        "stg_customers": staged_custs,
+        "int_customer_transactions": lambda: staging.enrich_transactions(staged_txns(), staged_custs()),
+        "mart_category_analysis": lambda: marts.category_analysis(staged_txns()),
+        "mart_customer_segments": lambda: marts.customer_segments(staged_txns(), staged_custs()),
+        "mart_monthly_trends": lambda: marts.monthly_trends(staged_txns()),
+        "mart_fraud_analysis": lambda: marts.fraud_analysis(staged_txns(), staged_custs()),
     }
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared check evaluated in one run, with failures and status."""
-    return quality.quality_report(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+    """Every declared check evaluated in one run, with failures and status; the report is stored.
+
+    The staged tables feed every rule, so the run persists them once and
+    releases them when the report is written.
+    """
+    txns = _staged_transactions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    custs = _staged_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    root = dataset_root(spark, data_dir)
+    try:
+        report = quality.quality_report(tables.check_rules(spark, data_dir), quality_models(spark, data_dir, txns, custs))
+        sinks.store_table(report, root, "quality_report")
+    finally:
+        txns.unpersist()
+        custs.unpersist()
+    return sinks.read_stored(spark, root, "quality_report")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,14 +65,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer splits than cores.
+
+    A table stored as one unsplittable file (one Parquet row group) is read by
+    a single task, and so would be all the parsing and partial aggregation
+    after it. On a cluster reading many files the scan already has more
+    splits than cores and this does nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction landing table: ten text fields plus ``loaded_at``."""
-    return read_table(spark, data_dir, "bank_transactions").select(*RAW_TRANSACTION_COLUMNS)
+    return spread(read_table(spark, data_dir, "bank_transactions").select(*RAW_TRANSACTION_COLUMNS))
 
 
 def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer export: ten text fields."""
-    return read_table(spark, data_dir, "bank_customers").select(*RAW_CUSTOMER_COLUMNS)
+    return spread(read_table(spark, data_dir, "bank_customers").select(*RAW_CUSTOMER_COLUMNS))
 
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
