@@ -192,13 +192,18 @@ def _segments(spark, data_dir):
     return marts.customer_segments(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
+def _customer_metrics(spark, data_dir):
+    """The segments mart without its deciles: for jobs that need no ranking."""
+    return marts.customer_metrics(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
+
+
 def _fraud(spark, data_dir):
     return marts.fraud_analysis(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures: spend, transactions, mean monthly fraud rate, customers."""
-    return reports.kpi_summary(_monthly(spark, data_dir), _segments(spark, data_dir))
+    return reports.kpi_summary(_monthly(spark, data_dir), _customer_metrics(spark, data_dir))
 
 
 def spend_fraud_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,18 +356,18 @@ def credit_band_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_band_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and lifetime spend per income band."""
-    return analytics.income_band_spend(_segments(spark, data_dir))
+    return analytics.income_band_spend(_customer_metrics(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer."""
-    return analytics.rfm_scores(_segments(spark, data_dir), _staged_transactions(spark, data_dir))
+    return analytics.rfm_scores(_customer_metrics(spark, data_dir), _staged_transactions(spark, data_dir))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals cross-checked across the marts."""
     return analytics.mart_reconciliation(
-        _categories(spark, data_dir), _monthly(spark, data_dir), _segments(spark, data_dir), _fraud(spark, data_dir)
+        _categories(spark, data_dir), _monthly(spark, data_dir), _customer_metrics(spark, data_dir), _fraud(spark, data_dir)
     )
 
 
@@ -455,7 +460,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_customer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inactivity scores for held-out customers from a model trained on the rest."""
-    return models.inactive_customer_model(_segments(spark, data_dir), _staged_transactions(spark, data_dir))
+    return models.inactive_customer_model(_customer_metrics(spark, data_dir), _staged_transactions(spark, data_dir))
 
 
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:

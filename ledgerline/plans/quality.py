@@ -117,8 +117,16 @@ def _orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column
 
 
 def _relationship_count(models: ModelSource, rule: Rule) -> DataFrame:
-    orphans = _orphan_rows(models[rule.model_name](), rule.column_name, models[rule.parent_model](), rule.parent_column)
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+    """Orphan rows counted per key: child rows per value, minus values the parent holds.
+
+    Both sides are reduced to one row per key before the anti-join, so a key
+    held by a third of the child rows is one row like any other.
+    """
+    c = rule.column_name
+    child = models[rule.model_name]().filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+    parent = models[rule.parent_model]().select(F.col(rule.parent_column).alias(c)).filter(F.col(c).isNotNull())
+    orphans = child.join(parent.distinct(), c, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures")).select(
         F.lit(rule.rule_id).cast("long").alias("rule_id"), "failures"
     )
 

@@ -127,20 +127,17 @@ def segment_spend_distribution(segments: DataFrame) -> DataFrame:
         }
     )
     # One row per segment: a broadcast whose size is bounded by the segment labels.
+    # A value lies outside the whiskers exactly when it lies outside the fences,
+    # so whiskers and outliers come from one aggregate.
     spend = F.col("total_spend").cast("double")
     tagged = values.join(F.broadcast(fences), "customer_segment")
+    beyond = (spend < F.col("_low_fence")) | (spend > F.col("_high_fence"))
     whiskers = tagged.groupBy("customer_segment").agg(
         F.min(F.when(spend >= F.col("_low_fence"), spend)).alias("lower_whisker"),
         F.max(F.when(spend <= F.col("_high_fence"), spend)).alias("upper_whisker"),
+        F.count_if(beyond).alias("outliers"),
     )
-    with_whiskers = fences.join(whiskers, "customer_segment")
-    outliers = (
-        values.join(F.broadcast(with_whiskers.select("customer_segment", "lower_whisker", "upper_whisker")),
-                    "customer_segment")
-        .groupBy("customer_segment")
-        .agg(F.count_if((spend < F.col("lower_whisker")) | (spend > F.col("upper_whisker"))).alias("outliers"))
-    )
-    return with_whiskers.join(outliers, "customer_segment").select(
+    return fences.join(whiskers, "customer_segment").select(
         segment_position("customer_segment").cast("long").alias("position"),
         "customer_segment",
         "customers",
