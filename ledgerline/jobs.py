@@ -83,10 +83,16 @@ def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality
 
 
-def quality_models(spark: SparkSession, data_dir: str, txns: DataFrame | None = None, custs: DataFrame | None = None) -> dict:
+def quality_models(
+    spark: SparkSession,
+    data_dir: str,
+    txns: DataFrame | None = None,
+    custs: DataFrame | None = None,
+    enriched: DataFrame | None = None,
+) -> dict:
     """Builders of every model a quality rule may name, keyed by model name.
 
-    ``txns`` and ``custs`` are staged frames to build on (for example
+    ``txns``, ``custs`` and ``enriched`` are frames to build on (for example
     persisted ones); by default each builder stages the raw tables itself.
     """
 
@@ -99,7 +105,9 @@ def quality_models(spark: SparkSession, data_dir: str, txns: DataFrame | None =
     return {
         "stg_transactions": staged_txns,
         "stg_customers": staged_custs,
-        "int_customer_transactions": lambda: staging.enrich_transactions(staged_txns(), staged_custs()),
+        "int_customer_transactions": lambda: (
+            enriched if enriched is not None else staging.enrich_transactions(staged_txns(), staged_custs())
+        ),
         "mart_category_analysis": lambda: marts.category_analysis(staged_txns()),
         "mart_customer_segments": lambda: marts.customer_segments(staged_txns(), staged_custs()),
         "mart_monthly_trends": lambda: marts.monthly_trends(staged_txns()),
@@ -110,16 +118,20 @@ def quality_models(spark: SparkSession, data_dir: str, txns: DataFrame | None =
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check evaluated in one run, with failures and status; the report is stored.
 
-    The staged tables feed every rule, so the run persists them once and
-    releases them when the report is written.
+    The staged and enriched tables feed most rules, so the run persists them
+    once and releases them when the report is written.
     """
-    txns = _staged_transactions(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    custs = _staged_customers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    level = StorageLevel.MEMORY_AND_DISK
+    txns = _staged_transactions(spark, data_dir).persist(level)
+    custs = _staged_customers(spark, data_dir).persist(level)
+    enriched = staging.enrich_transactions(txns, custs).persist(level)
     root = dataset_root(spark, data_dir)
     try:
-        report = quality.quality_report(tables.check_rules(spark, data_dir), quality_models(spark, data_dir, txns, custs))
+        models = quality_models(spark, data_dir, txns, custs, enriched)
+        report = quality.quality_report(tables.check_rules(spark, data_dir), models)
         sinks.store_table(report, root, "quality_report")
     finally:
+        enriched.unpersist()
         txns.unpersist()
         custs.unpersist()
     return sinks.read_stored(spark, root, "quality_report")
