@@ -565,3 +565,13 @@ def category_account_spend_matrix(spark: SparkSession, data_dir: str) -> DataFra
 def transaction_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's customer count and spend over the preceding 24 hours."""
     return analytics.transaction_velocity(_staged_transactions(spark, data_dir))
+
+
+def merchant_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rows, amount, rate and defrauded customers per merchant."""
+    return analytics.merchant_fraud_exposure(_staged_transactions(spark, data_dir))
+
+
+def pending_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pending transactions were later completed or failed, per landing month."""
+    return analytics.pending_resolution_report(tables.raw_transactions(spark, data_dir))

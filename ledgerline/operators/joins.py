@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or 200 when it is not a plain number."""
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
     try:
         return max(int(value), 1)
@@ -36,7 +37,7 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFra
     """
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    partitions = _shuffle_partitions(fact)
+    partitions = shuffle_partitions(fact)
     return counts.filter(F.col("_rows") > total * F.lit(hot_share)).select(
         key, F.greatest(F.lit(2), F.ceil(F.col("_rows") * partitions / total)).cast("int").alias("_salts")
     )

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import shuffle_partitions
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -30,7 +32,7 @@ def top_k_per_group(
     the merchant name); ``buckets`` defaults to the shuffle partition count.
     """
     if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200")
+        buckets = shuffle_partitions(df)
     salted = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
     local = Window.partitionBy(*group, "_bucket").orderBy(*order)
     candidates = salted.withColumn("_local_rank", F.row_number().over(local)).filter(F.col("_local_rank") <= k)

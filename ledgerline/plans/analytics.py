@@ -570,41 +570,31 @@ def customer_profile_merge(customers: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(raw: DataFrame, table_name: str, columns) -> DataFrame:
-    """Nulls, distinct values, extremes and longest value of every named text column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
+    """Nulls, distinct values, extremes and longest value of every named text column.
+
+    One single-column aggregate per column: Parquet column pruning makes each
+    pass read only its own column, and each pass has a single exact distinct
+    count, so rows are never multiplied to serve several distinct counts.
+    """
+    parts = []
+    for c in columns:
         col = F.col(c)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"_null{i}"),
-            F.count_distinct(col).alias(f"_distinct{i}"),
-            F.min(col).alias(f"_min{i}"),
-            F.max(col).alias(f"_max{i}"),
-            F.max(F.length(col)).alias(f"_len{i}"),
-        ]
-    summary = raw.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
+        parts.append(
+            raw.select(c).agg(
+                F.lit(table_name).alias("table_name"),
                 F.lit(c).alias("column_name"),
-                F.col(f"_null{i}").cast("long").alias("null_count"),
-                F.col(f"_distinct{i}").cast("long").alias("distinct_count"),
-                F.col(f"_min{i}").alias("min_value"),
-                F.col(f"_max{i}").alias("max_value"),
-                F.col(f"_len{i}").cast("int").alias("max_length"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(col.isNull()).cast("long").alias("null_count"),
+                F.count_distinct(col).cast("long").alias("distinct_count"),
+                F.min(col).alias("min_value"),
+                F.max(col).alias("max_value"),
+                F.max(F.length(col)).cast("int").alias("max_length"),
             )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return summary.select(F.col("_rows").alias("row_count"), F.explode(entries).alias("e")).select(
-        F.lit(table_name).alias("table_name"),
-        "e.column_name",
-        "row_count",
-        "e.null_count",
-        "e.distinct_count",
-        "e.min_value",
-        "e.max_value",
-        "e.max_length",
-    )
+        )
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -663,3 +653,50 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
         F.coalesce(F.sum("amount").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
     )
     return counted.filter("_target").drop("_target")
+
+
+def merchant_fraud_exposure(transactions: DataFrame) -> DataFrame:
+    """Per named merchant: transactions, fraud rows and amount, defrauded customers and fraud rate."""
+    fraud = F.col("is_fraud")
+    grouped = transactions.filter(F.col("merchant_name").isNotNull()).groupBy("merchant_name").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(fraud).alias("fraud_count"),
+        F.coalesce(F.sum(F.when(fraud, F.col("amount"))), F.lit(0)).cast(MONEY).alias("fraud_amount"),
+        F.count_distinct(F.when(fraud, F.col("customer_id"))).alias("defrauded_customers"),
+    )
+    return grouped.select(
+        "merchant_name",
+        "transactions",
+        "fraud_count",
+        "fraud_amount",
+        "defrauded_customers",
+        percentage("fraud_count", "transactions").alias("fraud_rate_pct"),
+    )
+
+
+def pending_resolution_report(raw_transactions: DataFrame) -> DataFrame:
+    """How pending transactions were resolved by later deliveries, per month of first pending landing.
+
+    Per transaction id: when it first landed as pending, and the status of its
+    newest record. It is resolved when the newest record, landed later, is
+    completed or failed (status compared in lower case).
+    """
+    status = F.lower("status")
+    pending = status == "pending"
+    per_id = raw_transactions.groupBy("transaction_id").agg(
+        F.min(F.when(pending, F.col("loaded_at"))).alias("_first_pending"),
+        F.max_by(status, F.col("loaded_at")).alias("_final"),
+        F.max("loaded_at").alias("_last"),
+    ).filter(F.col("_first_pending").isNotNull())
+    resolved = F.coalesce(
+        F.col("_final").isin("completed", "failed") & (F.col("_last") > F.col("_first_pending")), F.lit(False)
+    )
+    hours = (F.unix_micros(F.col("_last").cast("timestamp")) - F.unix_micros(F.col("_first_pending").cast("timestamp"))) / 3.6e9
+    grouped = per_id.groupBy(F.date_format("_first_pending", "yyyy-MM").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("pending_transactions"),
+        F.count_if(resolved & (F.col("_final") == "completed")).alias("completed_later"),
+        F.count_if(resolved & (F.col("_final") == "failed")).alias("failed_later"),
+        F.count_if(~resolved).alias("still_pending"),
+        F.avg(F.when(resolved, hours)).alias("avg_hours_to_resolve"),
+    )
+    return grouped

@@ -73,8 +73,12 @@ def spread(df: DataFrame) -> DataFrame:
     after it. On a cluster reading many files the scan already has more
     splits than cores and this does nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) read as they are
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

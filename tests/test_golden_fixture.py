@@ -13,6 +13,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.plans import marts, quality, reports, staging
 from ledgerline.sources import tables
@@ -42,8 +43,8 @@ TRANSACTIONS = [
 @pytest.fixture(scope="module")
 def staged(spark):
     loaded = datetime.datetime(2023, 5, 1)
-    raw_t = spark.createDataFrame([r + (loaded,) for r in TRANSACTIONS],
-                                  tables.RAW_TRANSACTION_TEXT_SCHEMA.add("loaded_at", "timestamp_ntz"))
+    schema = T.StructType(list(tables.RAW_TRANSACTION_TEXT_SCHEMA.fields) + [T.StructField("loaded_at", T.TimestampNTZType())])
+    raw_t = spark.createDataFrame([r + (loaded,) for r in TRANSACTIONS], schema)
     raw_c = spark.createDataFrame(CUSTOMERS, tables.RAW_CUSTOMER_SCHEMA)
     return staging.clean_transactions(raw_t), staging.clean_customers(raw_c)
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 import duckdb
 from pyspark.sql import functions as F
@@ -11,6 +14,13 @@ from ledgerline import jobs
 from ledgerline.operators.graph import connected_components
 from ledgerline.plans.sql import reference_sql
 from tests.compare import duckdb_rows
+from tests.conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def table_dir(request):
+    """The sample tables and the copy with extra nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
 
 
 def _union_find(edges):
@@ -40,8 +50,8 @@ def test_components_match_union_find_on_a_long_chain_and_a_star(spark):
     assert got == {n: min(k for k, v in want.items() if v == want[n]) for n in want}
 
 
-def test_identity_clusters_match_union_find(spark, medium_dir):
-    customers = jobs.clean_customers(spark, medium_dir).collect()
+def test_identity_clusters_match_union_find(spark, table_dir):
+    customers = jobs.clean_customers(spark, table_dir).collect()
     edges = []
     for r in customers:
         cid = "0" + r["customer_id"]
@@ -61,15 +71,15 @@ def test_identity_clusters_match_union_find(spark, medium_dir):
             want[c] = (min(ids), len(ids))
     got = {
         r["customer_id"]: (r["cluster_id"], r["cluster_size"])
-        for r in jobs.customer_identity_clusters(spark, medium_dir).collect()
+        for r in jobs.customer_identity_clusters(spark, table_dir).collect()
     }
     assert got == want
     assert max(size for _, size in want.values()) > 1
 
 
-def test_fraud_components_cover_every_fraud_customer(spark, medium_dir):
-    result = jobs.fraud_merchant_components(spark, medium_dir)
-    staged = jobs.clean_transactions(spark, medium_dir).filter(
+def test_fraud_components_cover_every_fraud_customer(spark, table_dir):
+    result = jobs.fraud_merchant_components(spark, table_dir)
+    staged = jobs.clean_transactions(spark, table_dir).filter(
         F.col("is_fraud") & F.col("customer_id").isNotNull() & F.col("merchant_name").isNotNull()
     )
     assert result.count() == staged.select("customer_id").distinct().count()
@@ -78,9 +88,9 @@ def test_fraud_components_cover_every_fraud_customer(spark, medium_dir):
     assert total_rows == staged.count()
 
 
-def test_approx_distinct_within_five_percent(spark, medium_dir):
-    approx = {r["year_month"]: r["approx_customers"] for r in jobs.approx_monthly_unique_customers(spark, medium_dir).collect()}
-    exact = {r["year_month"]: r["unique_customers"] for r in jobs.monthly_trends(spark, medium_dir).collect()}
+def test_approx_distinct_within_five_percent(spark, table_dir):
+    approx = {r["year_month"]: r["approx_customers"] for r in jobs.approx_monthly_unique_customers(spark, table_dir).collect()}
+    exact = {r["year_month"]: r["unique_customers"] for r in jobs.monthly_trends(spark, table_dir).collect()}
     assert approx.keys() == exact.keys()
     for month, n in exact.items():
         bound = 5 if n < 100 else 0.05 * n
@@ -95,9 +105,9 @@ def _rank_ok(values, target, p):
     return bool(ranks) and min(abs(r - goal) for r in ranks) <= 0.01 * n
 
 
-def test_approx_quantiles_within_rank_error(spark, medium_dir):
-    staged = duckdb_rows(medium_dir, reference_sql("clean_transactions"))
-    result = jobs.approx_amount_quantiles(spark, medium_dir).collect()
+def test_approx_quantiles_within_rank_error(spark, table_dir):
+    staged = duckdb_rows(table_dir, reference_sql("clean_transactions"))
+    result = jobs.approx_amount_quantiles(spark, table_dir).collect()
     for row in result:
         cat = row["merchant_category"]
         mask = staged["amount"].notna() & (staged["merchant_category"].isna() if cat is None else staged["merchant_category"] == cat)
@@ -107,13 +117,13 @@ def test_approx_quantiles_within_rank_error(spark, medium_dir):
             assert _rank_ok(values, float(row[name]), p), (cat, name)
 
 
-def test_heavy_hitters_exact_threshold(spark, medium_dir):
+def test_heavy_hitters_exact_threshold(spark, table_dir):
     con = duckdb.connect()
-    staged = duckdb_rows(medium_dir, reference_sql("clean_transactions"))
+    staged = duckdb_rows(table_dir, reference_sql("clean_transactions"))
     con.register("s", staged)
     n = con.execute("select count(*) from s where merchant_name is not null").fetchone()[0]
     counts = dict(con.execute("select merchant_name, count(*) from s where merchant_name is not null group by 1").fetchall())
-    got = {r["merchant_name"]: r["approx_transactions"] for r in jobs.heavy_hitter_merchants(spark, medium_dir).collect()}
+    got = {r["merchant_name"]: r["approx_transactions"] for r in jobs.heavy_hitter_merchants(spark, table_dir).collect()}
     for name, c in counts.items():
         if c >= 0.005 * n:
             assert name in got
@@ -123,13 +133,13 @@ def test_heavy_hitters_exact_threshold(spark, medium_dir):
         assert abs(est - counts[name]) <= 0.001 * n
 
 
-def test_stratified_sample_is_repeatable_and_sized(spark, medium_dir):
-    first = jobs.stratified_transaction_sample(spark, medium_dir)
-    second = jobs.stratified_transaction_sample(spark, medium_dir)
+def test_stratified_sample_is_repeatable_and_sized(spark, table_dir):
+    first = jobs.stratified_transaction_sample(spark, table_dir)
+    second = jobs.stratified_transaction_sample(spark, table_dir)
     key = ["transaction_id", "status"]
     assert sorted(map(tuple, first.select(key).collect())) == sorted(map(tuple, second.select(key).collect()))
     sizes = {r["merchant_category"]: r["stratum_rows"] for r in first.select("merchant_category", "stratum_rows").distinct().collect()}
-    staged = jobs.clean_transactions(spark, medium_dir)
+    staged = jobs.clean_transactions(spark, table_dir)
     exact = {r["merchant_category"]: r["count"] for r in staged.groupBy("merchant_category").count().collect()}
     for cat, rows in sizes.items():
         assert rows == exact[cat]
