@@ -57,17 +57,6 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return posixpath.join(table, f"batch_id={batch_id}")
 
 
-def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None before the first batch."""
-    try:
-        stored = spark.read.parquet(table)
-    except Exception as err:  # nothing has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return stored.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def _latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current value of each key from a change log: its row from the newest batch."""
     log = spark.read.parquet(table)
@@ -128,27 +117,33 @@ def category_spend_stream(spark: SparkSession, source: DataFrame, root: str) ->
 # First-landed record per transaction
 
 
-def _first_landed(batch: DataFrame, keys: list[str]) -> DataFrame:
-    others = [c for c in batch.columns if c not in keys]
+def _first_landed_state(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregate keeping, per key, the record with the smallest loaded_at.
+
+    The state store holds one record per key seen so far, so a record landing
+    later - however late - never replaces the first one, and a restart resumes
+    from the checkpointed state.
+    """
+    others = [c for c in records.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
-    return batch.groupBy(*keys).agg(F.min_by(packed, F.col("loaded_at")).alias("_r")).select(
+    return records.groupBy(*keys).agg(F.min_by(packed, F.col("loaded_at")).alias("_r")).select(
         *keys, *[F.col(f"_r.{c}").alias(c) for c in others]
     )
 
 
+def _publish_batch(table: str):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+
+    return publish
+
+
 def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keep each transaction's first-landed record; return them staged (failed and NULL status dropped)."""
     table = posixpath.join(root, "first_landed")
-
-    def keep_first(batch: DataFrame, batch_id: int) -> None:
-        first = _first_landed(batch, ["transaction_id"])
-        earlier = _earlier_batches(spark, table, batch_id)
-        if earlier is not None:
-            first = skew_join(first, earlier.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        first.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
-
-    _run(source.writeStream.foreachBatch(keep_first), posixpath.join(root, "_checkpoint"))
-    first_rows = spark.read.parquet(table).drop("batch_id")
+    first = _first_landed_state(source, ["transaction_id"])
+    _run(first.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
+    first_rows = _latest_per_key(spark, table, ["transaction_id"])
     return clean_transactions(first_rows, keep=("loaded_at",))
 
 
@@ -156,27 +151,26 @@ def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
 
 
 def fraud_alert_stream(spark: SparkSession, source: DataFrame, profiles: DataFrame, root: str) -> DataFrame:
-    """One alert per fraud-flagged transaction, from its earliest alerting record, with the profile."""
+    """One alert per fraud-flagged transaction, from its earliest alerting record, with the profile.
+
+    Alerts are kept per transaction id in the state store; the profile lookup
+    runs on each micro-batch's alerts only.
+    """
     table = posixpath.join(root, "alerts")
-    alerting = clean_transactions(source, keep=("loaded_at",)).filter(F.col("is_fraud"))
+    alerting = clean_transactions(source, keep=("loaded_at",)).filter(F.col("is_fraud")).select(
+        "transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at"
+    )
+    first = _first_landed_state(alerting, ["transaction_id"])
     profile = profiles.select("customer_id", "account_type", "full_name")
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        first = _first_landed(
-            batch.select("transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at"),
-            ["transaction_id"],
-        )
-        earlier = _earlier_batches(spark, table, batch_id)
-        if earlier is not None:
-            first = skew_join(first, earlier.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        with_profile = skew_join(first, profile, "customer_id", "left")
-        with_profile.select(
+        skew_join(batch, profile, "customer_id", "left").select(
             "transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at",
             "account_type", "full_name",
         ).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
-    _run(alerting.writeStream.foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
-    return spark.read.parquet(table).drop("batch_id")
+    _run(first.writeStream.outputMode("update").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
+    return _latest_per_key(spark, table, ["transaction_id"])
 
 
 # Hourly event-time windows
@@ -230,10 +224,10 @@ def hourly_window_stream(spark: SparkSession, source: DataFrame, root: str) -> D
         .select("window_start", "transactions", "spend", "fraud_count")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(on_time_table, batch_id))
-
-    _run(on_time.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint_on_time"))
+    _run(
+        on_time.writeStream.outputMode("update").foreachBatch(_publish_batch(on_time_table)),
+        posixpath.join(root, "_checkpoint_on_time"),
+    )
 
     def count_late(batch: DataFrame, batch_id: int) -> None:
         batch.filter(is_late).groupBy(F.col("event_hour").alias("window_start")).agg(
@@ -268,10 +262,7 @@ def customer_running_spend_stream(spark: SparkSession, source: DataFrame, root:
         F.max("loaded_at").alias("last_loaded_at"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
+    _run(totals.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
     return _latest_per_key(spark, table, ["customer_id"])
 
 
