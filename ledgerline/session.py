@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 
 STORE_NAME = "ledgerline"
 
+# Version of the stored-table layout. Restartable jobs resume from what they
+# stored before; raising this starts them afresh when stored formats change.
+STORE_FORMAT = 2
+
 
 def local_session(cores: int = 8, app_name: str = "ledgerline", warehouse_dir: str | None = None) -> SparkSession:
     """A local session for development and tests (UI off, UTC, AQE on)."""
@@ -48,7 +52,7 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """
     name = posixpath.basename(data_dir.rstrip("/")) or "data"
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    return posixpath.join(warehouse_root(spark), f"{name}-{digest}")
+    return posixpath.join(warehouse_root(spark), f"v{STORE_FORMAT}", f"{name}-{digest}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -196,7 +196,19 @@ def _with_event_time(staged: DataFrame) -> DataFrame:
     return (
         staged.withColumn("event_time", event)
         .filter(F.col("event_time").isNotNull())
-        .withColumns({"event_hour": F.date_trunc("hour", F.col("event_time")), "event_instant": instant})
+        .withColumns(
+            {
+                "event_hour": F.make_timestamp_ntz(
+                    F.year("transaction_date"),
+                    F.month("transaction_date"),
+                    F.dayofmonth("transaction_date"),
+                    F.substring("transaction_time", 1, 2).cast("int"),
+                    F.lit(0),
+                    F.lit(0),
+                ),
+                "event_instant": instant,
+            }
+        )
     )
 
 

@@ -99,7 +99,8 @@ def test_hourly_window_stream_equals_batch_windows(spark, small_dir, scratch_dir
     event = F.to_timestamp_ntz(F.concat(F.col("transaction_date").cast("string"), F.lit(" "), F.col("transaction_time")))
     timed = staged.withColumn("event_time", event).filter(F.col("event_time").isNotNull())
     late = F.col("loaded_at") > F.col("event_time") + F.expr("INTERVAL 48 HOURS")
-    expected = timed.groupBy(F.date_trunc("hour", "event_time").alias("window_start")).agg(
+    hour = F.to_timestamp_ntz(F.date_format("event_time", "yyyy-MM-dd HH:00:00"))
+    expected = timed.groupBy(hour.alias("window_start")).agg(
         F.count_if(~late).alias("transactions"),
         F.coalesce(F.sum(F.when(~late, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("spend"),
         F.count_if(~late & F.col("is_fraud")).alias("fraud_count"),
