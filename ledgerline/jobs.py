@@ -186,9 +186,14 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the marts, then recompute and store every dashboard report from them."""
+    """Recompute and store every dashboard report from the stored marts.
+
+    The marts are built first only when they have not been stored yet for
+    this input.
+    """
     root = dataset_root(spark, data_dir)
-    build_marts(spark, data_dir)
+    if not pipeline.marts_stored(spark, root):
+        build_marts(spark, data_dir)
     return pipeline.refresh_dashboard(spark, root)
 
 

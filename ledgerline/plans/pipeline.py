@@ -39,6 +39,18 @@ def reports_root(root: str) -> str:
     return posixpath.join(root.rstrip("/"), "reports")
 
 
+def marts_stored(spark: SparkSession, root: str) -> bool:
+    """True when all four marts have been stored under ``root``."""
+    try:
+        for name in MART_NAMES:
+            read_stored(spark, marts_root(root), name).schema
+    except Exception as err:  # a mart folder is missing
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
+    return True
+
+
 def build_marts(raw_transactions: DataFrame, raw_customers: DataFrame, root: str) -> DataFrame:
     """Rebuild and store the four marts under ``root``; one row per mart with its row count."""
     spark = raw_transactions.sparkSession

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import posixpath
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,7 +140,13 @@ def _publish_batch(table: str):
 
 
 def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Keep each transaction's first-landed record; return them staged (failed and NULL status dropped)."""
+    """Keep each transaction's first-landed record; return them staged (failed and NULL status dropped).
+
+    The change log holds, per micro-batch, the first-landed record of every id
+    that had records in it; an id reappears only when a later record for it
+    lands, and then with the same first-landed values. The result reads one
+    row per id.
+    """
     table = posixpath.join(root, "first_landed")
     first = _first_landed_state(source, ["transaction_id"])
     _run(first.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
@@ -149,28 +156,55 @@ def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
 
 # Fraud alerts
 
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("amount", T.DecimalType(10, 2)),
+        T.StructField("merchant_category", T.StringType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+ALERTED_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
+
 
 def fraud_alert_stream(spark: SparkSession, source: DataFrame, profiles: DataFrame, root: str) -> DataFrame:
     """One alert per fraud-flagged transaction, from its earliest alerting record, with the profile.
 
-    Alerts are kept per transaction id in the state store; the profile lookup
-    runs on each micro-batch's alerts only.
+    Only fraud-flagged rows reach the keyed state (one flag per alerted id),
+    so an id alerts once even when more of its records land later, and the
+    checkpointed flags carry that across restarts. The profile lookup runs on
+    each micro-batch's new alerts only.
     """
     table = posixpath.join(root, "alerts")
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def alert_once(key, batches, state):
+        """Per id: emit its earliest alerting record the first time the id alerts, then never again."""
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        state.update((True,))
+        yield rows.sort_values("loaded_at", kind="stable").head(1)
+
     alerting = clean_transactions(source, keep=("loaded_at",)).filter(F.col("is_fraud")).select(
-        "transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at"
+        *[f.name for f in ALERT_SCHEMA.fields]
+    )
+    alerts = alerting.groupBy("transaction_id").applyInPandasWithState(
+        alert_once, ALERT_SCHEMA, ALERTED_STATE, "append", "NoTimeout"
     )
-    first = _first_landed_state(alerting, ["transaction_id"])
     profile = profiles.select("customer_id", "account_type", "full_name")
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         skew_join(batch, profile, "customer_id", "left").select(
-            "transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at",
-            "account_type", "full_name",
+            *[f.name for f in ALERT_SCHEMA.fields], "account_type", "full_name"
         ).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
-    _run(first.writeStream.outputMode("update").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
-    return _latest_per_key(spark, table, ["transaction_id"])
+    _run(alerts.writeStream.outputMode("append").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
+    return spark.read.parquet(table).drop("batch_id")
 
 
 # Hourly event-time windows

@@ -91,6 +91,7 @@ def test_fraud_alert_stream_raises_each_alert_once(spark, small_dir, scratch_dir
         for r in first.values()
     )
     assert sorted(map(tuple, result.collect())) == expected
+    assert result.count() == result.select("transaction_id").distinct().count()
 
 
 def test_hourly_window_stream_equals_batch_windows(spark, small_dir, scratch_dir, raw):
