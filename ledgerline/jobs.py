@@ -519,7 +519,12 @@ def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.landing_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+    """The transaction table as a landing stream, stored either as one file or as a folder of files."""
+    path = tables.table_path(data_dir, "bank_transactions")
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.rstrip("/").endswith("/bank_transactions.parquet") for f in files):
+        return streams.landing_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+    return streams.landing_stream(spark, path)
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -99,7 +99,9 @@ def upsert_transactions(
         merged = batch if index == 0 else spark.read.parquet(_version(root, "current", index - 1)).unionByName(batch)
         newest_records(merged).write.mode("overwrite").parquet(_version(root, "current", index))
         _write_progress(spark, root, index)
-    last = max(_read_progress(spark, root), 0)
+    last = _read_progress(spark, root)
+    if last < 0:
+        return newest_records(records.limit(0))
     return spark.read.parquet(_version(root, "current", last))
 
 
@@ -158,9 +160,15 @@ def incremental_monthly_trends(
         )
         _rewrite_trends(spark, root, index, [r[0] for r in touched])
         _write_progress(spark, root, index)
-    return spark.read.parquet(posixpath.join(root, "trends")).select(
-        "year_month", *[c for c in _TREND_COLUMNS if c != "year_month"]
-    )
+    if _read_progress(spark, root) < 0:
+        sums, _ = month_parts(clean_transactions(raw.limit(0)))
+        empty = sums.select(
+            "year_month", "total_transactions", F.col("spend").cast("decimal(20,2)").alias("total_spend"), "_amounts",
+            F.lit(0).cast("long").alias("unique_customers"), "fraud_count",
+            F.col("fraud_spend").cast("decimal(20,2)").alias("fraud_amount"),
+        )
+        return monthly_trend_windows(empty)
+    return spark.read.parquet(posixpath.join(root, "trends")).select(*_TREND_COLUMNS)
 
 
 _TREND_COLUMNS = (

@@ -58,9 +58,23 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return posixpath.join(table, f"batch_id={batch_id}")
 
 
-def _latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Stored rows under ``path`` read with a known schema; no rows when nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # the folder does not exist before the first write
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def _log_schema(rows: T.StructType) -> T.StructType:
+    return T.StructType(list(rows.fields) + [T.StructField("batch_id", T.LongType())])
+
+
+def _latest_per_key(spark: SparkSession, table: str, keys: list[str], rows: T.StructType) -> DataFrame:
     """Current value of each key from a change log: its row from the newest batch."""
-    log = spark.read.parquet(table)
+    log = read_or_empty(spark, table, _log_schema(rows))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     packed = F.struct(*[F.col(c) for c in values])
     latest = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
@@ -84,7 +98,7 @@ def stage_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
         rejects.writeStream.format("parquet").option("path", quarantine_path),
         posixpath.join(root, "_checkpoint_quarantine"),
     )
-    return spark.read.parquet(staged_path)
+    return read_or_empty(spark, staged_path, staged.schema)
 
 
 # Running category figures
@@ -101,18 +115,22 @@ def category_spend_stream(spark: SparkSession, source: DataFrame, root: str) ->
         F.count_if(F.col("is_fraud")).alias("fraud_count"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+    def finish(batch: DataFrame) -> DataFrame:
+        return batch.select(
             "merchant_category",
             "total_transactions",
             F.col("total_spend").cast("decimal(20,2)").alias("total_spend"),
             money_average("total_spend", "_amounts").alias("avg_transaction_value"),
             "fraud_count",
             percentage("fraud_count", "total_transactions").alias("fraud_rate_pct"),
-        ).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
     _run(figures.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
-    return _latest_per_key(spark, table, ["merchant_category"])
+    published = finish(spark.createDataFrame([], figures.schema)).schema
+    return _latest_per_key(spark, table, ["merchant_category"], published)
 
 
 # First-landed record per transaction
@@ -150,7 +168,7 @@ def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
     table = posixpath.join(root, "first_landed")
     first = _first_landed_state(source, ["transaction_id"])
     _run(first.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
-    first_rows = _latest_per_key(spark, table, ["transaction_id"])
+    first_rows = _latest_per_key(spark, table, ["transaction_id"], first.schema)
     return clean_transactions(first_rows, keep=("loaded_at",))
 
 
@@ -204,7 +222,10 @@ def fraud_alert_stream(spark: SparkSession, source: DataFrame, profiles: DataFra
         ).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
 
     _run(alerts.writeStream.outputMode("append").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
-    return spark.read.parquet(table).drop("batch_id")
+    with_profile = T.StructType(
+        list(ALERT_SCHEMA.fields) + [T.StructField("account_type", T.StringType()), T.StructField("full_name", T.StringType())]
+    )
+    return read_or_empty(spark, table, _log_schema(with_profile)).drop("batch_id")
 
 
 # Hourly event-time windows
@@ -282,8 +303,11 @@ def hourly_window_stream(spark: SparkSession, source: DataFrame, root: str) -> D
 
     _run(events.writeStream.foreachBatch(count_late), posixpath.join(root, "_checkpoint_late"))
 
-    current = _latest_per_key(spark, on_time_table, ["window_start"])
-    late = spark.read.parquet(late_table).groupBy("window_start").agg(F.sum("late_rows").alias("late_rows"))
+    current = _latest_per_key(spark, on_time_table, ["window_start"], on_time.schema)
+    late_rows = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("late_rows", T.LongType())])
+    late = read_or_empty(spark, late_table, _log_schema(late_rows)).groupBy("window_start").agg(
+        F.sum("late_rows").alias("late_rows")
+    )
     joined = current.join(late, "window_start", "full")
     return joined.select(
         "window_start",
@@ -309,6 +333,6 @@ def customer_running_spend_stream(spark: SparkSession, source: DataFrame, root:
     )
 
     _run(totals.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
-    return _latest_per_key(spark, table, ["customer_id"])
+    return _latest_per_key(spark, table, ["customer_id"], totals.schema)
 
 
