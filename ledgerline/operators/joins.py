@@ -28,21 +28,53 @@ def shuffle_partitions(df: DataFrame) -> int:
         return 200
 
 
-def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys of ``fact`` holding more than ``hot_share`` of its rows, with a salt count each.
+def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE, dim: DataFrame | None = None) -> DataFrame:
+    """Keys holding more than ``hot_share`` of a side's rows, with a salt count and the side to split.
 
     Counting per key uses map-side partial aggregation, so a hot key costs no
     more than a cold one. A hot key gets as many salt buckets as its share of
     the shuffle partitions, so each bucket carries about one partition of rows.
+    With ``dim`` given, keys hot on the dimension side are found too; the
+    larger side of a key is the one split (``_split_dim``).
     """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
     partitions = shuffle_partitions(fact)
-    return counts.filter(F.col("_rows") > total * F.lit(hot_share)).select(
-        key, F.greatest(F.lit(2), F.ceil(F.col("_rows") * partitions / total)).cast("int").alias("_salts")
+    counts = _key_counts(fact, key, "_rows")
+    fact_total = counts.select(F.sum("_rows")).scalar()
+    fact_salts = F.ceil(F.col("_rows") * partitions / fact_total)
+    if dim is None:
+        return counts.filter(F.col("_rows") > fact_total * F.lit(hot_share)).select(
+            key, F.greatest(F.lit(2), fact_salts).cast("int").alias("_salts"), F.lit(False).alias("_split_dim")
+        )
+    dim_counts = _key_counts(dim, key, "_dim_rows")
+    dim_total = dim_counts.select(F.sum("_dim_rows")).scalar()
+    both = counts.join(dim_counts, key, "full").na.fill(0, ["_rows", "_dim_rows"])
+    fact_hot = F.col("_rows") > fact_total * F.lit(hot_share)
+    dim_hot = F.col("_dim_rows") > dim_total * F.lit(hot_share)
+    dim_salts = F.ceil(F.col("_dim_rows") * partitions / dim_total)
+    split_dim = dim_hot & (F.col("_dim_rows") > F.col("_rows"))
+    return both.filter(fact_hot | dim_hot).select(
+        key,
+        F.greatest(F.lit(2), F.when(split_dim, dim_salts).otherwise(fact_salts)).cast("int").alias("_salts"),
+        split_dim.alias("_split_dim"),
     )
 
 
+def _salted(df: DataFrame, hot: DataFrame, key: str, split: bool, seed: int) -> DataFrame:
+    """Rows of one side with a ``_salt``: random for keys split on this side, all salts otherwise."""
+    tagged = df.join(hot, key, "left")
+    mine = F.col("_split_dim") == F.lit(split)
+    salt = (
+        F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+        .when(mine, F.array(F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+    )
+    return tagged.withColumn("_salt", F.explode(salt)).drop("_salts", "_split_dim")
+
+
 def skew_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -55,21 +87,14 @@ def skew_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Output
     equals ``fact.join(dim, key, how)``: every fact row meets every dimension
-    row of its key exactly once, because a hot key's dimension rows are copied
-    into each of its salt buckets.
+    row of its key exactly once, because for a hot key one side's rows are
+    spread over salt buckets and the other side's rows are copied into each
+    bucket. Inner joins split whichever side is larger for the key; the other
+    kinds must keep each fact row once, so they split only the fact side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("skew_join supports inner, left, left_semi and left_anti joins")
-    hot = F.broadcast(hot_keys(fact, key, hot_share))
-    salted_fact = fact.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.floor(F.rand(seed) * F.col("_salts")).cast("int")),
-    )
-    salted_dim = dim.join(hot, key, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
-        ),
-    )
-    joined = salted_fact.drop("_salts").join(salted_dim.drop("_salts"), [key, "_salt"], how)
-    return joined.drop("_salt")
+    hot = F.broadcast(hot_keys(fact, key, hot_share, dim if how == "inner" else None))
+    salted_fact = _salted(fact, hot, key, split=False, seed=seed)
+    salted_dim = _salted(dim, hot, key, split=True, seed=seed + 1)
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -614,10 +614,12 @@ def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame)
 def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
     """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``.
 
-    The time window is evaluated inside (customer, day) buckets. Each row is a
-    target in its own day's bucket and context in the next day's, so a
-    bucket holds everything its targets can see, and no task ever holds a
-    customer's whole history - only up to two of its days.
+    Rows are first reduced to one row per (customer, second) with their count
+    and spend, so repeated rows - however many - are one row. The time window
+    is then evaluated inside (customer, day) buckets: each second is a target
+    in its own day's bucket and context in the next day's, so a bucket holds
+    everything its targets can see and never more than two days of seconds.
+    The per-second results are joined back to the rows with the salted join.
     """
     if hours > 24:
         raise ValueError("windows longer than a day need more context buckets")
@@ -631,28 +633,34 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
         + F.substring("transaction_time", 4, 2).cast("long") * 60
         + F.substring("transaction_time", 7, 2).cast("long")
     )
-    base = timed.select(
+    rows = timed.select(
         "transaction_id",
         "customer_id",
         F.to_timestamp_ntz(
             F.concat(F.col("transaction_date").cast("string"), F.lit(" "), F.col("transaction_time"))
         ).alias("event_time"),
         "amount",
-        day.alias("_day"),
         seconds.alias("_at"),
-    )
-    targets = base.withColumn("_target", F.lit(True))
-    context = base.withColumn("_day", F.col("_day") + 1).withColumn("_target", F.lit(False))
+    ).withColumn("_key", F.concat_ws("\u0000", "customer_id", F.col("_at").cast("string")))
+    per_second = rows.groupBy("_key", "customer_id", "_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend")
+    ).withColumn("_day", F.floor(F.col("_at") / 86400).cast("long"))
+    targets = per_second.withColumn("_target", F.lit(True))
+    context = per_second.withColumn("_day", F.col("_day") + 1).withColumn("_target", F.lit(False))
     window = Window.partitionBy("customer_id", "_day").orderBy("_at").rangeBetween(-hours * 3600, 0)
-    counted = targets.unionByName(context).select(
-        "transaction_id",
-        "customer_id",
-        "event_time",
-        "_target",
-        F.count(F.lit(1)).over(window).alias("txn_count_24h"),
-        F.coalesce(F.sum("amount").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
+    totals = (
+        targets.unionByName(context)
+        .select(
+            "_key",
+            "_target",
+            F.sum("_n").over(window).alias("txn_count_24h"),
+            F.coalesce(F.sum("_spend").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
+        )
+        .filter("_target")
+        .drop("_target")
     )
-    return counted.filter("_target").drop("_target")
+    joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key")
+    return joined.select("transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h")
 
 
 def merchant_fraud_exposure(transactions: DataFrame) -> DataFrame:
