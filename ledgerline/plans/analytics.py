@@ -34,6 +34,16 @@ def _known_customers(transactions: DataFrame) -> DataFrame:
     return transactions.filter(F.col("customer_id").isNotNull())
 
 
+def records_by(customers: DataFrame, attribute, name: str) -> DataFrame:
+    """Customer records collapsed to (customer_id, attribute value) with their count ``_r``.
+
+    Joining per-customer aggregates to this instead of to the raw records keeps
+    a customer exported many times to one row per distinct value; counts and
+    sums are then scaled by ``_r``.
+    """
+    return customers.groupBy("customer_id", attribute.alias(name)).agg(F.count(F.lit(1)).alias("_r"))
+
+
 # Time series
 
 
@@ -252,11 +262,12 @@ def account_type_monthly_fraud(transactions: DataFrame, customers: DataFrame) ->
         F.count_if(fraud).alias("_fraud"),
         F.sum(F.when(fraud, F.col("amount"))).alias("_fraud_spend"),
     )
-    joined = per_customer.join(customers.select("customer_id", "account_type"), "customer_id")
+    joined = per_customer.join(records_by(customers, F.col("account_type"), "account_type"), "customer_id")
+    r = F.col("_r")
     grouped = joined.groupBy("account_type", "year_month").agg(
-        F.sum("_rows").alias("transactions"),
-        F.sum("_fraud").alias("fraud_count"),
-        F.coalesce(F.sum("_fraud_spend"), F.lit(0)).cast(MONEY).alias("fraud_amount"),
+        F.sum(F.col("_rows") * r).alias("transactions"),
+        F.sum(F.col("_fraud") * r).alias("fraud_count"),
+        F.coalesce(F.sum(F.col("_fraud_spend") * r), F.lit(0)).cast(MONEY).alias("fraud_amount"),
     )
     return grouped.select(
         "account_type",
@@ -275,13 +286,13 @@ def credit_band_fraud(transactions: DataFrame, customers: DataFrame) -> DataFram
         F.sum("amount").alias("_spend"),
         F.count_if(F.col("is_fraud")).alias("_fraud"),
     )
-    bands = customers.select("customer_id", credit_band("credit_score").alias("credit_band"))
-    joined = per_customer.join(bands, "customer_id")
+    joined = per_customer.join(records_by(customers, credit_band("credit_score"), "credit_band"), "customer_id")
+    r = F.col("_r")
     grouped = joined.groupBy("credit_band").agg(
-        F.sum("_rows").alias("transactions"),
+        F.sum(F.col("_rows") * r).alias("transactions"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("_spend").cast(MONEY).alias("total_amount"),
-        F.sum("_fraud").alias("fraud_count"),
+        F.sum(F.col("_spend") * r).cast(MONEY).alias("total_amount"),
+        F.sum(F.col("_fraud") * r).alias("fraud_count"),
     )
     return grouped.select(
         "credit_band",
@@ -298,14 +309,14 @@ def home_city_mismatch(transactions: DataFrame, customers: DataFrame) -> DataFra
     per_city = _known_customers(transactions).groupBy("customer_id", F.col("city").alias("_txn_city")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    homes = customers.select("customer_id", F.col("city").alias("_home_city"))
-    joined = per_city.join(homes, "customer_id")
+    joined = per_city.join(records_by(customers, F.col("city"), "_home_city"), "customer_id")
     away = (
         F.col("_txn_city").isNotNull() & F.col("_home_city").isNotNull() & (F.col("_txn_city") != F.col("_home_city"))
     )
+    pairs = F.col("_rows") * F.col("_r")
     grouped = joined.groupBy("customer_id").agg(
-        F.sum("_rows").alias("transactions"),
-        F.coalesce(F.sum(F.when(away, F.col("_rows"))), F.lit(0)).cast("long").alias("away_transactions"),
+        F.sum(pairs).alias("transactions"),
+        F.coalesce(F.sum(F.when(away, pairs)), F.lit(0)).cast("long").alias("away_transactions"),
     )
     return grouped.select(
         "customer_id",
@@ -320,12 +331,12 @@ def signup_cohort_activity(transactions: DataFrame, customers: DataFrame) -> Dat
     per_customer = _known_customers(transactions).groupBy(
         "customer_id", year_month("transaction_date").alias("year_month")
     ).agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_spend"))
-    cohorts = customers.select("customer_id", year_month("signup_date").alias("signup_month"))
-    joined = per_customer.join(cohorts, "customer_id")
+    joined = per_customer.join(records_by(customers, year_month("signup_date"), "signup_month"), "customer_id")
+    r = F.col("_r")
     grouped = joined.groupBy("signup_month", "year_month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
-        F.sum("_rows").alias("transactions"),
-        F.sum("_spend").cast(MONEY).alias("spend"),
+        F.sum(F.col("_rows") * r).alias("transactions"),
+        F.sum(F.col("_spend") * r).cast(MONEY).alias("spend"),
     )
     return grouped.select(
         "signup_month",
@@ -602,12 +613,13 @@ def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame)
     per_customer = _known_customers(transactions).groupBy("customer_id", "merchant_category").agg(
         F.sum("amount").alias("_spend")
     )
-    joined = per_customer.join(customers.select("customer_id", "account_type"), "customer_id")
+    joined = per_customer.join(records_by(customers, F.col("account_type"), "account_type"), "customer_id")
     account = F.col("account_type")
+    spend = F.col("_spend") * F.col("_r")
     listed = ("current", "savings", "premium")
-    columns = [F.sum(F.when(account == a, F.col("_spend"))).cast(MONEY).alias(f"{a}_spend") for a in listed]
+    columns = [F.sum(F.when(account == a, spend)).cast(MONEY).alias(f"{a}_spend") for a in listed]
     other = account.isNull() | ~account.isin(list(listed))
-    columns.append(F.sum(F.when(other, F.col("_spend"))).cast(MONEY).alias("other_spend"))
+    columns.append(F.sum(F.when(other, spend)).cast(MONEY).alias("other_spend"))
     return joined.groupBy("merchant_category").agg(*columns)
 
 

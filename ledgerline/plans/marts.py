@@ -246,15 +246,17 @@ def fraud_analysis(transactions: DataFrame, customers: DataFrame) -> DataFrame:
         F.min(F.when(fraud, F.col("amount"))).alias("_fraud_min"),
         F.max(F.when(fraud, F.col("amount"))).alias("_fraud_max"),
     )
-    records = customers.select("customer_id", "account_type")
+    # Customer records collapsed to one row per (customer, account type) with their count.
+    records = customers.groupBy("customer_id", "account_type").agg(F.count(F.lit(1)).alias("_r"))
     joined = per_customer.join(records, "customer_id")
+    r = F.col("_r")
     grouped = joined.groupBy("account_type", "merchant_category").agg(
-        F.sum("_rows").alias("total_transactions"),
-        F.sum("_spend").cast(MONEY).alias("total_amount"),
-        F.sum("_amounts").alias("_amounts"),
-        F.sum("_fraud").alias("_fraud"),
-        F.sum("_fraud_spend").cast(MONEY).alias("_fraud_spend"),
-        F.sum("_fraud_amounts").alias("_fraud_amounts"),
+        F.sum(F.col("_rows") * r).alias("total_transactions"),
+        F.sum(F.col("_spend") * r).cast(MONEY).alias("total_amount"),
+        F.sum(F.col("_amounts") * r).alias("_amounts"),
+        F.sum(F.col("_fraud") * r).alias("_fraud"),
+        F.sum(F.col("_fraud_spend") * r).cast(MONEY).alias("_fraud_spend"),
+        F.sum(F.col("_fraud_amounts") * r).alias("_fraud_amounts"),
         F.min("_fraud_min").alias("_fraud_min"),
         F.max("_fraud_max").alias("_fraud_max"),
     )
