@@ -711,7 +711,7 @@ def pending_resolution_report(raw_transactions: DataFrame) -> DataFrame:
     resolved = F.coalesce(
         F.col("_final").isin("completed", "failed") & (F.col("_last") > F.col("_first_pending")), F.lit(False)
     )
-    hours = (F.unix_micros(F.col("_last").cast("timestamp")) - F.unix_micros(F.col("_first_pending").cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("_first_pending"), F.col("_last")) / 3.6e9
     grouped = per_id.groupBy(F.date_format("_first_pending", "yyyy-MM").alias("landing_month")).agg(
         F.count(F.lit(1)).alias("pending_transactions"),
         F.count_if(resolved & (F.col("_final") == "completed")).alias("completed_later"),

@@ -124,7 +124,8 @@ def generate_transactions(
     high = F.element_at(F.create_map(*[x for c in MERCHANT_CATEGORIES for x in (F.lit(c), F.lit(CATEGORY_AMOUNT_RANGES[c][1]))]), category)
     amount = F.round(low + uniform(seed, "amount") * (high - low), 2)
     seconds = int((end - start).total_seconds())
-    event = F.timestamp_add("SECOND", F.floor(uniform(seed, "when") * seconds).cast("long"), F.lit(start).cast("timestamp_ntz"))
+    origin = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    event = F.timestamp_add("SECOND", F.floor(uniform(seed, "when") * seconds).cast("long"), origin)
     fraud = ((amount > FRAUD_LARGE_AMOUNT) & (uniform(seed, "fraud_large") < FRAUD_LARGE_CHANCE)) | (
         uniform(seed, "fraud_any") < FRAUD_BASE_CHANCE
     )
