@@ -143,3 +143,44 @@ def test_stratified_sample_is_repeatable_and_sized(spark, table_dir):
     exact = {r["merchant_category"]: r["count"] for r in staged.groupBy("merchant_category").count().collect()}
     for cat, rows in sizes.items():
         assert rows == exact[cat]
+
+
+def test_fraud_components_match_union_find(spark, table_dir):
+    staged = jobs.clean_transactions(spark, table_dir).filter(
+        F.col("is_fraud") & F.col("customer_id").isNotNull() & F.col("merchant_name").isNotNull()
+    ).select("customer_id", "merchant_name").collect()
+    edges = [("0" + r["customer_id"], "1m:" + r["merchant_name"]) for r in staged]
+    roots = _union_find(edges)
+    groups = {}
+    for node, root in roots.items():
+        groups.setdefault(root, []).append(node)
+    rows_per_customer = {}
+    for r in staged:
+        rows_per_customer[r["customer_id"]] = rows_per_customer.get(r["customer_id"], 0) + 1
+    want = {}
+    for nodes in groups.values():
+        customers = sorted(n[1:] for n in nodes if n.startswith("0"))
+        merchants = [n for n in nodes if n.startswith("1")]
+        fraud_rows = sum(rows_per_customer[c] for c in customers)
+        for c in customers:
+            want[c] = (customers[0], len(customers), len(merchants), fraud_rows)
+    got = {
+        r["customer_id"]: (r["component_id"], r["component_customers"], r["component_merchants"], r["fraud_rows"])
+        for r in jobs.fraud_merchant_components(spark, table_dir).collect()
+    }
+    assert got == want
+
+
+def test_approx_segment_quartiles_within_rank_error(spark, table_dir):
+    segments = jobs.customer_segments(spark, table_dir).select("customer_segment", "total_spend").collect()
+    by_segment = {}
+    for r in segments:
+        if r["total_spend"] is not None:
+            by_segment.setdefault(r["customer_segment"], []).append(float(r["total_spend"]))
+    result = jobs.approx_segment_median_spend(spark, table_dir).collect()
+    assert {r["customer_segment"] for r in result} == set(by_segment)
+    for row in result:
+        values = sorted(by_segment[row["customer_segment"]])
+        assert row["customers"] == len(values)
+        for name, p in (("approx_q1", 0.25), ("approx_median", 0.5), ("approx_q3", 0.75)):
+            assert _rank_ok(values, float(row[name]), p), (row["customer_segment"], name)
