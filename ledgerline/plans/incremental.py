@@ -17,12 +17,13 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import year_month
 from ledgerline.plans.marts import monthly_trend_windows
 from ledgerline.plans.staging import clean_transactions
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
 
 PROGRESS = "_progress"
@@ -110,15 +111,20 @@ def month_parts(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     ym = year_month("transaction_date").alias("year_month")
     sums = staged.groupBy(ym).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("amount").alias("spend"),
+        F.sum("amount").cast("decimal(20,2)").alias("spend"),
         F.count("amount").alias("_amounts"),
         F.count_if(F.col("is_fraud")).alias("fraud_count"),
-        F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_spend"),
+        F.sum(F.when(F.col("is_fraud"), F.col("amount"))).cast("decimal(20,2)").alias("fraud_spend"),
     )
     pairs = staged.filter(F.col("customer_id").isNotNull()).select(ym, "customer_id").distinct()
     return sums, pairs
 
 
+def _month_key(column: str = "year_month") -> Column:
+    """Partition value of a month; the NULL month gets its own name."""
+    return F.coalesce(F.col(column), F.lit("none"))
+
+
 def _add_parts(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.unionByName(new)
     return both.groupBy("year_month").agg(
@@ -127,7 +133,19 @@ def _add_parts(old: DataFrame, new: DataFrame) -> DataFrame:
         F.sum("_amounts").alias("_amounts"),
         F.sum("fraud_count").alias("fraud_count"),
         F.sum("fraud_spend").cast("decimal(20,2)").alias("fraud_spend"),
+        F.sum("unique_customers").alias("unique_customers"),
+    )
+
+
+def _new_pairs(spark: SparkSession, root: str, index: int, pairs: DataFrame, touched: list[str]) -> DataFrame:
+    """The batch's (month, customer) pairs not stored by an earlier batch, read only for touched months."""
+    keyed = pairs.withColumn("_m", _month_key())
+    if index == 0:
+        return keyed
+    stored = spark.read.parquet(posixpath.join(root, "pairs")).filter(
+        F.col("_m").isin(touched) & (F.col("_batch") < index)
     )
+    return keyed.join(stored.select("_m", "customer_id"), ["_m", "customer_id"], "left_anti")
 
 
 def incremental_monthly_trends(
@@ -135,42 +153,58 @@ def incremental_monthly_trends(
 ) -> DataFrame:
     """Keep the monthly trends table current batch by batch; return it after the last batch.
 
-    Stored per batch: per-month additive parts, distinct (month, customer)
-    pairs, and the trends table partitioned by month. A batch rewrites only
-    the month partitions from its earliest touched month onwards; earlier
-    months keep their files.
+    Stored: per-month additive parts (one small version per batch), the
+    distinct (month, customer) pairs partitioned by month and batch - a batch
+    reads and writes only the months it touches, and only pairs new to their
+    month - and the trends table partitioned by month, of which a batch
+    rewrites only the months from its earliest touched month onwards.
     """
+    ensure_checkpoint_dir(spark)
     done = _read_progress(spark, root)
     for index, bound in enumerate(bounds):
         if index <= done:
             continue
         staged = clean_transactions(_batch(raw, bound))
         sums, pairs = month_parts(staged)
-        sums = sums.select(
-            "year_month", "total_transactions", F.col("spend").cast("decimal(20,2)").alias("spend"), "_amounts",
-            "fraud_count", F.col("fraud_spend").cast("decimal(20,2)").alias("fraud_spend"),
+        touched_months = [r[0] for r in sums.select("year_month").collect()]
+        touched = [m if m is not None else "none" for m in touched_months]
+        # Materialised so that the write below does not read the folder it writes to.
+        fresh = _new_pairs(spark, root, index, pairs, touched).checkpoint(eager=True)
+        (
+            fresh.withColumn("_batch", F.lit(index))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_m", "_batch")
+            .parquet(posixpath.join(root, "pairs"))
+        )
+        counts = fresh.groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_customers"))
+        sums = sums.join(counts, sums["year_month"].eqNullSafe(counts["year_month"]), "left").select(
+            sums["year_month"], "total_transactions", "spend", "_amounts", "fraud_count", "fraud_spend",
+            F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
         )
         if index > 0:
             sums = _add_parts(spark.read.parquet(_version(root, "parts", index - 1)), sums)
-            pairs = spark.read.parquet(_version(root, "pairs", index - 1)).unionByName(pairs).distinct()
         sums.write.mode("overwrite").parquet(_version(root, "parts", index))
-        pairs.write.mode("overwrite").parquet(_version(root, "pairs", index))
-        touched = (
-            staged.select(year_month("transaction_date").alias("year_month")).distinct().collect()
-        )
-        _rewrite_trends(spark, root, index, [r[0] for r in touched])
+        _rewrite_trends(spark, root, index, touched_months)
         _write_progress(spark, root, index)
     if _read_progress(spark, root) < 0:
         sums, _ = month_parts(clean_transactions(raw.limit(0)))
-        empty = sums.select(
-            "year_month", "total_transactions", F.col("spend").cast("decimal(20,2)").alias("total_spend"), "_amounts",
-            F.lit(0).cast("long").alias("unique_customers"), "fraud_count",
-            F.col("fraud_spend").cast("decimal(20,2)").alias("fraud_amount"),
-        )
-        return monthly_trend_windows(empty)
+        return monthly_trend_windows(_trend_inputs(sums.withColumn("unique_customers", F.lit(0).cast("long"))))
     return spark.read.parquet(posixpath.join(root, "trends")).select(*_TREND_COLUMNS)
 
 
+def _trend_inputs(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        "year_month",
+        "total_transactions",
+        F.col("spend").cast("decimal(20,2)").alias("total_spend"),
+        "_amounts",
+        F.col("unique_customers").cast("long").alias("unique_customers"),
+        "fraud_count",
+        F.coalesce("fraud_spend", F.lit(0)).cast("decimal(20,2)").alias("fraud_amount"),
+    )
+
+
 _TREND_COLUMNS = (
     "year_month",
     "total_transactions",
@@ -191,29 +225,16 @@ _TREND_COLUMNS = (
 
 def _rewrite_trends(spark: SparkSession, root: str, index: int, touched: list) -> None:
     """Recompute trends from the stored parts and rewrite the affected month partitions."""
-    parts = spark.read.parquet(_version(root, "parts", index))
-    pairs = spark.read.parquet(_version(root, "pairs", index))
-    customers = pairs.groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_customers"))
-    months = parts.join(customers, parts["year_month"].eqNullSafe(customers["year_month"]), "left").select(
-        parts["year_month"],
-        "total_transactions",
-        F.col("spend").cast("decimal(20,2)").alias("total_spend"),
-        "_amounts",
-        F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
-        "fraud_count",
-        F.coalesce("fraud_spend", F.lit(0)).cast("decimal(20,2)").alias("fraud_amount"),
-    )
-    trends = monthly_trend_windows(months)
+    trends = monthly_trend_windows(_trend_inputs(spark.read.parquet(_version(root, "parts", index))))
     # Month order puts the NULL month last, so a touched month changes itself and every later month.
     real = [m for m in touched if m is not None]
-    first_touched = min(real) if real else None
-    if first_touched is None:
-        affected = trends.filter(F.col("year_month").isNull())
+    if real:
+        affected = trends.filter(F.col("year_month").isNull() | (F.col("year_month") >= min(real)))
     else:
-        affected = trends.filter(F.col("year_month").isNull() | (F.col("year_month") >= first_touched))
-    partitioned = affected.withColumn("_month", F.coalesce(F.col("year_month"), F.lit("none")))
+        affected = trends.filter(F.col("year_month").isNull())
     (
-        partitioned.write.mode("overwrite")
+        affected.withColumn("_month", _month_key())
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_month")
         .parquet(posixpath.join(root, "trends"))
