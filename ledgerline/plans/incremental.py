@@ -19,15 +19,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.labels import year_month
 from ledgerline.plans.marts import monthly_trend_windows
 from ledgerline.plans.staging import clean_transactions
-from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
 
 PROGRESS = "_progress"
 
+PAIR_SCHEMA = T.StructType(
+    [
+        T.StructField("year_month", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("_m", T.StringType()),
+    ]
+)
+
 
 def landing_batches(spark: SparkSession, raw: DataFrame, months_per_batch: int = 3) -> list[tuple[str, str]]:
     """Batch bounds ``[start, end)`` of ``loaded_at``: consecutive calendar periods with data.
@@ -142,7 +150,8 @@ def _new_pairs(spark: SparkSession, root: str, index: int, pairs: DataFrame, tou
     keyed = pairs.withColumn("_m", _month_key())
     if index == 0:
         return keyed
-    stored = spark.read.parquet(posixpath.join(root, "pairs")).filter(
+    schema = T.StructType(list(PAIR_SCHEMA.fields) + [T.StructField("_batch", T.IntegerType())])
+    stored = spark.read.schema(schema).parquet(posixpath.join(root, "pairs")).filter(
         F.col("_m").isin(touched) & (F.col("_batch") < index)
     )
     return keyed.join(stored.select("_m", "customer_id"), ["_m", "customer_id"], "left_anti")
@@ -159,7 +168,6 @@ def incremental_monthly_trends(
     month - and the trends table partitioned by month, of which a batch
     rewrites only the months from its earliest touched month onwards.
     """
-    ensure_checkpoint_dir(spark)
     done = _read_progress(spark, root)
     for index, bound in enumerate(bounds):
         if index <= done:
@@ -168,15 +176,12 @@ def incremental_monthly_trends(
         sums, pairs = month_parts(staged)
         touched_months = [r[0] for r in sums.select("year_month").collect()]
         touched = [m if m is not None else "none" for m in touched_months]
-        # Materialised so that the write below does not read the folder it writes to.
-        fresh = _new_pairs(spark, root, index, pairs, touched).checkpoint(eager=True)
-        (
-            fresh.withColumn("_batch", F.lit(index))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_m", "_batch")
-            .parquet(posixpath.join(root, "pairs"))
-        )
+        # Each batch writes its own folder; the read above is pruned to earlier batches.
+        batch_pairs = posixpath.join(root, "pairs", f"_batch={index}")
+        new = _new_pairs(spark, root, index, pairs, touched)
+        # One file per touched month: a month's new pairs are written together.
+        new.repartition("_m").write.mode("overwrite").partitionBy("_m").parquet(batch_pairs)
+        fresh = spark.read.schema(PAIR_SCHEMA).parquet(batch_pairs)
         counts = fresh.groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_customers"))
         sums = sums.join(counts, sums["year_month"].eqNullSafe(counts["year_month"]), "left").select(
             sums["year_month"], "total_transactions", "spend", "_amounts", "fraud_count", "fraud_spend",
@@ -232,8 +237,10 @@ def _rewrite_trends(spark: SparkSession, root: str, index: int, touched: list) -
         affected = trends.filter(F.col("year_month").isNull() | (F.col("year_month") >= min(real)))
     else:
         affected = trends.filter(F.col("year_month").isNull())
+    # One row per month: a single small file per month partition.
     (
         affected.withColumn("_month", _month_key())
+        .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_month")
