@@ -149,6 +149,8 @@ def rule_failures(models: ModelSource, rules: list[Rule]) -> DataFrame:
                 parts.append(_relationship_count(models, rule))
             elif rule.check_name not in ("not_null", "accepted_values"):
                 raise ValueError(f"unknown check {rule.check_name!r} in rule {rule.rule_id}")
+    if not parts:
+        raise ValueError("no rules declared")
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
@@ -226,6 +228,8 @@ def _value_counts(model: DataFrame, rule: Rule, condition) -> DataFrame:
 def repeated_values(rules_table: DataFrame, models: ModelSource) -> DataFrame:
     """The values behind every uniqueness rule: each non-null value held by more than one row."""
     rules = [r for r in load_rules(rules_table) if r.check_name == "unique"]
+    if not rules:
+        raise ValueError("no unique rules declared")
     parts = [_value_counts(models[r.model_name](), r, lambda c: F.lit(True)) for r in rules]
     result = parts[0]
     for part in parts[1:]:
@@ -236,6 +240,8 @@ def repeated_values(rules_table: DataFrame, models: ModelSource) -> DataFrame:
 def unlisted_values(rules_table: DataFrame, models: ModelSource) -> DataFrame:
     """Every distinct non-null value outside an accepted-values list, with its row count."""
     rules = [r for r in load_rules(rules_table) if r.check_name == "accepted_values"]
+    if not rules:
+        raise ValueError("no accepted_values rules declared")
     parts = [
         _value_counts(models[r.model_name](), r, lambda c, listed=list(r.accepted_values or ()): ~c.isin(listed))
         for r in rules
