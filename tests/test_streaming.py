@@ -44,6 +44,19 @@ def raw(spark, small_dir):
     return tables.raw_transactions(spark, small_dir)
 
 
+def test_dedup_alerts_and_windows_on_odd_rows(spark, odd_dir, scratch_dir):
+    """The same three checks on the tables with extra nulls, repeats and repeated keys."""
+    odd_raw = tables.raw_transactions(spark, odd_dir)
+    for name, check in (
+        ("dedup", test_dedup_stream_keeps_first_landed_record),
+        ("alerts", test_fraud_alert_stream_raises_each_alert_once),
+        ("windows", test_hourly_window_stream_equals_batch_windows),
+    ):
+        folder = os.path.join(scratch_dir, name)
+        os.makedirs(folder)
+        check(spark, odd_dir, folder, odd_raw)
+
+
 def test_staging_stream_equals_batch_staging(spark, small_dir, scratch_dir, raw):
     result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.stage_stream(spark, s, r))
     assert_same_rows(result, staging.clean_transactions(raw, keep=("loaded_at",)).toPandas())
