@@ -43,17 +43,30 @@ def _staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged transactions: failed rows dropped, fields typed, category and status lower-cased."""
+    """Staged transactions: one row per raw row whose status is present and not exactly 'failed'.
+
+    Dates must be real YYYY-MM-DD dates and times HH:MM:SS (hours 00-23),
+    amounts are decimal(10,2) rounded half away from zero, the fraud flag is
+    'true'/'false' in any case; anything else becomes NULL. Category and
+    status are lower-cased, ids and names kept as delivered."""
     return _staged_transactions(spark, data_dir)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged customers: fields typed, email and account type lower-cased, full name derived."""
+    """Staged customers: one row per raw record, typed.
+
+    full_name is the lower-cased first and last name (NULL if either is
+    missing); email and account type are lower-cased; a credit score written
+    '612.0' counts as 612; untypable values become NULL."""
     return _staged_customers(spark, data_dir)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged transactions paired with each matching customer record."""
+    """Every staged transaction paired with every customer record of exactly the same customer_id.
+
+    Adds the customer's profile, ``days_since_signup`` (negative when the
+    transaction precedes signup) and ``credit_band``; transactions of unknown
+    customers drop out, a customer exported twice doubles its transactions."""
     return staging.enrich_transactions(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
@@ -61,22 +74,29 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend and fraud figures per merchant category."""
+    """Per merchant category (NULL and other spellings are their own groups): rows, spend, exact
+    average amount, fraud rows and fraud rate in percent."""
     return marts.category_analysis(_staged_transactions(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime profile, spend decile and value segment per customer."""
+    """Per customer with an enriched transaction: profile maxima, lifetime counts and spend,
+    activity span, top category (ties to the smallest), fraud rate, an exact
+    equal-count spend decile (1 = highest, ties by customer_id) and the value
+    segment (deciles 1-2 high, 3-7 mid, 8-10 low)."""
     return marts.customer_segments(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals, change on the previous month with data, running totals."""
+    """Per calendar month of the transaction date (NULL month last): totals, distinct customers,
+    fraud figures, the previous month with data, growth in percent and running totals."""
     return marts.monthly_trends(_staged_transactions(spark, data_dir))
 
 
 def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All and fraud-only measures per account type and merchant category."""
+    """Per observed (account type, category) pair of enriched rows: all-row and fraud-only
+    counts, sums, averages, extremes and the fraud rate; a pair with no fraud - or a
+    NULL key - shows zero for every fraud measure."""
     return marts.fraud_analysis(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
@@ -153,7 +173,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged transactions whose customer is missing from the staged customers."""
+    """Staged transactions whose non-null customer_id matches no staged customer exactly (repeats kept)."""
     return quality.orphan_transactions(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))
 
 
@@ -219,7 +239,8 @@ def _fraud(spark, data_dir):
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures: spend, transactions, mean monthly fraud rate, customers."""
+    """One row: total spend and transactions over all months, the unweighted mean of the monthly
+    fraud rates, and the number of customers in the segments mart."""
     return reports.kpi_summary(_monthly(spark, data_dir), _customer_metrics(spark, data_dir))
 
 
@@ -249,7 +270,8 @@ def segment_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_spend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot figures of lifetime spend per value segment."""
+    """Per value segment: customers, quartiles by linear interpolation, the whiskers (last values
+    within 1.5 times the interquartile range of the box) and the number of values beyond them."""
     return reports.segment_spend_distribution(_segments(spark, data_dir))
 
 
@@ -389,7 +411,8 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids delivered more than once and how their records differ."""
+    """Per transaction id delivered more than once: deliveries, distinct records, the distinct raw
+    statuses (sorted) and the first and last landing times."""
     return analytics.duplicate_transactions(tables.raw_transactions(spark, data_dir))
 
 
@@ -414,7 +437,8 @@ def customer_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, extremes and longest value of every raw text column."""
+    """Per raw text column of both tables: rows, NULLs, distinct values, smallest and largest value
+    by code point, and the longest value in characters."""
     return analytics.raw_column_profile(
         tables.raw_transactions(spark, data_dir), "bank_transactions", tables.RAW_TRANSACTION_TEXT_COLUMNS
     ).unionByName(
@@ -454,12 +478,14 @@ def stratified_transaction_sample(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids that probably belong to one person."""
+    """Per customer id: the smallest customer id it is linked to, however indirectly, through a
+    shared e-mail or a shared name and city, and the size of that cluster."""
     return graphs.customer_identity_clusters(_staged_customers(spark, data_dir))
 
 
 def fraud_merchant_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers connected through merchants where they suffered fraud."""
+    """Per customer defrauded at a named merchant: the component of customers linked through such
+    merchants (smallest customer id), its customers, merchants and fraud rows."""
     return graphs.fraud_merchant_components(_staged_transactions(spark, data_dir))
 
 
@@ -494,7 +520,8 @@ def monthly_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export raw transactions as header CSV and read them back with a strict text schema."""
+    """The raw transaction text exported as header CSV (replacing earlier output) and read back
+    with a strict all-text schema; every value, NULL and empty text comes back unchanged."""
     path = posixpath.join(dataset_root(spark, data_dir), "raw_csv", "bank_transactions")
     raw = tables.raw_transactions(spark, data_dir).select(*tables.RAW_TRANSACTION_TEXT_COLUMNS)
     csv.write_csv(raw, path)
@@ -502,14 +529,16 @@ def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge landed records, quarter by quarter of landing time, into a current-state table."""
+    """Current state of every transaction id (its newest record, all fields as delivered), built
+    by merging the landing table quarter by quarter of landing time; restartable and idempotent."""
     raw = tables.raw_transactions(spark, data_dir)
     root = posixpath.join(dataset_root(spark, data_dir), "transaction_upsert")
     return incremental.upsert_transactions(spark, raw, root, incremental.landing_batches(spark, raw))
 
 
 def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly trends table current as quarterly landing batches are merged."""
+    """The monthly trends table kept current batch by batch (quarters of landing time), rewriting
+    only the months a batch touches and those after them; equals ``monthly_trends`` at the end."""
     raw = tables.raw_transactions(spark, data_dir)
     root = posixpath.join(dataset_root(spark, data_dir), "incremental_monthly_trends")
     return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
@@ -542,7 +571,8 @@ def streaming_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction once, from its first-landed record."""
+    """Per transaction id, its first-landed record, staged (dropped when that record's raw status is
+    failed or missing); later records never replace it, also across restarts."""
     return streams.dedup_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "dedup"))
 
 
@@ -554,7 +584,8 @@ def streaming_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_hourly_spend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly event-time windows of spend and fraud, late records counted apart."""
+    """Per wall-clock hour of event time: on-time transactions, spend and fraud rows, and the
+    number of records that landed more than 48 hours after their event."""
     return streams.hourly_window_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "hourly"))
 
 
@@ -573,7 +604,9 @@ def category_account_spend_matrix(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def transaction_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's customer count and spend over the preceding 24 hours."""
+    """For every staged transaction with a customer, date and time: how many of the customer's
+    transactions, and how much spend, fall in the 24 hours up to and including it
+    (the transaction itself and repeats included)."""
     return analytics.transaction_velocity(_staged_transactions(spark, data_dir))
 
 
