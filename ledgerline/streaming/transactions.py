@@ -72,15 +72,62 @@ def _log_schema(rows: T.StructType) -> T.StructType:
     return T.StructType(list(rows.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def _latest_per_key(spark: SparkSession, table: str, keys: list[str], rows: T.StructType) -> DataFrame:
-    """Current value of each key from a change log: its row from the newest batch."""
-    log = read_or_empty(spark, table, _log_schema(rows))
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+# A change log gets a snapshot of its current values every this many batches,
+# so reading it never scans more than this many batch folders past a snapshot.
+SNAPSHOT_EVERY = 50
+
+
+def _snapshots(table: str) -> str:
+    return table + "_snapshots"
+
+
+def _snapshot_marker(spark: SparkSession, table: str) -> int:
+    """Batch id of the newest complete snapshot of ``table``, or -1."""
+    marker = read_or_empty(spark, posixpath.join(_snapshots(table), "_latest"), T.StructType([T.StructField("upto", T.LongType())]))
+    row = marker.agg(F.max("upto")).first()
+    return -1 if row is None or row[0] is None else int(row[0])
+
+
+def _current_rows(spark: SparkSession, table: str, keys: list[str], rows: T.StructType, upto: int | None = None) -> DataFrame:
+    """Newest row of each key, with its batch_id: the newest snapshot plus the batches after it."""
+    schema = _log_schema(rows)
+    snapshot = _snapshot_marker(spark, table)
+    if upto is not None and snapshot > upto:
+        snapshot = -1
+    log = read_or_empty(spark, table, schema).filter(F.col("batch_id") > snapshot)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if snapshot >= 0:
+        log = spark.read.schema(schema).parquet(posixpath.join(_snapshots(table), f"upto={snapshot}")).unionByName(log)
+    values = [c for c in log.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in values])
     latest = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _latest_per_key(spark: SparkSession, table: str, keys: list[str], rows: T.StructType) -> DataFrame:
+    """Current value of each key from a change log: its row from the newest batch."""
+    return _current_rows(spark, table, keys, rows).drop("batch_id")
+
+
+def _write_log_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, table: str, keys: list[str], snapshot_every: int
+) -> None:
+    """Append one micro-batch to a change log (idempotently), snapshotting when one is due.
+
+    The snapshot goes to its own folder and the marker naming it is written
+    last, so a stop between the two leaves the previous snapshot in use.
+    """
+    batch.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        rows = T.StructType([f for f in batch.schema.fields])
+        current = _current_rows(spark, table, keys, rows, upto=batch_id)
+        current.write.mode("overwrite").parquet(posixpath.join(_snapshots(table), f"upto={batch_id}"))
+        spark.createDataFrame([(batch_id,)], "upto long").write.mode("overwrite").parquet(
+            posixpath.join(_snapshots(table), "_latest")
+        )
+
+
 # Staging
 
 
@@ -104,7 +151,9 @@ def stage_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
 # Running category figures
 
 
-def category_spend_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+def category_spend_stream(
+    spark: SparkSession, source: DataFrame, root: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
     """Category spend and fraud figures kept current in the state store; returns the final figures."""
     table = posixpath.join(root, "category_figures")
     staged = clean_transactions(source)
@@ -126,7 +175,7 @@ def category_spend_stream(spark: SparkSession, source: DataFrame, root: str) ->
         )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        _write_log_batch(spark, finish(batch), batch_id, table, ["merchant_category"], snapshot_every)
 
     _run(figures.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
     published = finish(spark.createDataFrame([], figures.schema)).schema
@@ -150,14 +199,14 @@ def _first_landed_state(records: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _publish_batch(table: str):
+def _publish_batch(spark: SparkSession, table: str, keys: list[str], snapshot_every: int):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        _write_log_batch(spark, batch, batch_id, table, keys, snapshot_every)
 
     return publish
 
 
-def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, source: DataFrame, root: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Keep each transaction's first-landed record; return them staged (failed and NULL status dropped).
 
     The change log holds, per micro-batch, the first-landed record of every id
@@ -167,7 +216,8 @@ def dedup_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
     """
     table = posixpath.join(root, "first_landed")
     first = _first_landed_state(source, ["transaction_id"])
-    _run(first.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
+    publish = _publish_batch(spark, table, ["transaction_id"], snapshot_every)
+    _run(first.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
     first_rows = _latest_per_key(spark, table, ["transaction_id"], first.schema)
     return clean_transactions(first_rows, keep=("loaded_at",))
 
@@ -267,7 +317,9 @@ def _with_event_time(staged: DataFrame) -> DataFrame:
     )
 
 
-def hourly_window_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+def hourly_window_stream(
+    spark: SparkSession, source: DataFrame, root: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
     """Hourly windows of spend and fraud; records landing over 48 hours late are only counted.
 
     On-time records feed a watermarked window aggregation, so state for
@@ -292,7 +344,9 @@ def hourly_window_stream(spark: SparkSession, source: DataFrame, root: str) -> D
     )
 
     _run(
-        on_time.writeStream.outputMode("update").foreachBatch(_publish_batch(on_time_table)),
+        on_time.writeStream.outputMode("update").foreachBatch(
+            _publish_batch(spark, on_time_table, ["window_start"], snapshot_every)
+        ),
         posixpath.join(root, "_checkpoint_on_time"),
     )
 
@@ -321,7 +375,9 @@ def hourly_window_stream(spark: SparkSession, source: DataFrame, root: str) -> D
 # Running totals per customer
 
 
-def customer_running_spend_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+def customer_running_spend_stream(
+    spark: SparkSession, source: DataFrame, root: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> DataFrame:
     """Each customer's running count, spend, fraud count and last landing time, kept in the state store."""
     table = posixpath.join(root, "customer_totals")
     staged = clean_transactions(source, keep=("loaded_at",)).filter(F.col("customer_id").isNotNull())
@@ -332,7 +388,8 @@ def customer_running_spend_stream(spark: SparkSession, source: DataFrame, root:
         F.max("loaded_at").alias("last_loaded_at"),
     )
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(_publish_batch(table)), posixpath.join(root, "_checkpoint"))
+    publish = _publish_batch(spark, table, ["customer_id"], snapshot_every)
+    _run(totals.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
     return _latest_per_key(spark, table, ["customer_id"], totals.schema)
 
 

@@ -65,12 +65,14 @@ def test_staging_stream_equals_batch_staging(spark, small_dir, scratch_dir, raw)
 
 
 def test_category_stream_equals_category_mart(spark, small_dir, scratch_dir, raw):
-    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.category_spend_stream(spark, s, r))
+    result = _run_in_two_rounds(
+        spark, small_dir, scratch_dir, lambda s, r: streams.category_spend_stream(spark, s, r, snapshot_every=2)
+    )
     assert_same_rows(result, marts.category_analysis(staging.clean_transactions(raw)).toPandas())
 
 
 def test_dedup_stream_keeps_first_landed_record(spark, small_dir, scratch_dir, raw):
-    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.dedup_stream(spark, s, r))
+    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.dedup_stream(spark, s, r, snapshot_every=2))
     rows = {}
     for row in raw.collect():
         kept = rows.get(row["transaction_id"])
@@ -108,7 +110,9 @@ def test_fraud_alert_stream_raises_each_alert_once(spark, small_dir, scratch_dir
 
 
 def test_hourly_window_stream_equals_batch_windows(spark, small_dir, scratch_dir, raw):
-    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.hourly_window_stream(spark, s, r))
+    result = _run_in_two_rounds(
+        spark, small_dir, scratch_dir, lambda s, r: streams.hourly_window_stream(spark, s, r, snapshot_every=2)
+    )
     staged = staging.clean_transactions(raw, keep=("loaded_at",))
     event = F.to_timestamp_ntz(F.concat(F.col("transaction_date").cast("string"), F.lit(" "), F.col("transaction_time")))
     timed = staged.withColumn("event_time", event).filter(F.col("event_time").isNotNull())
@@ -126,8 +130,9 @@ def test_hourly_window_stream_equals_batch_windows(spark, small_dir, scratch_dir
 
 def test_customer_running_stream_equals_batch_totals(spark, small_dir, scratch_dir, raw):
     result = _run_in_two_rounds(
-        spark, small_dir, scratch_dir, lambda s, r: streams.customer_running_spend_stream(spark, s, r)
+        spark, small_dir, scratch_dir, lambda s, r: streams.customer_running_spend_stream(spark, s, r, snapshot_every=2)
     )
+    assert os.path.isdir(os.path.join(scratch_dir, "out", "customer_totals_snapshots", "upto=4"))
     staged = staging.clean_transactions(raw, keep=("loaded_at",)).filter(F.col("customer_id").isNotNull())
     expected = staged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
