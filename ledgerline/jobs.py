@@ -618,3 +618,9 @@ def merchant_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_resolution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pending transactions were later completed or failed, per landing month."""
     return analytics.pending_resolution_report(tables.raw_transactions(spark, data_dir))
+
+
+def customer_churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signup-month cohort: customers with transactions, how many have been silent for over
+    90 days before the latest transaction date, and that share in percent."""
+    return analytics.customer_churn_cohorts(_staged_transactions(spark, data_dir), _staged_customers(spark, data_dir))

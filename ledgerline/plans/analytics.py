@@ -720,3 +720,30 @@ def pending_resolution_report(raw_transactions: DataFrame) -> DataFrame:
         F.avg(F.when(resolved, hours)).alias("avg_hours_to_resolve"),
     )
     return grouped
+
+
+def customer_churn_cohorts(transactions: DataFrame, customers: DataFrame, quiet_days: int = 90) -> DataFrame:
+    """Per signup-month cohort: enriched customers, and those silent for over ``quiet_days``.
+
+    A customer's cohort is the month of their latest recorded signup date; a
+    customer is churned when their last transaction date lies more than
+    ``quiet_days`` days before the latest staged transaction date (a scalar
+    computed once).
+    """
+    as_of = transactions.select(F.max("transaction_date")).scalar()
+    last = _known_customers(transactions).groupBy("customer_id").agg(
+        F.max("transaction_date").alias("_last")
+    )
+    signups = customers.groupBy("customer_id").agg(F.max("signup_date").alias("_signup"))
+    joined = last.join(signups, "customer_id")
+    churned = F.coalesce(F.datediff(F.lit(as_of), F.col("_last")) > quiet_days, F.lit(False))
+    grouped = joined.groupBy(year_month("_signup").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(churned).alias("churned_customers"),
+    )
+    return grouped.select(
+        "signup_month",
+        "customers",
+        "churned_customers",
+        percentage("churned_customers", "customers").alias("churn_pct"),
+    )

@@ -5,7 +5,7 @@ Both generators start from ``spark.range(n)`` and derive every field of row
 partitioning and any slice of rows can be produced independently on any
 executor. They reproduce the distributions of real exports (shares of
 account types and statuses, amount ranges per category, the fraud pattern),
-not its exact rows. Fields are text, exactly like a raw export.
+not exact rows. Fields are text, exactly like a raw export.
 """
 
 from __future__ import annotations

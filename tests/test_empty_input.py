@@ -29,7 +29,7 @@ JOBS = [
     "approx_segment_median_spend", "heavy_hitter_merchants", "stratified_transaction_sample",
     "customer_identity_clusters", "fraud_merchant_components", "monthly_spend_forecast", "raw_csv_roundtrip",
     "transaction_upsert", "incremental_monthly_trends", "category_account_spend_matrix", "transaction_velocity_24h",
-    "merchant_fraud_exposure", "pending_resolution_report", "streaming_transaction_staging",
+    "merchant_fraud_exposure", "pending_resolution_report", "customer_churn_cohorts", "streaming_transaction_staging",
     "streaming_category_spend", "streaming_transaction_dedup", "streaming_fraud_alerts",
     "streaming_hourly_spend_windows", "streaming_customer_running_spend",
 ]
