@@ -3,9 +3,9 @@
 A sort-merge join sends every row of a key to one task. When one customer owns
 a tenth (or a third) of all transactions, that task does a tenth (or a third)
 of the whole job. :func:`skew_join` finds such hot keys with one cheap
-aggregate, spreads each hot key's fact rows over several salt buckets, and
-replicates the few dimension rows of that key into every bucket. Cold keys
-join as usual. Which join algorithm runs is left to Spark: the dimension side
+aggregate per side, spreads the larger side of each hot key over several salt
+buckets, and replicates the other side's rows of that key into every bucket.
+Cold keys join as usual. Which join algorithm runs is left to Spark: the dimension side
 is never forced into a broadcast, because customer tables grow with the data.
 """
 
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the fact rows. At most
-# 1 / HOT_SHARE keys can be hot, which bounds the broadcast hot-key list.
+# A key is hot when it holds more than this share of one side's rows. At most
+# 1 / HOT_SHARE keys per side can be hot, which bounds the broadcast hot-key list.
 HOT_SHARE = 0.001
 
 
