@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 
 def store_table(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as table ``name`` under ``root``, replacing earlier contents."""
+    """Write ``df`` as table ``name`` under ``root``, replacing earlier contents.
+
+    ``root`` is a folder the jobs own (see :func:`ledgerline.session.dataset_root`);
+    only the table's own subfolder is replaced.
+    """
     path = posixpath.join(root.rstrip("/"), name)
     df.write.mode("overwrite").parquet(path)
     return path
