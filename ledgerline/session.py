@@ -55,9 +55,15 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(warehouse_root(spark), f"v{STORE_FORMAT}", f"{name}-{digest}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, choosing one under the warehouse only if unset."""
-    sc = spark.sparkContext
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint directory, choosing one under the warehouse only if unset.
+
+    Remote clients have no SparkContext; the server's own setting applies there.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote sessions manage their checkpoint folder on the server
+        return None
     current = sc.getCheckpointDir()
     if current:
         return current
