@@ -1,58 +1,60 @@
 """Connected components of a large graph given as an edge DataFrame.
 
-Every node starts labelled with the smallest node among itself and its
-neighbours. Each round then (1) takes the smallest label among a node's
-neighbours and (2) jumps pointers: a node adopts the label of its label.
-Pointer jumping shortens long chains quickly, so the number of rounds grows
-with the logarithm of the component diameter in practice rather than with the
-diameter itself. Labels are checkpointed each round, which cuts the lineage
-of the iteration and lets a lost executor recompute only the current round.
-Hub nodes (one e-mail shared by a third of all customers, a merchant hit by
-many frauds) are spread over tasks by the salted join.
+The graph is contracted until no edge is left. In each round every node picks
+the first node among itself and its neighbours; all nodes with the same pick
+become one node, and edges inside it disappear. Rounds alternate between two
+orders: by node id, which folds a star around its smallest node at once, and by
+a fresh hash, which on any graph, a long chain included, is expected to remove a
+fixed share of the nodes. So the number of rounds grows with the logarithm of
+the longest chain, and each round works on a smaller graph than the one before.
+
+Every round's result is a table in the shared checkpoint folder, so a lost
+executor repeats one round at most. No step gathers a component in one task: picks
+are partial aggregates, and the joins that look picks up meet a unique key on
+one side, so Spark's adaptive execution can split the rows of a hub node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import skew_join
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import stored
 
-MAX_ROUNDS = 64
 
+def _order(node: str | Column, turn: int) -> Column:
+    """Sort key of a node: its id on even rounds, a hash that differs per round on odd ones."""
+    column = F.col(node) if isinstance(node, str) else node
+    return F.struct(F.xxhash64(F.lit(turn), column) if turn % 2 else F.lit(0), column.alias("id"))
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of ``edges``; component is the smallest node id in it.
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).select(
+        F.col("col.a").alias("node"), F.col("col.b").alias("other")
+    )
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, label) for every node of ``edges``; label is the smallest node id of its component.
 
     Node ids must be comparable (strings compare by code point). Self-loops
-    ``(n, n)`` add isolated nodes.
+    ``(n, n)`` add isolated nodes. Rows with a null end name no edge and are
+    ignored. Chains of any length and repeated edges are fine.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
-    both = pairs.unionByName(pairs.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("node").agg(F.min("other").alias("label"))
-    labels = labels.select("node", F.least("label", "node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour_labels = skew_join(
-            both.select(F.col("node").alias("_target"), F.col("other").alias("node")), labels, "node"
-        ).groupBy("_target").agg(F.min("label").alias("_best"))
-        spread = labels.join(neighbour_labels.withColumnRenamed("_target", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_best", "label")).alias("label")
-        )
-        jumped = skew_join(
-            spread.select("node", F.col("label").alias("_via")),
-            spread.select(F.col("node").alias("_via"), F.col("label").alias("_via_label")),
-            "_via",
-            "left",
-        ).select("node", F.least("_via", F.coalesce("_via_label", "_via")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    left = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    picks: list[DataFrame] = []
+    while not picks or not left.isEmpty():
+        turn = len(picks)
+        first = _both_ways(left).groupBy("node").agg(F.min(_order("other", turn)).alias("first"))
+        pick = stored(first.select("node", F.least("first", _order("node", turn)).getField("id").alias("pick")))
+        picks.append(pick)
+        moved = left.join(pick.select(F.col("node").alias("a"), F.col("pick").alias("_a")), "a")
+        moved = moved.join(pick.select(F.col("node").alias("b"), F.col("pick").alias("_b")), "b")
+        left = stored(moved.filter("_a != _b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct())
+    roots = picks.pop()
+    while picks:
+        later = roots.select(F.col("node").alias("pick"), F.col("pick").alias("_root"))
+        roots = picks.pop().join(later, "pick", "left").select("node", F.coalesce("_root", "pick").alias("pick"))
+    roots = stored(roots)
+    labels = roots.groupBy("pick").agg(F.min("node").alias("label"))
+    return roots.join(labels, "pick").select("node", "label")

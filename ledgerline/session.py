@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_NAME = "ledgerline"
 
@@ -71,3 +72,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     target = configured or posixpath.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the session's checkpoint directory, which driver and executors share."""
+    root = ensure_checkpoint_dir(spark) or posixpath.join(warehouse_root(spark), "_checkpoints")
+    return posixpath.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared checkpoint directory and read back.
+
+    Cuts the lineage like ``checkpoint()`` and survives lost executors, but
+    computes ``df`` only once, keeps columns compressed and tells Spark the real
+    size, on which it bases the choice of joins.
+    """
+    path = shared_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
