@@ -19,9 +19,9 @@ the start and only its smallest id takes part.
 **Links.** A bucket can hold a large share of all documents, so its pairs are never
 listed. Documents are first compared with a few bucket pivots each, which joins large
 groups of copies at once. Then only buckets that still hold several components
-are swept: every pivot is compared with all members outside its component and
-retires, and the number of pivots grows from sweep to sweep until each
-bucket is one component or has no uncompared pair. Pairs whose sketches differ too much
+are swept: pivots from the bucket's smallest components are compared with all members
+outside their component and retire, and the number of pivots grows from sweep to
+sweep until each bucket is one component or has no uncompared pair. Pairs whose sketches differ too much
 for a similarity of 0.75 (by over five standard deviations) are dropped; all others
 are confirmed on their full sets.
 """
@@ -52,7 +52,7 @@ COORDINATES = BANDS * BAND_ROWS
 LEAST_AGREEMENT = int(0.6 * COORDINATES)
 
 # Pivots that each document meets in the first pass, and pivots per bucket in the first sweep.
-FIRST_PIVOTS, SWEEP_PIVOTS = 4, 16
+FIRST_PIVOTS, SWEEP_PIVOTS = 16, 16
 
 SLICE = 2000  # documents sketched at once in a task, which bounds its memory
 
@@ -199,8 +199,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = _unsettled(_relabel(members.drop("_lo"), links[0]))
     pivots_each = SWEEP_PIVOTS
     while not members.isEmpty():
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        pivots = stored(members.withColumn("_place", place).filter(F.col("_place") <= pivots_each).drop("_place"))
+        strength = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("_n"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("_n", "label", "doc_id"))
+        ranked = members.join(strength, ["bucket", "label"]).withColumn("_place", place)
+        pivots = stored(ranked.filter(F.col("_place") <= pivots_each).drop("_place", "_n"))
         links.append(stored(_links(_ordered(_pairs(members, pivots)), firsts, sets)))
         rest = members.join(pivots.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
         members = _unsettled(_relabel(rest, links[-1]))
