@@ -224,3 +224,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every row of the ``documents`` table."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any other columns) that are kept, one per doc_id, unchanged."""
+    judged = near_duplicates(docs).filter("doc_id is not null")
+    marks = judged.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    marks = stored(marks.filter(~F.col("kept") | (F.col("n") > 1)))
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    once = packed.join(marks, "doc_id", "left_anti")
+    repeated = packed.join(marks.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(repeated).select("row.*")
