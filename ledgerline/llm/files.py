@@ -23,7 +23,7 @@ def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     name = uuid.uuid4().hex + suffix
     system, path = opened(folder)
     system.create_dir(path, recursive=True)
-    return name, system.open_output_stream(f"{path}/{name}")
+    return name, system.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def read_file(folder: str, name: str) -> pa.NativeFile:

@@ -1,6 +1,7 @@
 """Toxicity scores by logistic regression, learned online with FTRL-proximal.
 
-Features are hashed words, word pairs and pairs that skip one word, each counted once per text. Every coordinate
+Features are hashed words (letters and digits only), word pairs and pairs that skip one word, each counted once per
+text. Every coordinate
 has its own learning rate, which falls with the gradients it has seen, so rare insults still
 learn when common words have settled. The L1 penalty leaves most weights at exactly zero: the model is
 a short list of coordinates that fits into every task.
@@ -14,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.languages import held_out
-from ledgerline.llm.words import Ragged, mix, word_hashes
+from ledgerline.llm.words import mix, word_hashes
 from ledgerline.sources.tables import read_table
 
 MOST_TEXTS = 20_000
@@ -32,7 +34,7 @@ SLICE = 1000  # texts whose features are computed at once
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Coordinates of all texts and the text each belongs to; a coordinate can repeat."""
-    values, starts = word_hashes(texts)
+    values, starts = word_hashes(pc.replace_substring_regex(texts, r"[^\pL\pN\s]+", " "))
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     parts, owners = [values], [owner]
     for gap in (1, 2):
