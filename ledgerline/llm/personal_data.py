@@ -28,11 +28,12 @@ from ledgerline.session import stored
 from ledgerline.sources.tables import read_table
 
 # Patterns by kind. Possessive repeats and the look-behinds keep the time linear in the
-# text's length; they match the same as plain repeats.
+# text's length; they match the same as plain repeats. Shorter and longer runs of digits can't be cards,
+# and a long table of numbers has many, so the pattern itself leaves them out.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
