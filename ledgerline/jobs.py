@@ -470,8 +470,9 @@ def heavy_hitter_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-percent sample of staged transactions within each category."""
-    return approximate.stratified_sample(_staged_transactions(spark, data_dir))
+    """A one-percent sample of staged transactions within each category; the same on every run and cluster."""
+    sample = staging.clean_transactions(tables.sampled_transactions(spark, data_dir, fraction=0.01, seed=42))
+    return approximate.stratified_sample(_staged_transactions(spark, data_dir), sample)
 
 
 # Graphs
@@ -544,6 +545,17 @@ def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
 
 
+def headline_figures_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures as display text, with currency sign and thousands separators."""
+    return reports.kpi_display(kpi_summary(spark, data_dir))
+
+
+def category_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category mart, read with SQL through the view under which it is published."""
+    pipeline.register_views(tables.raw_transactions(spark, data_dir), tables.raw_customers(spark, data_dir))
+    return spark.sql("select * from mart_category_analysis")
+
+
 # Streaming jobs: the raw transaction table's file is read as a landing stream.
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of one side's rows. At most
-# 1 / HOT_SHARE keys per side can be hot, which bounds the broadcast hot-key list.
+# A key is hot when it holds more than this share of one side's rows, or more than an
+# average shuffle partition if that is less. So the broadcast list of hot keys has no more
+# entries per side than the larger of 1 / HOT_SHARE and the number of partitions.
 HOT_SHARE = 0.001
 
 
@@ -32,7 +33,7 @@ def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE, dim: DataFrame | None = None) -> DataFrame:
+def hot_keys(fact: DataFrame, key: str, hot_share: float | None = None, dim: DataFrame | None = None) -> DataFrame:
     """Keys holding more than ``hot_share`` of a side's rows, with a salt count and the side to split.
 
     Counting per key uses map-side partial aggregation, so a hot key costs no
@@ -42,6 +43,7 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE, dim: DataF
     larger side of a key is the one split (``_split_dim``).
     """
     partitions = shuffle_partitions(fact)
+    hot_share = hot_share or min(HOT_SHARE, 1 / partitions)
     counts = _key_counts(fact, key, "_rows")
     fact_total = counts.select(F.sum("_rows")).scalar()
     fact_salts = F.ceil(F.col("_rows") * partitions / fact_total)
@@ -64,12 +66,19 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE, dim: DataF
 
 
 def _salted(df: DataFrame, hot: DataFrame, key: str, split: bool, seed: int) -> DataFrame:
-    """Rows of one side with a ``_salt``: random for keys split on this side, all salts otherwise."""
+    """Rows of one side with a ``_salt``: from the row's hash for keys split on this side, all salts otherwise.
+
+    A hash, unlike a random number, gives a retried task the same salts. Null
+    keys match nothing, so on the fact side their rows go to any salt.
+    """
+    row = F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name in df.columns))
+    anywhere = F.array(F.pmod(row, F.lit(shuffle_partitions(df))).cast("int"))
     tagged = df.join(hot, key, "left")
     mine = F.col("_split_dim") == F.lit(split)
     salt = (
-        F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-        .when(mine, F.array(F.floor(F.rand(seed) * F.col("_salts")).cast("int")))
+        F.when(F.col(key).isNull() & F.lit(not split), anywhere)
+        .when(F.col("_salts").isNull(), F.array(F.lit(0)))
+        .when(mine, F.array(F.pmod(row, F.col("_salts")).cast("int")))
         .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
     return tagged.withColumn("_salt", F.explode(salt)).drop("_salts", "_split_dim")
@@ -80,7 +89,7 @@ def skew_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = HOT_SHARE,
+    hot_share: float | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key``, splitting hot keys.

@@ -72,14 +72,12 @@ def heavy_hitter_merchants(transactions: DataFrame, share: float = 0.005) -> Dat
     return counts.filter(F.col("approx_transactions") >= total * F.lit(share))
 
 
-def stratified_sample(transactions: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample drawn within each merchant category, with each stratum's exact size.
+def stratified_sample(transactions: DataFrame, sample: DataFrame) -> DataFrame:
+    """``sample``, rows drawn from ``transactions``, with the exact size of each row's merchant category.
 
-    Every row is kept independently with probability ``fraction``; the same
-    seed over the same input gives the same sample.
+    Rows drawn independently of each other are also an independent sample of every category.
     """
     sizes = transactions.groupBy("merchant_category").agg(F.count(F.lit(1)).alias("stratum_rows"))
-    sample = transactions.filter(F.rand(seed) < fraction)
     # One row per distinct category: small, so Spark may broadcast it.
     joined = sample.join(sizes, sample["merchant_category"].eqNullSafe(sizes["merchant_category"])).drop(
         sizes["merchant_category"]

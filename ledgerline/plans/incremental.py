@@ -3,9 +3,9 @@
 Landed records are taken in ``loaded_at`` order and cut into batches by
 landing time. Each merged batch produces a new version of the stored state in
 its own folder; a small progress table, written after the version, records
-the last merged batch. A restarted job reads the progress table, reuses the
-recorded version and resumes with the next batch, so no batch is skipped.
-Re-merging a batch is harmless: merges are idempotent (newest record wins;
+the version and the greatest ``loaded_at`` merged so far. A restarted job
+takes everything that landed after that time, so rows added to a period that
+was merged before are merged too, and no row is skipped. Re-merging a batch is harmless: merges are idempotent (newest record wins;
 per-month figures are rebuilt from stored per-month parts).
 
 Folders written here are all below the ``root`` argument and are replaced
@@ -15,7 +15,8 @@ only by this module's own writes.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from ledgerline.plans.staging import clean_transactions
 from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
 
 PROGRESS = "_progress"
+WRITERS_PER_MONTH = 16
 
 PAIR_SCHEMA = T.StructType(
     [
@@ -63,19 +65,42 @@ def _batch(raw: DataFrame, bound: tuple[str, str]) -> DataFrame:
     )
 
 
-def _read_progress(spark: SparkSession, root: str) -> int:
+def _read_progress(spark: SparkSession, root: str) -> tuple[int, datetime | None]:
+    """The last merged version, -1 before the first, and the greatest ``loaded_at`` merged."""
     path = posixpath.join(root, PROGRESS)
     try:
-        row = spark.read.parquet(path).agg(F.max("batch")).first()
+        row = spark.read.parquet(path).first()
     except Exception as err:  # the progress table does not exist before the first batch
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return -1
+            return -1, None
         raise
-    return -1 if row[0] is None else int(row[0])
+    return row["batch"], row["merged_until"]
 
 
-def _write_progress(spark: SparkSession, root: str, batch: int) -> None:
-    spark.createDataFrame([(batch,)], "batch long").write.mode("overwrite").parquet(posixpath.join(root, PROGRESS))
+def _write_progress(spark: SparkSession, root: str, batch: int, until: datetime) -> None:
+    progress = spark.createDataFrame([(batch, until)], "batch long, merged_until timestamp_ntz")
+    progress.write.mode("overwrite").parquet(posixpath.join(root, PROGRESS))
+
+
+def _pending(
+    spark: SparkSession, raw: DataFrame, root: str, bounds: Sequence[tuple[str, str]]
+) -> Iterator[tuple[int, DataFrame]]:
+    """(version, rows) of every batch that holds rows landed after the recorded progress.
+
+    Progress is recorded once the caller has stored a batch and asks for the next.
+    """
+    done, until = _read_progress(spark, root)
+    for bound in bounds:
+        batch = _batch(raw, bound)
+        if until is not None:
+            batch = batch.filter(F.col("loaded_at") > F.lit(until))
+        newest = batch.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            continue
+        done += 1
+        yield done, batch
+        until = newest
+        _write_progress(spark, root, done, until)
 
 
 def _version(root: str, name: str, batch: int) -> str:
@@ -100,15 +125,10 @@ def upsert_transactions(
 ) -> DataFrame:
     """Merge ``raw`` batch by batch into a current-state table under ``root``; return the final table."""
     records = raw.select(*RAW_TRANSACTION_COLUMNS)
-    done = _read_progress(spark, root)
-    for index, bound in enumerate(bounds):
-        if index <= done:
-            continue
-        batch = _batch(records, bound)
+    for index, batch in _pending(spark, records, root, bounds):
         merged = batch if index == 0 else spark.read.parquet(_version(root, "current", index - 1)).unionByName(batch)
         newest_records(merged).write.mode("overwrite").parquet(_version(root, "current", index))
-        _write_progress(spark, root, index)
-    last = _read_progress(spark, root)
+    last, _ = _read_progress(spark, root)
     if last < 0:
         return newest_records(records.limit(0))
     return spark.read.parquet(_version(root, "current", last))
@@ -168,19 +188,17 @@ def incremental_monthly_trends(
     month - and the trends table partitioned by month, of which a batch
     rewrites only the months from its earliest touched month onwards.
     """
-    done = _read_progress(spark, root)
-    for index, bound in enumerate(bounds):
-        if index <= done:
-            continue
-        staged = clean_transactions(_batch(raw, bound))
+    for index, batch in _pending(spark, raw, root, bounds):
+        staged = clean_transactions(batch)
         sums, pairs = month_parts(staged)
         touched_months = [r[0] for r in sums.select("year_month").collect()]
         touched = [m if m is not None else "none" for m in touched_months]
         # Each batch writes its own folder; the read above is pruned to earlier batches.
         batch_pairs = posixpath.join(root, "pairs", f"_batch={index}")
         new = _new_pairs(spark, root, index, pairs, touched)
-        # One file per touched month: a month's new pairs are written together.
-        new.repartition("_m").write.mode("overwrite").partitionBy("_m").parquet(batch_pairs)
+        # A month's new pairs are shared out by customer, so that no task writes a whole month.
+        share = F.pmod(F.xxhash64("customer_id"), F.lit(WRITERS_PER_MONTH))
+        new.repartition("_m", share).write.mode("overwrite").partitionBy("_m").parquet(batch_pairs)
         fresh = spark.read.schema(PAIR_SCHEMA).parquet(batch_pairs)
         counts = fresh.groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_customers"))
         sums = sums.join(counts, sums["year_month"].eqNullSafe(counts["year_month"]), "left").select(
@@ -191,8 +209,7 @@ def incremental_monthly_trends(
             sums = _add_parts(spark.read.parquet(_version(root, "parts", index - 1)), sums)
         sums.write.mode("overwrite").parquet(_version(root, "parts", index))
         _rewrite_trends(spark, root, index, touched_months)
-        _write_progress(spark, root, index)
-    if _read_progress(spark, root) < 0:
+    if _read_progress(spark, root)[0] < 0:
         sums, _ = month_parts(clean_transactions(raw.limit(0)))
         return monthly_trend_windows(_trend_inputs(sums.withColumn("unique_customers", F.lit(0).cast("long"))))
     return spark.read.parquet(posixpath.join(root, "trends")).select(*_TREND_COLUMNS)

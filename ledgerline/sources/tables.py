@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_TRANSACTION_TEXT_COLUMNS = (
@@ -57,6 +58,9 @@ RAW_TRANSACTION_TEXT_SCHEMA = T.StructType(
 RAW_CUSTOMER_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_CUSTOMER_COLUMNS])
 
 
+ENOUGH_SPLITS = 8
+
+
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
@@ -70,15 +74,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one unsplittable file (one Parquet row group) is read by
     a single task, and so would be all the parsing and partial aggregation
-    after it. On a cluster reading many files the scan already has more
-    splits than cores and this does nothing.
+    after it. Only such small tables are shuffled: a scan with at least
+    ``ENOUGH_SPLITS`` splits stays as it is, on any number of cores.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (remote clients) read as they are
         return df
-    if splits < cores:
+    if splits < min(cores, ENOUGH_SPLITS):
         return df.repartition(cores)
     return df
 
@@ -88,6 +92,16 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bank_transactions").select(*RAW_TRANSACTION_COLUMNS))
 
 
+def sampled_transactions(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:
+    """Rows of the landing table, each drawn independently with probability ``fraction``.
+
+    The draw depends on the seed and the row's place in its file, so it is the same on any cluster.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    drawn = F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32))
+    return read_table(spark, data_dir, "bank_transactions").filter(drawn).select(*RAW_TRANSACTION_COLUMNS)
+
+
 def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer export: ten text fields."""
     return spread(read_table(spark, data_dir, "bank_customers").select(*RAW_CUSTOMER_COLUMNS))

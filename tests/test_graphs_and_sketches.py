@@ -50,6 +50,12 @@ def test_components_match_union_find_on_a_long_chain_and_a_star(spark):
     assert got == {n: min(k for k, v in want.items() if v == want[n]) for n in want}
 
 
+def test_components_of_a_long_chain_with_its_smallest_ids_at_the_ends(spark):
+    ids = [0, *range(2, 500), 1]
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    assert {r["label"] for r in connected_components(chain).collect()} == {0}
+
+
 def test_identity_clusters_match_union_find(spark, table_dir):
     customers = jobs.clean_customers(spark, table_dir).collect()
     edges = []
@@ -137,6 +143,9 @@ def test_stratified_sample_is_repeatable_and_sized(spark, table_dir):
     first = jobs.stratified_transaction_sample(spark, table_dir)
     second = jobs.stratified_transaction_sample(spark, table_dir)
     key = ["transaction_id", "status"]
+    rows = spark.read.parquet(os.path.join(table_dir, "bank_transactions.parquet")).count()
+    assert 0.5 * rows < 100 * first.count() < 1.5 * rows
+    assert first.drop("stratum_rows").exceptAll(jobs.clean_transactions(spark, table_dir)).isEmpty()
     assert sorted(map(tuple, first.select(key).collect())) == sorted(map(tuple, second.select(key).collect()))
     sizes = {r["merchant_category"]: r["stratum_rows"] for r in first.select("merchant_category", "stratum_rows").distinct().collect()}
     staged = jobs.clean_transactions(spark, table_dir)

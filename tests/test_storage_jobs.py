@@ -87,6 +87,17 @@ def test_upsert_resumes_after_a_stop(spark, small_dir, scratch_dir):
     assert again.count() == result.count()
 
 
+def test_rows_landing_in_a_merged_period_are_merged(spark, small_dir, scratch_dir):
+    raw = tables.raw_transactions(spark, small_dir)
+    earlier = raw.filter("loaded_at < timestamp_ntz'2023-05-15 00:00:00'")
+    for rows in (earlier, raw):
+        bounds = incremental.landing_batches(spark, rows)
+        upserted = incremental.upsert_transactions(spark, rows, os.path.join(scratch_dir, "u"), bounds)
+        trends = incremental.incremental_monthly_trends(spark, rows, os.path.join(scratch_dir, "t"), bounds)
+    assert sorted(map(tuple, upserted.collect())) == _newest_by_brute_force(raw)
+    assert_same_rows(trends, marts.monthly_trends(staging.clean_transactions(raw)).toPandas())
+
+
 def test_incremental_trends_equal_full_rebuild_after_restart(spark, small_dir, scratch_dir):
     raw = tables.raw_transactions(spark, small_dir)
     bounds = incremental.landing_batches(spark, raw, 4)
