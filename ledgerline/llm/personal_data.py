@@ -109,7 +109,11 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     joint = near.groupBy("entity", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")
     )
-    joint = stored(joint.filter(F.col("contexts") >= LEAST_CONTEXTS))
+    # Texts with the term near any entity are at most all texts with it, so this drops no revealing
+    # term, but it drops common words before the whole corpus is searched for them.
+    near_any = near.groupBy("term").agg(F.count_distinct("key").alias("near_any"))
+    joint = joint.filter(F.col("contexts") >= LEAST_CONTEXTS).join(near_any, "term")
+    joint = stored(joint.filter(F.col("both") >= LEAST_SHARE * F.col("near_any")).drop("near_any"))
     candidates = stored(joint.select("term").distinct())
 
     words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("term"))
