@@ -16,13 +16,17 @@ buckets. At similarity 0.75 a pair misses all bands with a probability of 3 in 1
 at 0.8 of 3 in a million. Documents with equal sets are one *class* from
 the start and only its smallest id takes part.
 
+**Private shingles.** A shingle that no other candidate has is never common to a pair. So a document with many of
+them cannot reach a similarity of 0.75 with anything and leaves the search, and two others only meet if their remaining
+shingles could suffice. This loses no link, and spares comparing every heavily edited copy with a whole group.
+
 **Links.** A bucket can hold a large share of all documents, so its pairs are never
 listed. Documents are first compared with a few bucket pivots each, which joins large
 groups of copies at once. Then only buckets that still hold several components
 are swept: pivots from the bucket's smallest components are compared with all members
 outside their component and retire, and the number of pivots grows from sweep to
 sweep until each bucket is one component or has no uncompared pair. Pairs whose sketches differ too much
-for a similarity of 0.75 (by over five standard deviations) are dropped; all others
+for a similarity of 0.75 (by four standard deviations) are dropped; all others
 are confirmed on their full sets.
 """
 
@@ -48,11 +52,12 @@ BANDS, BAND_ROWS = 42, 6
 COORDINATES = BANDS * BAND_ROWS
 
 # Pairs agreeing on fewer coordinates cannot reasonably reach a similarity of 0.75:
-# 0.6 is 5.5 standard deviations below it.
-LEAST_AGREEMENT = int(0.6 * COORDINATES)
+# 0.64 is four standard deviations below it, which loses fewer links than the bands do.
+LEAST_AGREEMENT = int(0.64 * COORDINATES)
 
 # Pivots that each document meets in the first pass, and pivots per bucket in the first sweep.
-FIRST_PIVOTS, SWEEP_PIVOTS = 16, 16
+FIRST_PIVOTS, SWEEP_PIVOTS = 16, 256
+BLOCK = 64  # members of a bucket that a task compares at once with as many pivots
 
 SLICE = 2000  # documents sketched at once in a task, which bounds its memory
 
@@ -133,12 +138,64 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(enough))
 
 
-def _links(pairs: DataFrame, described: DataFrame, sets: DataFrame) -> DataFrame:
+def _private(sets: DataFrame) -> DataFrame:
+    """(doc_id, private): how many shingles only this document has, for documents with any and a single set."""
+    owners = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = owners.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_hi")).filter("doc_id = _hi")
+    repeated = sets.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return owners.groupBy("doc_id").agg(F.count(F.lit(1)).alias("private")).join(repeated, "doc_id", "left_anti")
+
+
+def _in_company(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several documents, with the smallest id of the bucket as ``_lo``."""
+    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("_lo"), F.max("doc_id").alias("_hi")).filter("_lo < _hi")
+    return members.join(shared.drop("_hi"), "bucket")
+
+
+def _plausible_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs between the two blocks of each row that are in different components and could be similar enough."""
+    for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        one, two = row["block"].flatten(), row["pivots"].flatten()
+        across = lambda name: np.ix_(*(side.field(name).to_numpy(zero_copy_only=False) for side in (one, two)))
+        sketch, pivot_sketch = (np.frombuffer(b"".join(s.field("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES) for s in (one, two))
+        (label, pivot_label), (size, pivot_size), (left, right) = (across(name) for name in ("label", "n_shingles", "open"))
+        common = np.minimum(left, right)
+        fits = (label != pivot_label) & (100 * common >= SIMILARITY_PERCENT * (size + pivot_size - common))
+        i, j = np.nonzero(fits)
+        enough = (sketch[i] == pivot_sketch[j]).sum(axis=1) >= LEAST_AGREEMENT
+        ids = np.stack([one.field("doc_id").to_numpy()[i[enough]], two.field("doc_id").to_numpy()[j[enough]]])
+        yield pa.RecordBatch.from_arrays([pa.array(ids.min(axis=0)), pa.array(ids.max(axis=0))], ["a", "b"])
+
+
+def _side(frame: DataFrame, end: str, column: str) -> DataFrame:
+    return frame.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"))
+
+
+def _likely(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches agree well enough."""
+    sketched = pairs.join(_side(described, "a", "sketch"), "a").join(_side(described, "b", "sketch"), "b")
+    return sketched.mapInArrow(_plausible, "a long, b long")
+
+
+def _likely_with_pivots(ranked: DataFrame, described: DataFrame, pivots: int) -> DataFrame:
+    """Likely pairs (a, b) of each bucket's first ``pivots`` members with all its members.
+
+    Members meet in blocks of ``BLOCK``, so the join has a row for every few thousand pairs, and only likely pairs leave the task.
+    """
+    sketched = ranked.join(described.select("doc_id", "n_shingles", "sketch"), ["doc_id", "n_shingles"])
+    blocks = sketched.groupBy("bucket", F.floor((F.col("_place") - 1) / BLOCK).alias("_block")).agg(
+        F.collect_list(F.struct("doc_id", "label", "n_shingles", "open", "sketch")).alias("block")
+    )
+    blocks = stored(blocks)
+    first = blocks.filter(F.col("_block") < pivots // BLOCK).select("bucket", F.col("_block").alias("_pivots"), F.col("block").alias("pivots"))
+    met = blocks.join(first, "bucket").filter("_pivots <= _block").select("block", "pivots")
+    return met.mapInArrow(_plausible_across, "a long, b long")
+
+
+def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    side = lambda frame, end, column: frame.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}"))
-    sketched = pairs.join(side(described, "a", "sketch"), "a").join(side(described, "b", "sketch"), "b")
-    likely = stored(sketched.mapInArrow(_plausible, "a long, b long").distinct())
-    full = likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    likely = stored(likely.distinct())
+    full = likely.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return full.filter(100 * common >= SIMILARITY_PERCENT * union).select("a", "b")
@@ -158,10 +215,11 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each member with its bucket's pivots outside its component, where the sizes allow a link."""
-    met = members.join(pivots.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "label"))), "bucket")
-    smaller, larger = F.least("n_shingles", "_n_shingles"), F.greatest("n_shingles", "_n_shingles")
-    return met.filter((F.col("label") != F.col("_label")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
+    """Each member with its bucket's pivots outside its component, where their open (not private) shingles allow a link."""
+    met = members.join(pivots.select("bucket", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "n_shingles", "open", "label"))), "bucket")
+    common = F.least("open", "_open")
+    union = F.col("n_shingles") + F.col("_n_shingles") - common
+    return met.filter((F.col("label") != F.col("_label")) & (100 * common >= SIMILARITY_PERCENT * union))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -186,25 +244,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = stored(real.join(classes.select(F.col("first_id").alias("doc_id"), "fingerprint"), ["doc_id", "fingerprint"], "left_semi"))
 
     in_buckets = firsts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = in_buckets.groupBy("bucket").agg(F.min("doc_id").alias("_lo"), F.max("doc_id").alias("_hi")).filter("_lo < _hi")
-    members = stored(in_buckets.join(shared, "bucket").select("bucket", "doc_id", "n_shingles", F.col("doc_id").alias("label"), "_lo"))
+    members = stored(_in_company(in_buckets).drop("_lo"))
     candidates = members.select("doc_id").distinct()
     sets = stored(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"))
+    members = members.join(stored(_private(sets)), "doc_id", "left")
+    members = members.withColumns({"open": F.col("n_shingles") - F.coalesce("private", F.lit(0)), "label": F.col("doc_id")}).drop("private")
+    members = stored(_in_company(members.filter(100 * F.col("open") >= SIMILARITY_PERCENT * F.col("n_shingles"))))
 
     firstly = _pairs(members.drop("_lo"), members.filter("doc_id = _lo")).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("_doc_id")).alias("pivots")
     )
     firstly = firstly.select("doc_id", F.explode(F.slice("pivots", 1, FIRST_PIVOTS)).alias("_doc_id"))
-    links = [stored(_links(_ordered(firstly), firsts, sets))]
+    links = [stored(_links(_likely(_ordered(firstly), firsts), sets))]
     members = _unsettled(_relabel(members.drop("_lo"), links[0]))
     pivots_each = SWEEP_PIVOTS
     while not members.isEmpty():
         strength = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("_n"))
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("_n", "label", "doc_id"))
-        ranked = members.join(strength, ["bucket", "label"]).withColumn("_place", place)
-        pivots = stored(ranked.filter(F.col("_place") <= pivots_each).drop("_place", "_n"))
-        links.append(stored(_links(_ordered(_pairs(members, pivots)), firsts, sets)))
-        rest = members.join(pivots.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
+        ranked = stored(members.join(strength, ["bucket", "label"]).withColumn("_place", place).drop("_n"))
+        links.append(stored(_links(_likely_with_pivots(ranked, firsts, pivots_each), sets)))
+        rest = ranked.filter(F.col("_place") > pivots_each).drop("_place")
         members = _unsettled(_relabel(rest, links[-1]))
         pivots_each *= 4
 
