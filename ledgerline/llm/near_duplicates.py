@@ -153,7 +153,11 @@ def _in_company(members: DataFrame) -> DataFrame:
 
 
 def _plausible_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs between the two blocks of each row that are in different components and could be similar enough."""
+    """Pairs between the two blocks of each row that are in different components and could be similar enough.
+
+    A pair that shares several buckets leaves only from the first of its bands. That bucket stays in the
+    search until the pair was compared there or is in one component, so no pair is missed.
+    """
     for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
         one, two = row["block"].flatten(), row["pivots"].flatten()
         across = lambda name: np.ix_(*(side.field(name).to_numpy(zero_copy_only=False) for side in (one, two)))
@@ -163,7 +167,11 @@ def _plausible_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         fits = (label != pivot_label) & (100 * common >= SIMILARITY_PERCENT * (size + pivot_size - common))
         i, j = np.nonzero(fits)
         enough = (sketch[i] == pivot_sketch[j]).sum(axis=1) >= LEAST_AGREEMENT
-        ids = np.stack([one.field("doc_id").to_numpy()[i[enough]], two.field("doc_id").to_numpy()[j[enough]]])
+        i, j = i[enough], j[enough]
+        keys, pivot_keys = (side.field("buckets").flatten().to_numpy().reshape(-1, BANDS) for side in (one, two))
+        first = (keys[i] == pivot_keys[j]).argmax(axis=1)
+        here = keys[i, first] == row["bucket"][0].as_py()
+        ids = np.stack([one.field("doc_id").to_numpy()[i[here]], two.field("doc_id").to_numpy()[j[here]]])
         yield pa.RecordBatch.from_arrays([pa.array(ids.min(axis=0)), pa.array(ids.max(axis=0))], ["a", "b"])
 
 
@@ -182,13 +190,14 @@ def _likely_with_pivots(ranked: DataFrame, described: DataFrame, pivots: int) ->
 
     Members meet in blocks of ``BLOCK``, so the join has a row for every few thousand pairs, and only likely pairs leave the task.
     """
-    sketched = ranked.join(described.select("doc_id", "n_shingles", "sketch"), ["doc_id", "n_shingles"])
+    sketched = ranked.join(described.select("doc_id", "n_shingles", "sketch", "buckets"), ["doc_id", "n_shingles"])
+    sketched = sketched.filter(F.array_contains("buckets", F.col("bucket")))
     blocks = sketched.groupBy("bucket", F.floor((F.col("_place") - 1) / BLOCK).alias("_block")).agg(
-        F.collect_list(F.struct("doc_id", "label", "n_shingles", "open", "sketch")).alias("block")
+        F.collect_list(F.struct("doc_id", "label", "n_shingles", "open", "sketch", "buckets")).alias("block")
     )
     blocks = stored(blocks)
     first = blocks.filter(F.col("_block") < pivots // BLOCK).select("bucket", F.col("_block").alias("_pivots"), F.col("block").alias("pivots"))
-    met = blocks.join(first, "bucket").filter("_pivots <= _block").select("block", "pivots")
+    met = blocks.join(first, "bucket").filter("_pivots <= _block").select("bucket", "block", "pivots")
     return met.mapInArrow(_plausible_across, "a long, b long")
 
 
