@@ -18,6 +18,7 @@ from ledgerline.plans import (
     analytics,
     approximate,
     graphs,
+    history,
     incremental,
     marts,
     models,
@@ -550,6 +551,35 @@ def headline_figures_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpi_display(kpi_summary(spark, data_dir))
 
 
+def kpi_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's four headline figures, one per row, with label and display text."""
+    return reports.kpi_lines(kpi_summary(spark, data_dir))
+
+
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of every quality rule across the stored runs of the report, with the change since
+    the rule's nearest earlier finished result."""
+    return history.quality_trend(tables.quality_history(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: transactions and spend as known at the month's close and as known now, showing
+    what late and re-delivered records changed."""
+    return history.month_close_restatement(tables.raw_transactions(spark, data_dir))
+
+
+def weekly_fraud_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week: fraud alerts, fraud finally known, and the share of it that raised an alert."""
+    return history.weekly_fraud_alert_rate(tables.raw_transactions(spark, data_dir))
+
+
+def customer_spend_velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose spend within 24 hours exceeded twenty times their median daily spend, each
+    transaction counted once by its newest record."""
+    newest = incremental.newest_records(tables.raw_transactions(spark, data_dir))
+    return analytics.spend_velocity_outliers(staging.clean_transactions(newest))
+
+
 def category_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart, read with SQL through the view under which it is published."""
     pipeline.register_views(tables.raw_transactions(spark, data_dir), tables.raw_customers(spark, data_dir))

@@ -623,18 +623,8 @@ def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame)
     return joined.groupBy("merchant_category").agg(*columns)
 
 
-def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
-    """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``.
-
-    Rows are first reduced to one row per (customer, second) with their count
-    and spend, so repeated rows - however many - are one row. The time window
-    is then evaluated inside (customer, day) buckets: each second is a target
-    in its own day's bucket and context in the next day's, so a bucket holds
-    everything its targets can see and never more than two days of seconds.
-    The per-second results are joined back to the rows with the salted join.
-    """
-    if hours > 24:
-        raise ValueError("windows longer than a day need more context buckets")
+def _timed_rows(transactions: DataFrame) -> DataFrame:
+    """Transactions with a customer, date and time, their event time and a key of customer and second."""
     timed = _known_customers(transactions).filter(
         F.col("transaction_date").isNotNull() & F.col("transaction_time").isNotNull()
     )
@@ -645,7 +635,7 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
         + F.substring("transaction_time", 4, 2).cast("long") * 60
         + F.substring("transaction_time", 7, 2).cast("long")
     )
-    rows = timed.select(
+    return timed.select(
         "transaction_id",
         "customer_id",
         F.to_timestamp_ntz(
@@ -654,16 +644,31 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
         "amount",
         seconds.alias("_at"),
     ).withColumn("_key", F.concat_ws("\u0000", "customer_id", F.col("_at").cast("string")))
-    per_second = rows.groupBy("_key", "customer_id", "_at").agg(
+
+
+def _trailing_totals(rows: DataFrame, hours: int) -> DataFrame:
+    """Per customer and second with transactions: count and spend of the ``hours`` up to it.
+
+    Rows are first reduced to one row per (customer, second) with their count
+    and spend, so repeated rows - however many - are one row. The time window
+    is then evaluated inside (customer, day) buckets: each second is a target
+    in its own day's bucket and context in the next day's, so a bucket holds
+    everything its targets can see and never more than two days of seconds.
+    """
+    if hours > 24:
+        raise ValueError("windows longer than a day need more context buckets")
+    per_second = rows.groupBy("_key", "customer_id", "event_time", "_at").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend")
     ).withColumn("_day", F.floor(F.col("_at") / 86400).cast("long"))
     targets = per_second.withColumn("_target", F.lit(True))
     context = per_second.withColumn("_day", F.col("_day") + 1).withColumn("_target", F.lit(False))
     window = Window.partitionBy("customer_id", "_day").orderBy("_at").rangeBetween(-hours * 3600, 0)
-    totals = (
+    return (
         targets.unionByName(context)
         .select(
             "_key",
+            "customer_id",
+            "event_time",
             "_target",
             F.sum("_n").over(window).alias("txn_count_24h"),
             F.coalesce(F.sum("_spend").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
@@ -671,10 +676,37 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
         .filter("_target")
         .drop("_target")
     )
+
+
+def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
+    """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``.
+
+    The totals per second are joined back to the rows with the salted join.
+    """
+    rows = _timed_rows(transactions)
+    totals = _trailing_totals(rows, hours).drop("customer_id", "event_time")
     joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key")
     return joined.select("transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h")
 
 
+def spend_velocity_outliers(transactions: DataFrame, times: int = 20) -> DataFrame:
+    """Customers whose largest 24-hour spend exceeds ``times`` the median of their daily spend.
+
+    Sums are compared in whole pence. The median is taken over one value per day with transactions.
+    """
+    rows = _timed_rows(transactions)
+    peaks = _trailing_totals(rows, 24).groupBy("customer_id").agg(F.max("spend_24h").alias("peak_24h_spend"), F.max_by(
+        "event_time", F.struct("spend_24h", -F.unix_seconds(F.col("event_time").cast("timestamp")))
+    ).alias("peak_at"))
+    pence = (F.coalesce(F.sum("amount"), F.lit(0)) * 100).cast("long")
+    daily = rows.groupBy("customer_id", F.to_date("event_time").alias("day")).agg(pence.alias("pence"))
+    medians = daily.groupBy("customer_id").agg(F.median("pence").alias("_median"))
+    outlying = (F.col("peak_24h_spend") * 100).cast("long") > times * F.col("_median")
+    return peaks.join(medians, "customer_id").filter(outlying).select(
+        "customer_id", "peak_24h_spend", "peak_at", (F.col("_median") / 100).alias("median_daily_spend")
+    )
+
+
 def merchant_fraud_exposure(transactions: DataFrame) -> DataFrame:
     """Per named merchant: transactions, fraud rows and amount, defrauded customers and fraud rate."""
     fraud = F.col("is_fraud")

@@ -231,7 +231,8 @@ def fraud_analysis(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
     Transactions are pre-aggregated per (customer, category) and joined to the
     customer records, one conditional aggregate replacing the two-aggregate
-    join. A pair with a NULL key always shows zero fraud.
+    join. A pair with a NULL key always shows zero fraud; one whose fraud rows all lack
+    an amount shows their number, and NULL for the amounts.
     """
     fraud = F.col("is_fraud")
     per_customer = transactions.filter(F.col("customer_id").isNotNull()).groupBy(
@@ -263,7 +264,7 @@ def fraud_analysis(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     keyed = F.col("account_type").isNotNull() & F.col("merchant_category").isNotNull()
 
     def fraud_measure(c, zero):
-        return F.coalesce(F.when(keyed, c), zero)
+        return F.when(keyed & (F.col("_fraud") > 0), c).otherwise(zero)
 
     zero_money = F.lit(0).cast("decimal(10,2)")
     fraud_transactions = fraud_measure(F.col("_fraud"), F.lit(0).cast("long"))

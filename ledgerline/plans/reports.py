@@ -48,6 +48,21 @@ def kpi_display(kpis: DataFrame) -> DataFrame:
     )
 
 
+def kpi_lines(kpis: DataFrame) -> DataFrame:
+    """The headline figures one per row, in display order: position, label and text.
+
+    Half a pound rounds to the even pound.
+    """
+    pounds = kpis.withColumn("total_spend", F.bround("total_spend", 0))
+    texts = kpi_display(pounds).select(F.explode(F.array(
+        F.struct(F.lit(1).alias("position"), F.lit("Total Spend").alias("label"), F.col("total_spend").alias("display_text")),
+        F.struct(F.lit(2).alias("position"), F.lit("Transactions").alias("label"), F.col("total_transactions").alias("display_text")),
+        F.struct(F.lit(3).alias("position"), F.lit("Avg Fraud Rate").alias("label"), F.col("avg_fraud_rate_pct").alias("display_text")),
+        F.struct(F.lit(4).alias("position"), F.lit("Customers").alias("label"), F.col("unique_customers").alias("display_text")),
+    )).alias("line"))
+    return texts.select(F.col("line.position").cast("long").alias("position"), "line.label", "line.display_text")
+
+
 def spend_fraud_series(monthly: DataFrame) -> DataFrame:
     """Month, spend and fraud rate numbered in month order, the NULL month last."""
     order = Window.orderBy(F.asc_nulls_last("year_month"))

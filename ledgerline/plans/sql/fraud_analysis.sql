@@ -18,10 +18,10 @@ select
     cast(t.total_amount as double) as total_amount,
     cast(sign(t.spend_pence) * ((2 * abs(t.spend_pence) + t.amounts) // (2 * nullif(t.amounts, 0))) as double) / 100 as avg_amount,
     cast(coalesce(f.fraud_transactions, 0) as bigint) as fraud_transactions,
-    cast(coalesce(f.fraud_amount, 0) as double) as total_fraud_amount,
-    coalesce(cast(sign(f.fraud_pence) * ((2 * abs(f.fraud_pence) + f.fraud_amounts) // (2 * nullif(f.fraud_amounts, 0))) as double) / 100, 0) as avg_fraud_amount,
-    cast(coalesce(f.min_fraud, 0) as double) as min_fraud_amount,
-    cast(coalesce(f.max_fraud, 0) as double) as max_fraud_amount,
+    cast(case when f.fraud_transactions > 0 then f.fraud_amount else 0 end as double) as total_fraud_amount,
+    case when f.fraud_transactions > 0 then (cast(sign(f.fraud_pence) * ((2 * abs(f.fraud_pence) + f.fraud_amounts) // (2 * nullif(f.fraud_amounts, 0))) as double) / 100) else 0 end as avg_fraud_amount,
+    cast(case when f.fraud_transactions > 0 then f.min_fraud else 0 end as double) as min_fraud_amount,
+    cast(case when f.fraud_transactions > 0 then f.max_fraud else 0 end as double) as max_fraud_amount,
     cast((2 * 10000 * coalesce(f.fraud_transactions, 0) + t.total_transactions) // (2 * t.total_transactions) as double) / 100 as fraud_rate_pct
 from totals t
 left join fraud f on t.account_type = f.account_type and t.merchant_category = f.merchant_category

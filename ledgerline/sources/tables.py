@@ -107,6 +107,11 @@ def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "bank_customers").select(*RAW_CUSTOMER_COLUMNS))
 
 
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored results of earlier quality runs, one row per run and rule."""
+    return read_table(spark, data_dir, "quality_history")
+
+
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared data-quality checks, one row per rule."""
     return read_table(spark, data_dir, "check_rules").select(*CHECK_RULE_COLUMNS)

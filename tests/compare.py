@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("bank_transactions", "bank_customers", "check_rules")
+RAW_TABLES = ("bank_transactions", "bank_customers", "check_rules", "quality_history")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:

@@ -33,3 +33,14 @@ def test_kpi_display_text(spark):
     assert row["total_transactions"] == "8,000"
     assert row["avg_fraud_rate_pct"] == "0.93%"
     assert row["unique_customers"] == "2,319"
+
+
+def test_headline_lines(spark):
+    kpis = spark.sql("select cast(-1234566.50 as decimal(30,2)) total_spend, 8000L total_transactions, 0.9d avg_fraud_rate_pct, 19L unique_customers")
+    lines = [tuple(r) for r in reports.kpi_lines(kpis).orderBy("position").collect()]
+    assert lines == [
+        (1, "Total Spend", "£-1,234,566"),
+        (2, "Transactions", "8,000"),
+        (3, "Avg Fraud Rate", "0.90%"),
+        (4, "Customers", "19"),
+    ]
