@@ -544,11 +544,13 @@ def mart_reconciliation(
 
 
 def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Transaction ids delivered more than once, and how their records differ."""
-    record = F.struct(*[F.col(c) for c in raw_transactions.columns])
+    """Transaction ids delivered more than once, and how their records differ.
+
+    Rows equal in id and landing time are copies of one record.
+    """
     grouped = raw_transactions.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(record).alias("distinct_records"),
+        F.count_distinct("loaded_at").alias("distinct_records"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
@@ -731,19 +733,22 @@ def pending_resolution_report(raw_transactions: DataFrame) -> DataFrame:
 
     Per transaction id: when it first landed as pending, and the status of its
     newest record. It is resolved when the newest record, landed later, is
-    completed or failed (status compared in lower case).
+    completed or failed (status compared in lower case). The hours run to the first such
+    record after the pending one; delivering it again later doesn't change them.
     """
-    status = F.lower("status")
-    pending = status == "pending"
-    per_id = raw_transactions.groupBy("transaction_id").agg(
-        F.min(F.when(pending, F.col("loaded_at"))).alias("_first_pending"),
-        F.max_by(status, F.col("loaded_at")).alias("_final"),
+    records = raw_transactions.select("transaction_id", "loaded_at", F.lower("status").alias("_status"))
+    first_pending = F.min(F.when(F.col("_status") == "pending", F.col("loaded_at"))).over(Window.partitionBy("transaction_id"))
+    records = records.withColumn("_first_pending", first_pending).filter(F.col("_first_pending").isNotNull())
+    resolving = F.col("_status").isin("completed", "failed") & (F.col("loaded_at") > F.col("_first_pending"))
+    per_id = records.groupBy("transaction_id", "_first_pending").agg(
+        F.max_by("_status", "loaded_at").alias("_final"),
         F.max("loaded_at").alias("_last"),
-    ).filter(F.col("_first_pending").isNotNull())
+        F.min(F.when(resolving, F.col("loaded_at"))).alias("_resolved_at"),
+    )
     resolved = F.coalesce(
         F.col("_final").isin("completed", "failed") & (F.col("_last") > F.col("_first_pending")), F.lit(False)
     )
-    hours = F.timestamp_diff("MICROSECOND", F.col("_first_pending"), F.col("_last")) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", F.col("_first_pending"), F.col("_resolved_at")) / 3.6e9
     grouped = per_id.groupBy(F.date_format("_first_pending", "yyyy-MM").alias("landing_month")).agg(
         F.count(F.lit(1)).alias("pending_transactions"),
         F.count_if(resolved & (F.col("_final") == "completed")).alias("completed_later"),
