@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and an input data directory.
 
 A data directory holds the raw tables ``bank_transactions``,
-``bank_customers`` and ``check_rules`` as Parquet. Every job reads what it
+``bank_customers``, ``check_rules`` and ``quality_history`` as Parquet. Every job reads what it
 needs from there, builds its plan from the functions in :mod:`ledgerline.plans`
 and returns the result as a DataFrame. Jobs that store tables write them under
 :func:`ledgerline.session.dataset_root` and return a summary of what they stored.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.plans import analytics, history, staging
-from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
+from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS, quality_history, raw_transactions
 
 
 def raw(spark, *rows):
@@ -50,3 +50,11 @@ def test_unfinished_checks_are_passed_over(spark):
     ).selectExpr("run_id", "rule_id", "cast(checked_at as timestamp_ntz) checked_at", "'m' model_name", "'c' column_name", "'not_null' check_name", "failures")
     found = {r["run_id"]: (r["previous_failures"], r["change"]) for r in history.quality_trend(results).collect()}
     assert found == {1: (None, None), 2: (4, None), 3: (4, 5)}
+
+
+def test_tables_without_rows_give_no_rows(spark, small_dir):
+    landed = raw_transactions(spark, small_dir).limit(0)
+    assert history.month_close_restatement(landed).count() == 0
+    assert history.weekly_fraud_alert_rate(landed).count() == 0
+    assert analytics.spend_velocity_outliers(staging.clean_transactions(landed)).count() == 0
+    assert history.quality_trend(quality_history(spark, small_dir).limit(0)).count() == 0
