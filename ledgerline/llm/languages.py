@@ -5,8 +5,8 @@ documents form a zstandard raw-content dictionary; a text gets the language whos
 Long texts are compressed in chunks, which all see the dictionary, so every part of a text counts equally. A text whose
 two best languages are close is marked as not reliable.
 
-Learning reads a bounded sample: up to ``EXCERPTS`` excerpts of ``EXCERPT_CHARS`` characters per language, from the documents with
-the smallest hashes. Predictions use only the text.
+Learning reads a bounded sample: up to ``EXCERPTS`` different excerpts of ``EXCERPT_CHARS`` characters per language, those with
+the smallest hashes. Copies count once, so a text that is often repeated can't fill a dictionary. Predictions use only the text.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language from ``labelled`` (text, lang); rows with a null in either are skipped."""
     middle = F.greatest(F.lit(1), (F.length("text") - EXCERPT_CHARS) / 2).cast("int")
     excerpts = labelled.dropna(subset=["text", "lang"]).select(
-        "lang", F.xxhash64("text").alias("_order"), F.col("text").substr(middle, F.lit(EXCERPT_CHARS)).alias("excerpt")
+        "lang", F.col("text").substr(middle, F.lit(EXCERPT_CHARS)).alias("excerpt")
     )
+    excerpts = excerpts.distinct().withColumn("_order", F.xxhash64("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "excerpt"))
     chosen = excerpts.withColumn("_place", place).filter(F.col("_place") <= EXCERPTS).orderBy("lang", "_place").collect()
     found: dict[str, list[str]] = {}

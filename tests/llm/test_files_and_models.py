@@ -63,6 +63,13 @@ def test_languages_on_held_out_documents(spark, medium_dir):
     assert {r.lang_pred for r in languages.identify(odd, {}).collect()} == {"und"}
 
 
+def test_language_sample_takes_copies_once(spark):
+    texts = [f"made-up text number {i}" for i in range(languages.EXCERPTS + 20) for _ in range(3)]
+    learned = languages.learn(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    lines = learned["en"].decode().split("\n")
+    assert len(lines) == len(set(lines)) == languages.EXCERPTS
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up labels: a text is toxic when it holds one of two made-up insults.
     rows = [(" ".join(f"w{i * k % 401}" for k in range(1, 40)) + (" Grobnik!" if i % 7 == 0 else " plimf" if i % 11 == 0 else ""), int(i % 7 == 0 or i % 11 == 0)) for i in range(3000)]
