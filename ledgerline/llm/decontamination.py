@@ -7,6 +7,9 @@ every leak. An automaton looks for the pieces of all items at once, and the text
 a hit is compared with the whole item by Myers' bit-parallel edit distance. Case
 (A-Z) and the kind and amount of white space don't matter.
 
+Edited or within longer words, an item under ``LEAST_EDITED_CHARS`` characters would often be found by chance. So it
+only counts when it stands in a document unchanged, from word boundary to word boundary.
+
 The items are handed to every task in blocks of bounded size, each with its own pass over
 the documents, so a benchmark of any size works.
 """
@@ -14,6 +17,7 @@ the documents, so a benchmark of any size works.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -25,9 +29,11 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import read_table
 
 CHARS_PER_EDIT = 20
+LEAST_EDITED_CHARS = 40
 
-# Shorter items occur by chance and are not looked for.
-LEAST_ITEM_CHARS = 40
+# Two characters within one word. Thai, Lao, Burmese, Khmer, Chinese and Japanese put no spaces between words,
+# so a word can end after any of their characters.
+WITHIN_WORD = re.compile(r"[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
 
 BLOCK_CHARS = 4_000_000  # item text handed to the tasks at once
 
@@ -41,13 +47,19 @@ class Item:
     """One benchmark item: its pieces, and the letter masks for the edit distance."""
 
     def __init__(self, item_id: int, text: str):
-        self.item_id, self.text, self.edits = item_id, text, len(text) // CHARS_PER_EDIT
+        self.item_id, self.text, self.short = item_id, text, len(text) < LEAST_EDITED_CHARS
+        self.edits = 0 if self.short else len(text) // CHARS_PER_EDIT
         self.masks: dict[str, int] = {}
         for i, letter in enumerate(text):
             self.masks[letter] = self.masks.get(letter, 0) | 1 << i
         cuts = [len(text) * i // (self.edits + 1) for i in range(self.edits + 2)]
         self.pieces = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
 
+    def fits(self, text: str, start: int) -> bool:
+        """Whether the item may stand at ``start``: a short one must not begin or end within a word."""
+        edges = (start, start + len(self.text))
+        return not self.short or not any(WITHIN_WORD.fullmatch(text[max(0, at - 1) : at + 1]) for at in edges)
+
     def distance(self, window: str) -> int:
         """Fewest edits between the item and any stretch of ``window``."""
         if self.text in window:
@@ -87,8 +99,8 @@ class Finder:
         for end, (size, places) in self.pieces.iter(text):
             for item, at in places:
                 start = end + 1 - size - at
-                place = (item.item_id, start)
-                if found.get(item.item_id) == 0 or place in tried:
+                place = (item, start)
+                if found.get(item.item_id) == 0 or place in tried or not item.fits(text, start):
                     continue
                 tried.add(place)
                 edits = item.distance(text[max(0, start - item.edits) : start + len(item.text) + item.edits])
@@ -105,7 +117,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for block in range(count):
         rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
         texts = normalised(pa.array([row.text for row in rows], pa.string())).to_pylist()
-        kept = sorted((row.item_id, text.strip()) for row, text in zip(rows, texts) if len(text.strip()) >= LEAST_ITEM_CHARS)
+        kept = sorted((row.item_id, text.strip()) for row, text in zip(rows, texts) if text.strip())
         if kept:
             yield kept
 
@@ -134,7 +146,7 @@ def _clean(batch: pa.RecordBatch, leaks: list[dict[int, int]]) -> pa.RecordBatch
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits) for every item leaked in a document; ``edits`` is the smallest distance found.
 
-    Null texts and items hold nothing. Items that repeat an id with other text are looked for separately, which can
+    Null and blank texts and items hold nothing. Items that repeat an id with other text are looked for separately, which can
     give two rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -111,6 +111,15 @@ def test_benchmark_leaks(spark, docs):
     assert decontamination.without_leaks(docs, items.limit(0)).count() == len(ROWS)
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "Who made  it?"), (2, "is it art"), (3, "光合作用是什么"), (4, " "), (1, "who made it? nobody knows, as the invented story says")], "item_id long, text string")
+    leaked = [(1, "so: who\nmade it?Nobody"), (2, "Is it art"), (3, "请问光合作用是什么呢")]
+    clean = [(4, "who made them?"), (5, "this is it, article one"), (6, "his it art"), (7, "is it arts"), (8, "is it at"), (9, ""), (10, None)]
+    texts = spark.createDataFrame([*leaked, *clean, (11, "xwho made it? nobody knows, as the invented story says")], "doc_id long, text string")
+    assert sorted(map(tuple, decontamination.benchmark_leaks(texts, items).collect())) == [(1, 1, 0), (2, 2, 0), (3, 3, 0), (11, 1, 0)]
+    assert sorted(r.doc_id for r in decontamination.without_leaks(texts, items).collect()) == [i for i, _ in clean]
+
+
 def test_edit_distance_of_a_stretch():
     item = decontamination.Item(1, "kitten on the mat")
     assert [item.distance(w) for w in ("a kitten on the mat!", "xx sitten on he mat", "", "kitten")] == [0, 2, 17, 11]
