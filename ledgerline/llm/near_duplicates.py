@@ -37,7 +37,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -114,12 +114,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
+                batch["text_key"],
                 pa.array(sizes, pa.int64()),
                 pa.array(prints, pa.binary()),
                 pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary()),
                 _lists(keys.reshape(-1), np.arange(len(keys) + 1) * BANDS),
             ],
-            ["doc_id", "n_shingles", "fingerprint", "sketch", "buckets"],
+            ["doc_id", "text_key", "n_shingles", "fingerprint", "sketch", "buckets"],
         )
 
 
@@ -235,27 +236,30 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text; other columns are ignored).
+def _text_key() -> Column:
+    """With the doc_id, this names a document: an id can stand for several texts."""
+    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
-    ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks
-    the document that has it. A null or blank text has no shingles and no links.
-    Rows that repeat a doc_id count as one document, which has the links of each of its
-    texts. A row without a doc_id can't be named in a link: it is kept, with a null
-    component.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """The rows of ``near_duplicates`` with their ``text_key``."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), F.col("text").cast("string").alias("text"))
     described = stored(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, fingerprint binary, sketch binary, buckets array<long>")
+        texts.mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, fingerprint binary, sketch binary, buckets array<long>")
     )
     real = described.filter("n_shingles > 0 and doc_id is not null")
-    classes = real.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    firsts = stored(real.join(classes.select(F.col("first_id").alias("doc_id"), "fingerprint"), ["doc_id", "fingerprint"], "left_semi"))
+    classes = real.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    classes = stored(classes.withColumn("class", F.monotonically_increasing_id()))
+    # The search for links knows each class by its number, in the column doc_id.
+    numbered = classes.select("first.*", "class")
+    firsts = real.join(numbered, ["doc_id", "text_key"])
+    firsts = stored(firsts.select(F.col("class").alias("doc_id"), "n_shingles", "sketch", "buckets"))
 
     in_buckets = firsts.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     members = stored(_in_company(in_buckets).drop("_lo"))
-    candidates = members.select("doc_id").distinct()
-    sets = stored(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"))
+    candidates = numbered.join(members.select(F.col("doc_id").alias("class")), "class", "left_semi")
+    candidates = texts.join(candidates, ["doc_id", "text_key"]).select(F.col("class").alias("doc_id"), "text")
+    sets = stored(candidates.mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"))
     members = members.join(stored(_private(sets)), "doc_id", "left")
     members = members.withColumns({"open": F.col("n_shingles") - F.coalesce("private", F.lit(0)), "label": F.col("doc_id")}).drop("private")
     members = stored(_in_company(members.filter(100 * F.col("open") >= SIMILARITY_PERCENT * F.col("n_shingles"))))
@@ -279,14 +283,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     edges = links[0]
     for more in links[1:]:
         edges = edges.unionByName(more)
-    joined = connected_components(edges, "a", "b").select(F.col("node").alias("first_id"), F.col("label"))
-    named = classes.join(joined, "first_id", "left").select("fingerprint", F.coalesce("label", "first_id").alias("label"))
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    labelled = described.select("doc_id", "n_shingles", "fingerprint").join(named, "fingerprint", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce(alone, "label"))
-    return labelled.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
-    )
+    joined = connected_components(edges, "a", "b").withColumnRenamed("node", "class")
+    linked = stored(joined.join(classes, "class"))
+    heads = linked.groupBy("label").agg(F.min("first").alias("head"))
+    named = classes.join(linked.join(heads, "label").select("class", "head"), "class", "left")
+    named = named.select("fingerprint", F.coalesce("head", "first").alias("head"))
+    labelled = described.select("doc_id", "text_key", "n_shingles", "fingerprint").join(named, "fingerprint", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("head.doc_id", "doc_id"))
+    is_head = F.struct("doc_id", "text_key") == F.col("head")
+    kept = F.col("doc_id").isNull() | F.coalesce(is_head, F.lit(True))
+    return labelled.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text; other columns are ignored).
+
+    ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks
+    the document that has it. A null or blank text has no shingles and no links.
+    Rows that repeat a doc_id and its text count as one document. Different texts of one doc_id are
+    documents of their own, so they can be in different components, and one of a component is kept. A row
+    without a doc_id can't be named in a link: it is kept, with a null component.
+    """
+    return _judged(docs).drop("text_key")
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,11 +313,13 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text and any other columns) that are kept, one per doc_id, unchanged."""
-    judged = near_duplicates(docs).filter("doc_id is not null")
-    marks = judged.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    """The rows of ``docs`` (doc_id, text and any other columns) that are kept, one per doc_id and text, unchanged."""
+    document = ["doc_id", "text_key"]
+    judged = _judged(docs).filter("doc_id is not null")
+    marks = judged.groupBy(document).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     marks = stored(marks.filter(~F.col("kept") | (F.col("n") > 1)))
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    once = packed.join(marks, "doc_id", "left_anti")
-    repeated = packed.join(marks.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), row)
+    once = packed.join(marks, document, "left_anti")
+    repeated = packed.join(marks.filter("kept").select(document), document, "left_semi").dropDuplicates(document)
     return once.unionByName(repeated).select("row.*")

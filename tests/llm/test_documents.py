@@ -58,6 +58,16 @@ def test_near_duplicates(spark, docs):
             assert (row.component_id, row.n_shingles, row.kept) == (smallest[row.doc_id], len(sets[row.doc_id]), smallest[row.doc_id] == row.doc_id)
 
 
+def test_near_duplicates_with_reused_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(3, one), (9, one), (9, two), (12, two), (12, two + " end"), (30, three), (30, three + " end"), (30, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {(3, 3), (9, 3), (9, 9), (12, 9), (30, 30)}
+    kept = sorted((r.doc_id, r.text[0]) for r in near_duplicates.without_near_duplicates(docs).collect())
+    assert kept == [(3, "a"), (9, "b"), (30, "c")]
+
+
 def test_text_counts_and_hosts(spark, docs):
     def counts(text):
         text = text or ""
