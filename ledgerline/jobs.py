@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
@@ -104,57 +103,25 @@ def fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality
 
 
-def quality_models(
-    spark: SparkSession,
-    data_dir: str,
-    txns: DataFrame | None = None,
-    custs: DataFrame | None = None,
-    enriched: DataFrame | None = None,
-) -> dict:
-    """Builders of every model a quality rule may name, keyed by model name.
-
-    ``txns``, ``custs`` and ``enriched`` are frames to build on (for example
-    persisted ones); by default each builder stages the raw tables itself.
-    """
-
-    def staged_txns():
-        return txns if txns is not None else _staged_transactions(spark, data_dir)
-
-    def staged_custs():
-        return custs if custs is not None else _staged_customers(spark, data_dir)
-
+def quality_models(spark: SparkSession, data_dir: str) -> dict:
+    """Builders of every model a quality rule may name, keyed by model name."""
+    txns, custs = _staged_transactions(spark, data_dir), _staged_customers(spark, data_dir)
     return {
-        "stg_transactions": staged_txns,
-        "stg_customers": staged_custs,
-        "int_customer_transactions": lambda: (
-            enriched if enriched is not None else staging.enrich_transactions(staged_txns(), staged_custs())
-        ),
-        "mart_category_analysis": lambda: marts.category_analysis(staged_txns()),
-        "mart_customer_segments": lambda: marts.customer_segments(staged_txns(), staged_custs()),
-        "mart_monthly_trends": lambda: marts.monthly_trends(staged_txns()),
-        "mart_fraud_analysis": lambda: marts.fraud_analysis(staged_txns(), staged_custs()),
+        "stg_transactions": lambda: txns,
+        "stg_customers": lambda: custs,
+        "int_customer_transactions": lambda: staging.enrich_transactions(txns, custs),
+        "mart_category_analysis": lambda: marts.category_analysis(txns),
+        "mart_customer_segments": lambda: marts.customer_segments(txns, custs),
+        "mart_monthly_trends": lambda: marts.monthly_trends(txns),
+        "mart_fraud_analysis": lambda: marts.fraud_analysis(txns, custs),
     }
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every declared check evaluated in one run, with failures and status; the report is stored.
-
-    The staged and enriched tables feed most rules, so the run persists them
-    once and releases them when the report is written.
-    """
-    level = StorageLevel.MEMORY_AND_DISK
-    txns = _staged_transactions(spark, data_dir).persist(level)
-    custs = _staged_customers(spark, data_dir).persist(level)
-    enriched = staging.enrich_transactions(txns, custs).persist(level)
+    """Every declared check evaluated in one run, with failures and status; the report is stored."""
     root = dataset_root(spark, data_dir)
-    try:
-        models = quality_models(spark, data_dir, txns, custs, enriched)
-        report = quality.quality_report(tables.check_rules(spark, data_dir), models)
-        sinks.store_table(report, root, "quality_report")
-    finally:
-        enriched.unpersist()
-        txns.unpersist()
-        custs.unpersist()
+    report = quality.quality_report(tables.check_rules(spark, data_dir), quality_models(spark, data_dir))
+    sinks.store_table(report, root, "quality_report")
     return sinks.read_stored(spark, root, "quality_report")
 
 

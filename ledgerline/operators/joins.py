@@ -2,8 +2,8 @@
 
 A sort-merge join sends every row of a key to one task. When one customer owns
 a tenth (or a third) of all transactions, that task does a tenth (or a third)
-of the whole job. :func:`skew_join` finds such hot keys with one cheap
-aggregate per side, spreads the larger side of each hot key over several salt
+of the whole job. :func:`skew_join` finds such hot keys with one sketch of the key
+column per side, spreads the larger side of each hot key over several salt
 buckets, and replicates the other side's rows of that key into every bucket.
 Cold keys join as usual. Which join algorithm runs is left to Spark: the dimension side
 is never forced into a broadcast, because customer tables grow with the data.
@@ -11,6 +11,8 @@ is never forced into a broadcast, because customer tables grow with the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 # average shuffle partition if that is less. So the broadcast list of hot keys has no more
 # entries per side than the larger of 1 / HOT_SHARE and the number of partitions.
 HOT_SHARE = 0.001
+# Keys that a frequent-items sketch holds, a few MB per task: at least and at most.
+LEAST_TRACKED, MOST_TRACKED = 1 << 16, 1_000_000
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -29,39 +33,38 @@ def shuffle_partitions(df: DataFrame) -> int:
         return 200
 
 
-def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def _frequent(df: DataFrame, key: str, share: float, rows: str) -> DataFrame:
+    """The most frequent keys of one side with their estimated ``rows`` and the side's ``_total``.
+
+    One aggregate over the key column alone: each task keeps a frequent-items sketch of fixed size, and only sketches
+    are shuffled. No key above ``share`` is missed, and an estimate is off by less than half of ``share``.
+    """
+    most = math.ceil(1 / share)
+    tracked = min(max(8 * most, LEAST_TRACKED), MOST_TRACKED)
+    top = F.call_function("approx_top_k", F.col(key), F.lit(min(most, tracked)), F.lit(tracked))
+    found = df.agg(top.alias("_top"), F.count(F.lit(1)).alias("_total")).select(F.explode("_top").alias("_top"), "_total")
+    return found.select(F.col("_top.item").alias(key), F.col("_top.count").alias(rows), "_total").dropna(subset=[key])
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float | None = None, dim: DataFrame | None = None) -> DataFrame:
     """Keys holding more than ``hot_share`` of a side's rows, with a salt count and the side to split.
 
-    Counting per key uses map-side partial aggregation, so a hot key costs no
-    more than a cold one. A hot key gets as many salt buckets as its share of
-    the shuffle partitions, so each bucket carries about one partition of rows.
-    With ``dim`` given, keys hot on the dimension side are found too; the
+    A hot key gets as many salt buckets as its share of the shuffle partitions, so each bucket carries about one
+    partition of rows. With ``dim`` given, keys hot on the dimension side are found too; the
     larger side of a key is the one split (``_split_dim``).
     """
     partitions = shuffle_partitions(fact)
     hot_share = hot_share or min(HOT_SHARE, 1 / partitions)
-    counts = _key_counts(fact, key, "_rows")
-    fact_total = counts.select(F.sum("_rows")).scalar()
-    fact_salts = F.ceil(F.col("_rows") * partitions / fact_total)
-    if dim is None:
-        return counts.filter(F.col("_rows") > fact_total * F.lit(hot_share)).select(
-            key, F.greatest(F.lit(2), fact_salts).cast("int").alias("_salts"), F.lit(False).alias("_split_dim")
-        )
-    dim_counts = _key_counts(dim, key, "_dim_rows")
-    dim_total = dim_counts.select(F.sum("_dim_rows")).scalar()
-    both = counts.join(dim_counts, key, "full").na.fill(0, ["_rows", "_dim_rows"])
-    fact_hot = F.col("_rows") > fact_total * F.lit(hot_share)
-    dim_hot = F.col("_dim_rows") > dim_total * F.lit(hot_share)
-    dim_salts = F.ceil(F.col("_dim_rows") * partitions / dim_total)
-    split_dim = dim_hot & (F.col("_dim_rows") > F.col("_rows"))
-    return both.filter(fact_hot | dim_hot).select(
-        key,
-        F.greatest(F.lit(2), F.when(split_dim, dim_salts).otherwise(fact_salts)).cast("int").alias("_salts"),
-        split_dim.alias("_split_dim"),
+    share = lambda rows: F.col(rows) / F.col("_total")
+    sides = _frequent(fact, key, hot_share, "_rows").select(key, "_rows", share("_rows").alias("_share"), F.lit(0).alias("_dim_rows"), F.lit(0.0).alias("_dim_share"))
+    if dim is not None:
+        other = _frequent(dim, key, hot_share, "_dim_rows")
+        sides = sides.unionByName(other.select(key, "_dim_rows", share("_dim_rows").alias("_dim_share")), allowMissingColumns=True)
+        sides = sides.groupBy(key).agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("_rows", "_share", "_dim_rows", "_dim_share")))
+    split_dim = (F.col("_dim_share") > hot_share) & (F.col("_dim_rows") > F.col("_rows"))
+    salts = F.ceil(F.when(split_dim, F.col("_dim_share")).otherwise(F.col("_share")) * partitions)
+    return sides.filter((F.col("_share") > hot_share) | (F.col("_dim_share") > hot_share)).select(
+        key, F.greatest(F.lit(2), salts).cast("int").alias("_salts"), split_dim.alias("_split_dim")
     )
 
 
@@ -91,6 +94,7 @@ def skew_join(
     how: str = "inner",
     hot_share: float | None = None,
     seed: int = 17,
+    unique_dim: bool = False,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key``, splitting hot keys.
 
@@ -100,10 +104,11 @@ def skew_join(
     spread over salt buckets and the other side's rows are copied into each
     bucket. Inner joins split whichever side is larger for the key; the other
     kinds must keep each fact row once, so they split only the fact side.
+    ``unique_dim`` says that ``dim`` has a key once at most, which saves looking for its hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("skew_join supports inner, left, left_semi and left_anti joins")
-    hot = F.broadcast(hot_keys(fact, key, hot_share, dim if how == "inner" else None))
+    hot = F.broadcast(hot_keys(fact, key, hot_share, dim if how == "inner" and not unique_dim else None))
     salted_fact = _salted(fact, hot, key, split=False, seed=seed)
     salted_dim = _salted(dim, hot, key, split=True, seed=seed + 1)
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -687,7 +687,7 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
     """
     rows = _timed_rows(transactions)
     totals = _trailing_totals(rows, hours).drop("customer_id", "event_time")
-    joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key")
+    joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key", unique_dim=True)
     return joined.select("transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h")
 
 

@@ -3,9 +3,8 @@
 Rules come from a check table (one row per rule: model, column, check name,
 severity, accepted values, parent). The rule table is configuration of a
 fixed, small size; it is read on the driver to build one plan that evaluates
-every rule. Checks of one kind on one model are fused into a single aggregate
-(NULL counts and unlisted-value counts of all columns in one pass), while
-uniqueness and relationship checks each run one grouped or anti-joined pass.
+every rule. Each model is computed and read once: its rows yield the values that some rule has to
+count, and one aggregate over all of them gives every rule's failures.
 
 Failure rules:
 
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,87 +74,65 @@ def load_rules(rules: DataFrame) -> list[Rule]:
 ModelSource = Mapping[str, Callable[[], DataFrame]]
 
 
-def _failure_rows(agg_frame: DataFrame, named: list[tuple[int, str]]) -> DataFrame:
-    """Turn a one-row aggregate with one column per rule into (rule_id, failures) rows."""
-    pairs = F.array(
-        *[F.struct(F.lit(rule_id).cast("long").alias("rule_id"), F.col(col).cast("long").alias("failures"))
-          for rule_id, col in named]
-    )
-    return agg_frame.select(F.explode(pairs).alias("r")).select("r.rule_id", "r.failures")
-
-
-def _fused_counts(model: DataFrame, rules: list[Rule]) -> DataFrame | None:
-    """NULL counts and unlisted-value counts of every such rule on one model, in one aggregate."""
-    exprs, named = [], []
-    for rule in rules:
-        c = F.col(rule.column_name)
-        alias = f"_r{rule.rule_id}"
-        if rule.check_name == "not_null":
-            exprs.append(F.count_if(c.isNull()).alias(alias))
-        elif rule.check_name == "accepted_values":
-            listed = list(rule.accepted_values or ())
-            exprs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(listed), c)).alias(alias))
-        else:
-            continue
-        named.append((rule.rule_id, alias))
-    if not exprs:
-        return None
-    return _failure_rows(model.agg(*exprs), named)
-
-
-def _unique_count(model: DataFrame, rule: Rule) -> DataFrame:
-    c = F.col(rule.column_name)
-    repeated = model.filter(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-    return repeated.agg(F.count_if(F.col("_n") > 1).alias("failures")).select(
-        F.lit(rule.rule_id).cast("long").alias("rule_id"), F.col("failures").cast("long")
-    )
-
-
 def _orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null ``column`` value is absent from the parent column."""
     keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
     return skew_join(child.filter(F.col(column).isNotNull()), keys, column, "left_anti")
 
 
-def _relationship_count(models: ModelSource, rule: Rule) -> DataFrame:
-    """Orphan rows counted per key: child rows per value, minus values the parent holds.
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _broken(rule: Rule) -> str:
+    """SQL condition under which a row's value counts for a rule."""
+    column = f"`{rule.column_name}`"
+    if rule.check_name == "not_null":
+        return f"{column} IS NULL"
+    if rule.check_name == "accepted_values":
+        listed = f"array({', '.join(map(_text, rule.accepted_values or ()))})"
+        return f"{column} IS NOT NULL AND NOT array_contains({listed}, cast({column} AS string))" if rule.accepted_values else f"{column} IS NOT NULL"
+    if rule.check_name in ("unique", "relationships"):
+        return f"{column} IS NOT NULL"
+    raise ValueError(f"unknown check {rule.check_name!r} in rule {rule.rule_id}")
+
 
-    Both sides are reduced to one row per key before the anti-join, so a key
-    held by a third of the child rows is one row like any other.
+def _findings(model: DataFrame, rules: list[Rule], parent_of: list[Rule]) -> DataFrame:
+    """(rule_id, value, held) from one pass over a model.
+
+    A row gives an entry per NULL in a checked column, per unlisted value, and per value that has to be unique or to
+    exist in a parent. ``parent_of`` are the rules for which the model is the parent; its values are ``held``.
     """
-    c = rule.column_name
-    child = models[rule.model_name]().filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-    parent = models[rule.parent_model]().select(F.col(rule.parent_column).alias(c)).filter(F.col(c).isNotNull())
-    orphans = child.join(parent.distinct(), c, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures")).select(
-        F.lit(rule.rule_id).cast("long").alias("rule_id"), "failures"
-    )
+    wanted = [(_broken(rule), rule.rule_id, rule.column_name, "false") for rule in rules]
+    wanted += [(f"`{rule.parent_column}` IS NOT NULL", rule.rule_id, rule.parent_column, "true") for rule in parent_of]
+    entries = [
+        f"CASE WHEN {broken} THEN struct({rule_id}L AS rule_id, cast(`{column}` AS string) AS value, {held} AS held) END"
+        for broken, rule_id, column, held in wanted
+    ]
+    return model.selectExpr(f"inline(filter(array({', '.join(entries)}), entry -> entry IS NOT NULL))")
 
 
 def rule_failures(models: ModelSource, rules: list[Rule]) -> DataFrame:
-    """(rule_id, failures) for every rule, evaluated together in one plan."""
+    """(rule_id, failures) for every rule with a finding, from one plan.
+
+    Every model is read once. All findings meet in one aggregate by rule and value, which is combined within each task
+    first, so a value that a third of all rows share costs no more than a rare one.
+    """
     parts = []
-    by_model: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_model.setdefault(rule.model_name, []).append(rule)
-    for model_name, model_rules in by_model.items():
-        model = models[model_name]()
-        fused = _fused_counts(model, model_rules)
-        if fused is not None:
-            parts.append(fused)
-        for rule in model_rules:
-            if rule.check_name == "unique":
-                parts.append(_unique_count(model, rule))
-            elif rule.check_name == "relationships":
-                parts.append(_relationship_count(models, rule))
-            elif rule.check_name not in ("not_null", "accepted_values"):
-                raise ValueError(f"unknown check {rule.check_name!r} in rule {rule.rule_id}")
+    for name in dict.fromkeys(rule.model_name for rule in rules) | dict.fromkeys(rule.parent_model for rule in rules if rule.parent_model):
+        own = [rule for rule in rules if rule.model_name == name]
+        parts.append(_findings(models[name](), own, [rule for rule in rules if rule.parent_model == name]))
     if not parts:
         raise ValueError("no rules declared")
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    values = reduce(DataFrame.unionByName, parts).groupBy("rule_id", "value").agg(F.count_if(~F.col("held")).alias("n"), F.max("held").alias("held"))
+    of = lambda check: F.col("rule_id").isin([rule.rule_id for rule in rules if rule.check_name == check])
+    failures = (
+        F.when(of("unique"), (F.col("n") > 1).cast("long"))
+        .when(of("accepted_values"), F.lit(1))
+        .when(of("relationships") & F.col("held"), F.lit(0))
+        .otherwise(F.col("n"))
+    )
+    return values.groupBy("rule_id").agg(F.sum(failures).alias("failures"))
 
 
 def quality_report(rules_table: DataFrame, models: ModelSource) -> DataFrame:
@@ -162,7 +140,7 @@ def quality_report(rules_table: DataFrame, models: ModelSource) -> DataFrame:
     rules = load_rules(rules_table)
     failures = rule_failures(models, rules)
     described = rules_table.select("rule_id", "model_name", "column_name", "check_name", "severity")
-    joined = F.broadcast(described).join(failures, "rule_id", "left")
+    joined = described.join(F.broadcast(failures), "rule_id", "left").na.fill(0, ["failures"])
     status = (
         F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail")
     )

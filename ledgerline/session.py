@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +82,10 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
 
 
+# Folders of tables stored on the way to a result, see :func:`stored_result`.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared checkpoint directory and read back.
 
@@ -88,5 +94,31 @@ def stored(df: DataFrame) -> DataFrame:
     size, on which it bases the choice of joins.
     """
     path = shared_folder(df.sparkSession, "table")
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build``, stored; tables that it stored on the way are then removed."""
+    outer = _steps.set([])
+    try:
+        result = build()
+        steps = _steps.get()
+    finally:
+        _steps.reset(outer)
+    kept = stored(result)
+    for path in steps:
+        _remove(result.sparkSession, path)
+    return kept
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process made. Remote sessions can't, and leave it to the cluster's clean-up."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
