@@ -5,7 +5,8 @@ landing time. Each merged batch produces a new version of the stored state in
 its own folder; a small progress table, written after the version, records
 the version and the greatest ``loaded_at`` merged so far. A restarted job
 takes everything that landed after that time, so rows added to a period that
-was merged before are merged too, and no row is skipped. Re-merging a batch is harmless: merges are idempotent (newest record wins;
+was merged before are merged too. Of the rows of that very instant it takes those that
+were not there before, so no row is skipped or counted twice. Re-merging a batch is harmless: merges are idempotent (newest record wins;
 per-month figures are rebuilt from stored per-month parts).
 
 Folders written here are all below the ``root`` argument and are replaced
@@ -21,6 +22,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import year_month
 from ledgerline.plans.marts import monthly_trend_windows
@@ -28,6 +30,7 @@ from ledgerline.plans.staging import clean_transactions
 from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
 
 PROGRESS = "_progress"
+NEWEST = "newest"  # how often each transaction_id landed at the greatest merged instant
 WRITERS_PER_MONTH = 16
 
 PAIR_SCHEMA = T.StructType(
@@ -82,6 +85,14 @@ def _write_progress(spark: SparkSession, root: str, batch: int, until: datetime)
     progress.write.mode("overwrite").parquet(posixpath.join(root, PROGRESS))
 
 
+def _unmerged(batch: DataFrame, until: datetime, merged: DataFrame) -> DataFrame:
+    """Rows that landed after ``until``, and those of that very instant beyond the copies merged before."""
+    at_once = batch.filter(F.col("loaded_at") == F.lit(until))
+    copy = F.row_number().over(Window.partitionBy("transaction_id").orderBy("loaded_at"))
+    more = at_once.withColumn("_copy", copy).join(merged, "transaction_id", "left").filter(F.col("_copy") > F.coalesce("n", F.lit(0)))
+    return batch.filter(F.col("loaded_at") > F.lit(until)).unionByName(more.select(*batch.columns))
+
+
 def _pending(
     spark: SparkSession, raw: DataFrame, root: str, bounds: Sequence[tuple[str, str]]
 ) -> Iterator[tuple[int, DataFrame]]:
@@ -93,13 +104,15 @@ def _pending(
     for bound in bounds:
         batch = _batch(raw, bound)
         if until is not None:
-            batch = batch.filter(F.col("loaded_at") > F.lit(until))
+            batch = _unmerged(batch, until, spark.read.parquet(_version(root, NEWEST, done)))
         newest = batch.agg(F.max("loaded_at")).first()[0]
         if newest is None:
             continue
         done += 1
         yield done, batch
         until = newest
+        copies = raw.filter(F.col("loaded_at") == F.lit(newest)).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
+        copies.write.mode("overwrite").parquet(_version(root, NEWEST, done))
         _write_progress(spark, root, done, until)
 
 

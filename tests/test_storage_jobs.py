@@ -106,3 +106,18 @@ def test_incremental_trends_equal_full_rebuild_after_restart(spark, small_dir, s
     result = incremental.incremental_monthly_trends(spark, raw, root, bounds)
     full = marts.monthly_trends(staging.clean_transactions(raw))
     assert_same_rows(result, full.toPandas())
+
+
+def test_rows_of_the_last_merged_instant_are_neither_lost_nor_counted_twice(spark, scratch_dir):
+    # Made-up records, four of which land at the same instant, one of them twice.
+    at = "timestamp_ntz'2023-03-01 10:00:00'"
+    fields = "'C1' customer_id, '2023-02-0' || n `date`, '10:00:00' `time`, '5.00' amount, 'travel' merchant_category, 'M' merchant_name, 'Ely' city, 'False' is_fraud, 'completed' status"
+    rows = spark.sql(f"select 'T' || n transaction_id, {fields}, {at} loaded_at from (select explode(array(1, 2, 3, 3, 4)) n)")
+    rows = rows.select(*tables.RAW_TRANSACTION_COLUMNS)
+    parts = [rows.filter("transaction_id = 'T1'"), rows.filter("transaction_id < 'T3'").unionByName(rows.filter("transaction_id = 'T3'").limit(1)), rows, rows]
+    for landed in parts:
+        bounds = incremental.landing_batches(spark, landed)
+        upserted = incremental.upsert_transactions(spark, landed, os.path.join(scratch_dir, "u"), bounds)
+        trends = incremental.incremental_monthly_trends(spark, landed, os.path.join(scratch_dir, "t"), bounds)
+        assert sorted(map(tuple, upserted.collect())) == _newest_by_brute_force(landed)
+        assert_same_rows(trends, marts.monthly_trends(staging.clean_transactions(landed)).toPandas())
