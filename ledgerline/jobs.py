@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.plans import (
     analytics,
     approximate,
+    features,
     graphs,
     history,
     incremental,
     marts,
     models,
     pipeline,
+    published,
     quality,
     reports,
     staging,
+    trusted,
 )
 from ledgerline.session import dataset_root
 from ledgerline.sources import csv, sinks, tables
@@ -513,6 +516,29 @@ def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
 
 
+def fraud_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current transaction with a customer, date and time: number and mean amount of its customer's strictly earlier
+    transactions, seconds since the latest of them, and whether its merchant is among theirs; stored as a table."""
+    newest = incremental.newest_records(tables.raw_transactions(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    sinks.store_table(features.fraud_features(staging.clean_transactions(newest)), root, "fraud_features")
+    return sinks.read_stored(spark, root, "fraud_features")
+
+
+def trusted_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four marts from current transactions that break no error rule, quarantine the others, and publish the
+    marts together once they pass their own checks; rows, transactions and spend of each mart and of the quarantine."""
+    newest = incremental.newest_records(tables.raw_transactions(spark, data_dir))
+    profiles = analytics.customer_profile_merge(_staged_customers(spark, data_dir)).drop("records")
+    root = posixpath.join(dataset_root(spark, data_dir), "trusted")
+    return trusted.build_trusted_marts(staging.clean_transactions(newest), profiles, tables.check_rules(spark, data_dir), root)
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged and enriched models as catalog views and the marts as tables, and count each by its name."""
+    return published.publish_models(spark, data_dir, dataset_root(spark, data_dir))
+
+
 def headline_figures_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures as display text, with currency sign and thousands separators."""
     return reports.kpi_display(kpi_summary(spark, data_dir))

@@ -625,8 +625,8 @@ def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame)
     return joined.groupBy("merchant_category").agg(*columns)
 
 
-def _timed_rows(transactions: DataFrame) -> DataFrame:
-    """Transactions with a customer, date and time, their event time and a key of customer and second."""
+def timed_rows(transactions: DataFrame, *keep: str) -> DataFrame:
+    """Transactions with a customer, date and time, their event time and a key of customer and second; ``keep`` names more columns."""
     timed = _known_customers(transactions).filter(
         F.col("transaction_date").isNotNull() & F.col("transaction_time").isNotNull()
     )
@@ -644,6 +644,7 @@ def _timed_rows(transactions: DataFrame) -> DataFrame:
             F.concat(F.col("transaction_date").cast("string"), F.lit(" "), F.col("transaction_time"))
         ).alias("event_time"),
         "amount",
+        *keep,
         seconds.alias("_at"),
     ).withColumn("_key", F.concat_ws("\u0000", "customer_id", F.col("_at").cast("string")))
 
@@ -685,7 +686,7 @@ def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
 
     The totals per second are joined back to the rows with the salted join.
     """
-    rows = _timed_rows(transactions)
+    rows = timed_rows(transactions)
     totals = _trailing_totals(rows, hours).drop("customer_id", "event_time")
     joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key", unique_dim=True)
     return joined.select("transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h")
@@ -696,7 +697,7 @@ def spend_velocity_outliers(transactions: DataFrame, times: int = 20) -> DataFra
 
     Sums are compared in whole pence. The median is taken over one value per day with transactions.
     """
-    rows = _timed_rows(transactions)
+    rows = timed_rows(transactions)
     peaks = _trailing_totals(rows, 24).groupBy("customer_id").agg(F.max("spend_24h").alias("peak_24h_spend"), F.max_by(
         "event_time", F.struct("spend_24h", -F.unix_seconds(F.col("event_time").cast("timestamp")))
     ).alias("peak_at"))

@@ -84,7 +84,7 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _broken(rule: Rule) -> str:
+def broken_when(rule: Rule) -> str:
     """SQL condition under which a row's value counts for a rule."""
     column = f"`{rule.column_name}`"
     if rule.check_name == "not_null":
@@ -103,7 +103,7 @@ def _findings(model: DataFrame, rules: list[Rule], parent_of: list[Rule]) -> Dat
     A row gives an entry per NULL in a checked column, per unlisted value, and per value that has to be unique or to
     exist in a parent. ``parent_of`` are the rules for which the model is the parent; its values are ``held``.
     """
-    wanted = [(_broken(rule), rule.rule_id, rule.column_name, "false") for rule in rules]
+    wanted = [(broken_when(rule), rule.rule_id, rule.column_name, "false") for rule in rules]
     wanted += [(f"`{rule.parent_column}` IS NOT NULL", rule.rule_id, rule.parent_column, "true") for rule in parent_of]
     entries = [
         f"CASE WHEN {broken} THEN struct({rule_id}L AS rule_id, cast(`{column}` AS string) AS value, {held} AS held) END"
