@@ -32,6 +32,7 @@ MOST_REPEATED_PERCENT = 20
 
 # A host is rejected when its shrunken failure rate is above this share.
 MOST_FAILED_SHARE = 0.5
+LEAST_PRIOR = 5.0  # documents that the prior counts for at least
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -109,18 +110,20 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 def host_verdicts(judged: DataFrame, host: str, failed: str = "base_failed") -> DataFrame:
     """(host, n_docs, n_failed, failure_rate, host_kept) per host; documents without a host form none.
 
-    The prior is Beta(m s, (1 - m) s) with the hosts' mean rate m and the strength
-    s that explains how their rates vary. Hosts that all fail equally often, or
-    a single host, leave the variance at zero; the prior then weighs as much as
-    the average host.
+    The prior is Beta(m s, (1 - m) s) with the hosts' mean rate m. Its strength s follows from how alike the
+    documents of one host are: the share of pairs of its documents that both fail is m^2 if hosts don't differ, and
+    is free of the chance by which small hosts vary. Where hosts don't differ, or none has two documents, the prior weighs as
+    much as the average host, and never less than ``LEAST_PRIOR`` documents.
     """
     hosts = judged.filter(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col(failed)).alias("n_failed")
     )
-    rate = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(F.avg(rate).alias("_mean"), F.var_pop(rate).alias("_spread"), F.avg("n_docs").alias("_size"))
-    strength = F.when(F.col("_spread") > 0, F.greatest(F.col("_mean") * (1 - F.col("_mean")) / F.col("_spread") - 1, F.lit(1.0)))
-    shrunk = hosts.join(F.broadcast(prior)).withColumn("_strength", F.coalesce(strength, "_size"))
+    rate, several = F.col("n_failed") / F.col("n_docs"), F.col("n_docs") > 1
+    both = F.when(several, rate * (F.col("n_failed") - 1) / (F.col("n_docs") - 1))
+    prior = hosts.agg(F.avg(rate).alias("_mean"), F.avg(F.when(several, rate)).alias("_known"), F.avg(both).alias("_both"), F.avg("n_docs").alias("_size"))
+    alike = F.try_divide(F.col("_both") - F.col("_known") ** 2, F.col("_known") * (1 - F.col("_known")))
+    strength = F.greatest(F.coalesce(F.when(alike > 0, 1 / alike - 1), "_size"), F.lit(LEAST_PRIOR))
+    shrunk = hosts.join(F.broadcast(prior)).withColumn("_strength", strength)
     shrunk = shrunk.withColumn(
         "failure_rate", (F.col("n_failed") + F.col("_mean") * F.col("_strength")) / (F.col("n_docs") + F.col("_strength"))
     )
@@ -133,10 +136,11 @@ def judge(counted: DataFrame, host: str) -> DataFrame:
     """``counted`` (see :func:`with_text_counts`) with the verdict of each row's host and ``kept``.
 
     A row is kept unless it failed by itself or its host is rejected. Rows without a host
-    are judged by their own text only. ``counted`` is read twice, so store it first.
+    are judged by their own text only. ``counted`` is read twice, so store it first. Its own columns
+    named ``failure_rate``, ``host_kept`` or ``kept`` are replaced.
     """
-    verdicts = host_verdicts(counted, host).select("host", "failure_rate", "host_kept")
-    judged = counted.join(verdicts, F.col(host) == F.col("host"), "left").drop("host")
+    verdicts = host_verdicts(counted, host).select(F.col("host").alias("_host"), "failure_rate", "host_kept")
+    judged = counted.drop("failure_rate", "host_kept").join(verdicts, F.col(host) == F.col("_host"), "left").drop("_host")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True)))
 
 
@@ -148,7 +152,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text, source and any other columns) that pass, unchanged."""
+    """The rows of ``docs`` (text, source and any other columns) that pass, unchanged.
+
+    Texts are neither stored nor sent to other tasks: they are looked at once to judge the hosts, and once more to
+    drop documents that fail by themselves.
+    """
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    kept = judge(stored(with_text_counts(packed, "row.text")), "row.source").filter("kept")
-    return kept.select("row.*")
+    counted = with_text_counts(packed, "row.text")
+    rejected = stored(host_verdicts(counted.select(F.col("row.source").alias("source"), "base_failed"), "source").filter("not host_kept").select("host"))
+    return counted.filter("not base_failed").join(rejected, F.col("row.source") == F.col("host"), "left_anti").select("row.*")

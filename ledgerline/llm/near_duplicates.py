@@ -26,8 +26,9 @@ groups of copies at once. Then only buckets that still hold several components
 are swept: pivots from the bucket's smallest components are compared with all members
 outside their component and retire, and the number of pivots grows from sweep to
 sweep until each bucket is one component or has no uncompared pair. Pairs whose sketches differ too much
-for a similarity of 0.75 (by four standard deviations) are dropped; all others
-are confirmed on their full sets.
+for a similarity of 0.75 (by four standard deviations) are dropped in the first pass; all others
+are confirmed on their full sets. In the sweeps this happens where the members meet, and only links that join
+two components leave the task.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.llm.words import Ragged, distinct, mix, shingles, word_hashes
 from ledgerline.operators.graph import connected_components
-from ledgerline.session import stored
+from ledgerline.session import stored, stored_result
 from ledgerline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -58,6 +60,7 @@ LEAST_AGREEMENT = int(0.64 * COORDINATES)
 # Pivots that each document meets in the first pass, and pivots per bucket in the first sweep.
 FIRST_PIVOTS, SWEEP_PIVOTS = 16, 256
 BLOCK = 64  # members of a bucket that a task compares at once with as many pivots
+HEAVY = 5000  # shingles for which a document counts as one member of a block, a longer one as several
 
 SLICE = 2000  # documents sketched at once in a task, which bounds its memory
 
@@ -153,27 +156,42 @@ def _in_company(members: DataFrame) -> DataFrame:
     return members.join(shared.drop("_hi"), "bucket")
 
 
-def _plausible_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs between the two blocks of each row that are in different components and could be similar enough.
-
-    A pair that shares several buckets leaves only from the first of its bands. That bucket stays in the
-    search until the pair was compared there or is in one component, so no pair is missed.
-    """
+def _links_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the two blocks of each row, confirmed on full sets; no more than join the components they link."""
     for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
         one, two = row["block"].flatten(), row["pivots"].flatten()
-        across = lambda name: np.ix_(*(side.field(name).to_numpy(zero_copy_only=False) for side in (one, two)))
-        sketch, pivot_sketch = (np.frombuffer(b"".join(s.field("sketch").to_pylist()), np.uint8).reshape(-1, COORDINATES) for s in (one, two))
-        (label, pivot_label), (size, pivot_size), (left, right) = (across(name) for name in ("label", "n_shingles", "open"))
-        common = np.minimum(left, right)
-        fits = (label != pivot_label) & (100 * common >= SIMILARITY_PERCENT * (size + pivot_size - common))
-        i, j = np.nonzero(fits)
-        enough = (sketch[i] == pivot_sketch[j]).sum(axis=1) >= LEAST_AGREEMENT
-        i, j = i[enough], j[enough]
-        keys, pivot_keys = (side.field("buckets").flatten().to_numpy().reshape(-1, BANDS) for side in (one, two))
-        first = (keys[i] == pivot_keys[j]).argmax(axis=1)
-        here = keys[i, first] == row["bucket"][0].as_py()
-        ids = np.stack([one.field("doc_id").to_numpy()[i[here]], two.field("doc_id").to_numpy()[j[here]]])
-        yield pa.RecordBatch.from_arrays([pa.array(ids.min(axis=0)), pa.array(ids.max(axis=0))], ["a", "b"])
+        labels, pivot_labels = (side.field("label").to_pylist() for side in (one, two))
+        across = lambda name: np.ix_(*(side.field(name).to_numpy() for side in (one, two)))
+        size, pivot_size = across("n_shingles")
+        common = _common(*(Ragged(s.field("shingles").flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(s.field("shingles")).to_numpy()))) for s in (one, two)))
+        near = 100 * common >= SIMILARITY_PERCENT * (size + pivot_size - common)
+        joined = {label: label for label in (*labels, *pivot_labels)}
+
+        def root(label: int) -> int:
+            while joined[label] != label:
+                joined[label] = label = joined[joined[label]]
+            return label
+
+        links = []
+        for i, j in zip(*(side.tolist() for side in np.nonzero(near))):
+            a, b = root(labels[i]), root(pivot_labels[j])
+            if a != b:
+                joined[a] = b
+                links.append((i, j))
+        ids = [side.field("doc_id").take(pa.array(at, pa.int64())) for side, at in zip((one, two), zip(*links) if links else ((), ()))]
+        yield pa.RecordBatch.from_arrays([pc.min_element_wise(*ids), pc.max_element_wise(*ids)], ["a", "b"])
+
+
+def _common(one: Ragged, two: Ragged) -> np.ndarray:
+    """How many values each set of ``one`` shares with each set of ``two``."""
+    shared = np.intersect1d(one.values, two.values)
+    if not len(shared):
+        return np.zeros((len(one.starts) - 1, len(two.starts) - 1), np.int64)
+    there = np.zeros((len(two.starts) - 1, len(shared) + 1), np.uint8)  # the last column stands for values outside
+    places = [np.where(shared[at := np.minimum(np.searchsorted(shared, s.values), len(shared) - 1)] == s.values, at, len(shared)) for s in (one, two)]
+    there[np.repeat(np.arange(len(there)), np.diff(two.starts)), places[1]] = 1
+    there[:, -1] = 0
+    return np.stack([there[:, places[0][a:b]].sum(axis=1, dtype=np.int64) for a, b in zip(one.starts, one.starts[1:])])
 
 
 def _side(frame: DataFrame, end: str, column: str) -> DataFrame:
@@ -186,20 +204,19 @@ def _likely(pairs: DataFrame, described: DataFrame) -> DataFrame:
     return sketched.mapInArrow(_plausible, "a long, b long")
 
 
-def _likely_with_pivots(ranked: DataFrame, described: DataFrame, pivots: int) -> DataFrame:
-    """Likely pairs (a, b) of each bucket's first ``pivots`` members with all its members.
+def _links_with_pivots(ranked: DataFrame, sets: DataFrame, pivots: int) -> DataFrame:
+    """Links (a, b) between each bucket's first members, up to place ``pivots``, and all its members.
 
-    Members meet in blocks of ``BLOCK``, so the join has a row for every few thousand pairs, and only likely pairs leave the task.
+    Members meet in blocks, with their sets, so a set is sent once per block and not once per pair, and the many pairs just
+    below the similarity limit never leave the task.
     """
-    sketched = ranked.join(described.select("doc_id", "n_shingles", "sketch", "buckets"), ["doc_id", "n_shingles"])
-    sketched = sketched.filter(F.array_contains("buckets", F.col("bucket")))
-    blocks = sketched.groupBy("bucket", F.floor((F.col("_place") - 1) / BLOCK).alias("_block")).agg(
-        F.collect_list(F.struct("doc_id", "label", "n_shingles", "open", "sketch", "buckets")).alias("block")
+    blocks = ranked.join(sets, "doc_id").groupBy("bucket", F.floor((F.col("_place") - 1) / BLOCK).alias("_block")).agg(
+        F.collect_list(F.struct("doc_id", "label", "n_shingles", "shingles")).alias("block")
     )
     blocks = stored(blocks)
     first = blocks.filter(F.col("_block") < pivots // BLOCK).select("bucket", F.col("_block").alias("_pivots"), F.col("block").alias("pivots"))
     met = blocks.join(first, "bucket").filter("_pivots <= _block").select("bucket", "block", "pivots")
-    return met.mapInArrow(_plausible_across, "a long, b long")
+    return met.mapInArrow(_links_across, "a long, b long").distinct()
 
 
 def _links(likely: DataFrame, sets: DataFrame) -> DataFrame:
@@ -273,9 +290,10 @@ def _judged(docs: DataFrame) -> DataFrame:
     pivots_each = SWEEP_PIVOTS
     while not members.isEmpty():
         strength = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("_n"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("_n", "label", "doc_id"))
+        weight = F.ceil(F.col("n_shingles") / HEAVY)  # long documents fill a block sooner
+        place = F.sum(weight).over(Window.partitionBy("bucket").orderBy("_n", "label", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
         ranked = stored(members.join(strength, ["bucket", "label"]).withColumn("_place", place).drop("_n"))
-        links.append(stored(_links(_likely_with_pivots(ranked, firsts, pivots_each), sets)))
+        links.append(stored(_links_with_pivots(ranked, sets, pivots_each)))
         rest = ranked.filter(F.col("_place") > pivots_each).drop("_place")
         members = _unsettled(_relabel(rest, links[-1]))
         pivots_each *= 4
@@ -299,25 +317,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text; other columns are ignored).
 
     ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks
-    the document that has it. A null or blank text has no shingles and no links.
+    the rows that have it as their doc_id. A null or blank text has no shingles and no links.
     Rows that repeat a doc_id and its text count as one document. Different texts of one doc_id are
-    documents of their own, so they can be in different components, and one of a component is kept. A row
+    documents of their own, so they can be in different components. A row
     without a doc_id can't be named in a link: it is kept, with a null component.
     """
-    return _judged(docs).drop("text_key")
+    own = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))
+    return _judged(docs).drop("text_key").withColumn("kept", own)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every row of the ``documents`` table."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return stored_result(lambda: near_duplicates(read_table(spark, data_dir, "documents")))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any other columns) that are kept, one per doc_id and text, unchanged."""
     document = ["doc_id", "text_key"]
-    judged = _judged(docs).filter("doc_id is not null")
-    marks = judged.groupBy(document).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    marks = stored(marks.filter(~F.col("kept") | (F.col("n") > 1)))
+
+    def found() -> DataFrame:
+        judged = _judged(docs).filter("doc_id is not null")
+        marks = judged.groupBy(document).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+        return marks.filter(~F.col("kept") | (F.col("n") > 1))
+
+    marks = stored_result(found)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), row)
     once = packed.join(marks, document, "left_anti")

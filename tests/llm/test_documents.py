@@ -85,6 +85,15 @@ def test_text_counts_and_hosts(spark, docs):
     assert kept == {"good", None}
 
 
+def test_small_hosts_are_judged_by_the_others(spark):
+    crowd = [(f"page{i}", i % 10 == 0) for i in range(5000)]
+    hosts = crowd + [("three", i < 2) for i in range(3)] + [("thousands", i < 2000) for i in range(3000)]
+    verdicts = host_quality.host_verdicts(spark.createDataFrame(hosts, "host string, base_failed boolean"), "host")
+    assert [r.host for r in verdicts.filter("not host_kept").collect()] == ["thousands"]
+    named = spark.createDataFrame([("a", "x", True)], "host string, kept string, base_failed boolean")
+    assert host_quality.judge(named, "host").count() == 1
+
+
 def _spans(text):
     def luhn(digits):
         return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
