@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokens import Encoder, tokenizer_json
+from ledgerline.llm.tokens import shared_encoder, tokenizer_json
 from ledgerline.session import stored
 from ledgerline.sources.tables import read_table
 
@@ -38,7 +38,7 @@ PLACE = "sequence_id long, offset long, roomy boolean"
 
 def _cut(json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(json), np.array([END_ID], np.uint32)
+        encoder, end = shared_encoder(json), np.array([END_ID], np.uint32)
         for batch in batches:
             for first in range(0, batch.num_rows, ENCODED_AT_ONCE):
                 part = batch.slice(first, ENCODED_AT_ONCE)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm.files import new_file, read_file
-from ledgerline.llm.tokens import Encoder, tokenizer_json
+from ledgerline.llm.tokens import shared_encoder, tokenizer_json
 from ledgerline.session import shared_folder, stored
 from ledgerline.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def read_record(file: pa.NativeFile) -> bytes | None:
 
 def _writer(json: str, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(json), np.array([END_ID], np.uint32)
+        encoder, end = shared_encoder(json), np.array([END_ID], np.uint32)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 65_536 else 4
         name, out = new_file(folder, ".tokens")
         at, tokens, starts_of_records = 0, 0, []
@@ -130,7 +130,8 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every record; ``start`` counts the ids of all records before it."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = files.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
-    return placed.repartition("file").mapInArrow(_reader(folder), DOCUMENTS)
+    # A number of partitions, or Spark would merge the few names of files into one.
+    return placed.repartition(max(1, files.count()), "file").mapInArrow(_reader(folder), DOCUMENTS)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

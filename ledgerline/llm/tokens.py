@@ -4,12 +4,13 @@ Both supported kinds of tokenizer (byte-level, and word-level with white space d
 join text across a space that follows a visible character, nor across a comma or full stop
 that follows a letter. Texts are cut there, each distinct piece of a batch is encoded
 once, and pieces seen in several batches are remembered. The ids are those of the whole text.
-Texts where a space follows other white space are encoded as a whole.
+Texts where a space follows other white space, and those that spell out a special token, are encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -32,13 +33,18 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def _literal(text: str) -> str:
+    """A pattern that matches just ``text``."""
+    return "".join(f"\\x{{{ord(c):x}}}" for c in text)
+
+
 class Encoder:
-    """Encodes batches of texts without special tokens."""
+    """Encodes batches of texts as the library does with ``add_special_tokens=False``."""
 
     def __init__(self, json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -77,7 +83,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """Ids of every text; a null text has none."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, NOT_TO_CUT)
+        whole = pc.match_substring_regex(texts, "|".join([NOT_TO_CUT, *map(_literal, self.special)]))
         marked = pc.replace_substring(pc.if_else(whole, "", texts), " ", "\x00 ")
         pieces = pc.split_pattern(pc.replace_substring_regex(marked, r"(\pL)([,.])", "\\1\x00\\2"), "\x00")
         coded = pieces.flatten().dictionary_encode()
@@ -96,3 +102,9 @@ class Encoder:
     def _rest(self, texts: list[str]) -> list[np.ndarray]:
         ids, starts = self._plain(texts)
         return [ids[a:b] for a, b in zip(starts, starts[1:])]
+
+
+@cache
+def shared_encoder(json: str) -> Encoder:
+    """The process's encoder for a tokenizer file. Tasks that follow each other in a process find its pieces remembered."""
+    return Encoder(json)

@@ -201,7 +201,9 @@ def _reader(folder: str):
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Page, payload size and digest, kind and reference of every record in the archives of ``index``."""
-    return index.select("archive").distinct().repartition("archive").mapInArrow(_reader(folder), RECORDS)
+    archives = index.select("archive").distinct()
+    # A number of partitions, or Spark would merge the few names of archives into one.
+    return archives.repartition(max(1, archives.count()), "archive").mapInArrow(_reader(folder), RECORDS)
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerline.llm import languages, token_records, tokens, toxicity, url_rules, web_archives
 from ledgerline.llm.files import read_file
@@ -38,7 +39,8 @@ def test_encoder_equals_whole_texts(name):
     encoder = tokens.Encoder(tokens.tokenizer_json(name))
     texts = [t or "" for _, t in TEXTS]
     ids, starts = encoder.encode(pa.array([t for _, t in TEXTS]))
-    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_token_files_round_trip_and_notice_damage(spark, scratch_dir):
