@@ -608,7 +608,8 @@ def streaming_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction id, its first-landed record, staged (dropped when that record's raw status is
     failed or missing); later records never replace it, also across restarts."""
-    return streams.dedup_stream(spark, _landing(spark, data_dir), _stream_root(spark, data_dir, "dedup"))
+    landed = lambda: tables.raw_transactions(spark, data_dir)
+    return streams.dedup_stream(spark, _landing(spark, data_dir), landed, _stream_root(spark, data_dir, "dedup"))
 
 
 def streaming_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

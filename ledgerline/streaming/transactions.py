@@ -18,9 +18,9 @@ that has landed and stop, which suits scheduled runs and tests alike.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,21 +182,19 @@ def category_spend_stream(
     return _latest_per_key(spark, table, ["merchant_category"], published)
 
 
-# First-landed record per transaction
+# Keys seen for the first time
 
 
-def _first_landed_state(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Streaming aggregate keeping, per key, the record with the smallest loaded_at.
+def _new_keys(records: DataFrame, key: str, *values: Column) -> DataFrame:
+    """Streaming aggregate that emits a key only in the micro-batch that first holds it.
 
-    The state store holds one record per key seen so far, so a record landing
-    later - however late - never replaces the first one, and a restart resumes
-    from the checkpointed state.
+    The state keeps, besides ``values``, the time of that micro-batch. Spark logs this time before a batch runs and
+    uses it again when the batch is repeated, so a restart emits no key twice. The clock must not be set back
+    between batches.
     """
-    others = [c for c in records.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return records.groupBy(*keys).agg(F.min_by(packed, F.col("loaded_at")).alias("_r")).select(
-        *keys, *[F.col(f"_r.{c}").alias(c) for c in others]
-    )
+    timed = records.withColumn("_now", F.current_timestamp())
+    seen = timed.groupBy(key).agg(*values, F.min("_now").alias("_seen"))
+    return seen.filter(F.col("_seen") == F.current_timestamp()).drop("_seen")
 
 
 def _publish_batch(spark: SparkSession, table: str, keys: list[str], snapshot_every: int):
@@ -206,75 +204,56 @@ def _publish_batch(spark: SparkSession, table: str, keys: list[str], snapshot_ev
     return publish
 
 
-def dedup_stream(spark: SparkSession, source: DataFrame, root: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Keep each transaction's first-landed record; return them staged (failed and NULL status dropped).
+def dedup_stream(spark: SparkSession, source: DataFrame, landed: Callable[[], DataFrame], root: str) -> DataFrame:
+    """Emit each transaction's first-landed record once; return them staged (failed and NULL status dropped).
 
-    The change log holds, per micro-batch, the first-landed record of every id
-    that had records in it; an id reappears only when a later record for it
-    lands, and then with the same first-landed values. The result reads one
-    row per id.
+    Records must land in ``loaded_at`` order from one micro-batch to the next. The state holds ids and two times
+    each, no records: those of a batch's new ids are read from ``landed()``, the landed records as a table, of which
+    only the time range of the batch is scanned.
     """
-    table = posixpath.join(root, "first_landed")
-    first = _first_landed_state(source, ["transaction_id"])
-    publish = _publish_batch(spark, table, ["transaction_id"], snapshot_every)
-    _run(first.writeStream.outputMode("update").foreachBatch(publish), posixpath.join(root, "_checkpoint"))
-    first_rows = _latest_per_key(spark, table, ["transaction_id"], first.schema)
-    return clean_transactions(first_rows, keep=("loaded_at",))
+    ids, table = posixpath.join(root, "new_ids"), posixpath.join(root, "first_landed")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_folder(ids, batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        new = spark.read.schema(batch.schema).parquet(folder)
+        first, last = new.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        records = landed().filter(F.col("loaded_at").between(F.lit(first), F.lit(last)))
+        records = records.join(new, ["transaction_id", "loaded_at"], "left_semi")
+        # Records of one id and one landing time are copies.
+        records.dropDuplicates(["transaction_id"]).select(*RAW_SCHEMA.names).write.mode("overwrite").parquet(
+            _batch_folder(table, batch_id)
+        )
+
+    new = _new_keys(source, "transaction_id", F.min("loaded_at").alias("loaded_at"))
+    _run(new.writeStream.outputMode("update").foreachBatch(emit), posixpath.join(root, "_checkpoint"))
+    return clean_transactions(read_or_empty(spark, table, _log_schema(RAW_SCHEMA)), keep=("loaded_at",))
 
 
 # Fraud alerts
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("amount", T.DecimalType(10, 2)),
-        T.StructField("merchant_category", T.StringType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-    ]
-)
-ALERTED_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
+ALERT_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "loaded_at")
 
 
 def fraud_alert_stream(spark: SparkSession, source: DataFrame, profiles: DataFrame, root: str) -> DataFrame:
     """One alert per fraud-flagged transaction, from its earliest alerting record, with the profile.
 
-    Only fraud-flagged rows reach the keyed state (one flag per alerted id),
-    so an id alerts once even when more of its records land later, and the
-    checkpointed flags carry that across restarts. The profile lookup runs on
-    each micro-batch's new alerts only.
+    Only fraud-flagged rows reach the keyed state, so an id alerts once even when more of its records land later,
+    also across restarts. The profile lookup runs on each micro-batch's new alerts only.
     """
     table = posixpath.join(root, "alerts")
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def alert_once(key, batches, state):
-        """Per id: emit its earliest alerting record the first time the id alerts, then never again."""
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.sort_values("loaded_at", kind="stable").head(1)
-
-    alerting = clean_transactions(source, keep=("loaded_at",)).filter(F.col("is_fraud")).select(
-        *[f.name for f in ALERT_SCHEMA.fields]
-    )
-    alerts = alerting.groupBy("transaction_id").applyInPandasWithState(
-        alert_once, ALERT_SCHEMA, ALERTED_STATE, "append", "NoTimeout"
-    )
+    alerting = clean_transactions(source, keep=("loaded_at",)).filter(F.col("is_fraud"))
+    earliest = F.min_by(F.struct(*ALERT_COLUMNS[1:]), "loaded_at").alias("alert")
+    alerts = _new_keys(alerting, "transaction_id", earliest).select("transaction_id", "alert.*")
     profile = profiles.select("customer_id", "account_type", "full_name")
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        skew_join(batch, profile, "customer_id", "left").select(
-            *[f.name for f in ALERT_SCHEMA.fields], "account_type", "full_name"
-        ).write.mode("overwrite").parquet(_batch_folder(table, batch_id))
+        skew_join(batch, profile, "customer_id", "left").select(*ALERT_COLUMNS, "account_type", "full_name").write.mode(
+            "overwrite"
+        ).parquet(_batch_folder(table, batch_id))
 
-    _run(alerts.writeStream.outputMode("append").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
-    with_profile = T.StructType(
-        list(ALERT_SCHEMA.fields) + [T.StructField("account_type", T.StringType()), T.StructField("full_name", T.StringType())]
-    )
+    _run(alerts.writeStream.outputMode("update").foreachBatch(raise_alerts), posixpath.join(root, "_checkpoint"))
+    with_profile = T.StructType([*alerts.schema.fields, *profile.drop("customer_id").schema.fields])
     return read_or_empty(spark, table, _log_schema(with_profile)).drop("batch_id")
 
 
@@ -324,15 +303,18 @@ def hourly_window_stream(
 
     On-time records feed a watermarked window aggregation, so state for
     windows more than the watermark behind is dropped. Late records are
-    counted per window, batch by batch, without state.
+    counted per window, batch by batch, without state. So are the figures of records
+    dated after their landing: in the window aggregation, a single one would move the
+    watermark ahead, and records that land on time would be dropped.
     """
     on_time_table = posixpath.join(root, "on_time")
-    late_table = posixpath.join(root, "late")
+    apart_table = posixpath.join(root, "late_or_ahead")
     events = _with_event_time(clean_transactions(source, keep=("loaded_at",)))
     is_late = F.col("loaded_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")
+    apart = is_late | (F.col("event_time") > F.col("loaded_at"))
 
     on_time = (
-        events.filter(~is_late)
+        events.filter(~apart)
         .withWatermark("event_instant", WINDOW_WATERMARK)
         .groupBy(F.window("event_instant", "1 hour").alias("w"), F.col("event_hour").alias("window_start"))
         .agg(
@@ -350,25 +332,23 @@ def hourly_window_stream(
         posixpath.join(root, "_checkpoint_on_time"),
     )
 
-    def count_late(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(is_late).groupBy(F.col("event_hour").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("late_rows")
-        ).write.mode("overwrite").parquet(_batch_folder(late_table, batch_id))
-
-    _run(events.writeStream.foreachBatch(count_late), posixpath.join(root, "_checkpoint_late"))
-
-    current = _latest_per_key(spark, on_time_table, ["window_start"], on_time.schema)
-    late_rows = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("late_rows", T.LongType())])
-    late = read_or_empty(spark, late_table, _log_schema(late_rows)).groupBy("window_start").agg(
-        F.sum("late_rows").alias("late_rows")
-    )
-    joined = current.join(late, "window_start", "full")
-    return joined.select(
-        "window_start",
-        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
-        F.coalesce("spend", F.lit(0)).cast("decimal(20,2)").alias("spend"),
-        F.coalesce("fraud_count", F.lit(0)).cast("long").alias("fraud_count"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
+    def count_apart(batch: DataFrame, batch_id: int) -> None:
+        batch.filter(apart).groupBy(F.col("event_hour").alias("window_start")).agg(
+            F.count_if(~is_late).alias("transactions"),
+            F.sum(F.when(~is_late, F.col("amount"))).cast("decimal(20,2)").alias("spend"),
+            F.count_if(~is_late & F.col("is_fraud")).alias("fraud_count"),
+            F.count_if(is_late).alias("late_rows"),
+        ).write.mode("overwrite").parquet(_batch_folder(apart_table, batch_id))
+
+    _run(events.writeStream.foreachBatch(count_apart), posixpath.join(root, "_checkpoint_late_or_ahead"))
+
+    current = _latest_per_key(spark, on_time_table, ["window_start"], on_time.schema).withColumn("late_rows", F.lit(0).cast("long"))
+    counted_apart = read_or_empty(spark, apart_table, _log_schema(current.schema)).drop("batch_id")
+    return current.unionByName(counted_apart).groupBy("window_start").agg(
+        F.sum("transactions").alias("transactions"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(20,2)").alias("spend"),
+        F.sum("fraud_count").alias("fraud_count"),
+        F.sum("late_rows").alias("late_rows"),
     )
 
 

@@ -8,6 +8,7 @@ checkpoint; the final result must equal the batch computation.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,7 +73,11 @@ def test_category_stream_equals_category_mart(spark, small_dir, scratch_dir, raw
 
 
 def test_dedup_stream_keeps_first_landed_record(spark, small_dir, scratch_dir, raw):
-    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.dedup_stream(spark, s, r, snapshot_every=2))
+    landed = lambda: spark.read.parquet(os.path.join(scratch_dir, "landing"))
+    result = _run_in_two_rounds(spark, small_dir, scratch_dir, lambda s, r: streams.dedup_stream(spark, s, landed, r))
+    written = spark.read.parquet(os.path.join(scratch_dir, "out", "first_landed"))
+    assert written.count() == raw.select("transaction_id").distinct().count() < raw.count()
+    assert written.select("transaction_id").distinct().count() == written.count()
     rows = {}
     for row in raw.collect():
         kept = rows.get(row["transaction_id"])
@@ -128,6 +133,28 @@ def test_hourly_window_stream_equals_batch_windows(spark, small_dir, scratch_dir
     assert_same_rows(result, expected.toPandas())
 
 
+def test_an_event_dated_ahead_does_not_close_the_windows_of_later_records(spark, scratch_dir):
+    """Made-up records; the first one is dated a year after it landed."""
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+
+    def land(*records):
+        rows = [
+            (f"T{day}", "C1", date, "10:30:00", "5.00", "travel", "Hill", "Ely", "True", "completed", datetime(2023, 3, day))
+            for day, date in records
+        ]
+        spark.createDataFrame(rows, streams.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        return streams.hourly_window_stream(spark, streams.landing_stream(spark, landing), root)
+
+    land((2, "2024-03-01"), (3, "2023-03-02"))
+    land((4, "2023-03-03"))
+    result = land((5, "2023-03-04"), (9, "2023-03-04")).orderBy("window_start").collect()
+    ten = [datetime(2023, 3, 2, 10), datetime(2023, 3, 3, 10), datetime(2023, 3, 4, 10), datetime(2024, 3, 1, 10)]
+    assert [row.window_start for row in result] == ten
+    assert [(row.transactions, str(row.spend), row.fraud_count, row.late_rows) for row in result] == [
+        (1, "5.00", 1, 0), (1, "5.00", 1, 0), (1, "5.00", 1, 1), (1, "5.00", 1, 0)
+    ]
+
+
 def test_customer_running_stream_equals_batch_totals(spark, small_dir, scratch_dir, raw):
     result = _run_in_two_rounds(
         spark, small_dir, scratch_dir, lambda s, r: streams.customer_running_spend_stream(spark, s, r, snapshot_every=2)
