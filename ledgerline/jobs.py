@@ -20,6 +20,7 @@ from ledgerline.plans import (
     graphs,
     history,
     incremental,
+    limits,
     marts,
     models,
     pipeline,
@@ -516,6 +517,20 @@ def incremental_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_monthly_trends(spark, raw, root, incremental.landing_batches(spark, raw))
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each transaction id with the time from and up to which it held, so that the ledger can be read as it
+    stood at any time; landed records are added quarter by quarter, restartable and idempotent."""
+    raw = tables.raw_transactions(spark, data_dir)
+    root = posixpath.join(dataset_root(spark, data_dir), "transaction_history")
+    return incremental.transaction_versions(spark, raw, root, incremental.landing_batches(spark, raw))
+
+
+def fraud_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant category, the amount limit that best flagged the fraud of 2023 and its precision and recall in 2024."""
+    newest = incremental.newest_records(tables.raw_transactions(spark, data_dir))
+    return limits.fraud_limit_backtest(staging.clean_transactions(newest))
+
+
 def fraud_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current transaction with a customer, date and time: number and mean amount of its customer's strictly earlier
     transactions, seconds since the latest of them, and whether its merchant is among theirs; stored as a table."""

@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from ledgerline.functions.labels import year_month
 from ledgerline.plans.marts import monthly_trend_windows
 from ledgerline.plans.staging import clean_transactions
-from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS
+from ledgerline.sources.tables import RAW_TRANSACTION_COLUMNS, RAW_TRANSACTION_TEXT_COLUMNS
 
 PROGRESS = "_progress"
 NEWEST = "newest"  # how often each transaction_id landed at the greatest merged instant
@@ -147,6 +147,46 @@ def upsert_transactions(
     return spark.read.parquet(_version(root, "current", last))
 
 
+def _opened_versions(records: DataFrame, held: DataFrame) -> DataFrame:
+    """Versions that ``records`` open after the ones ``held`` so far (one per transaction_id at most).
+
+    A record opens a version if any of its texts differs from the record before it.
+    """
+    by_time = Window.partitionBy("transaction_id").orderBy("valid_from", F.col("version").isNull())
+    texts = F.struct(*RAW_TRANSACTION_TEXT_COLUMNS)
+    before = F.lag(texts).over(by_time)
+    rows = held.unionByName(records.withColumnRenamed("loaded_at", "valid_from").withColumn("version", F.lit(None).cast("long")))
+    changed = rows.withColumn("_opens", before.isNull() | ~texts.eqNullSafe(before)).filter(F.col("_opens") | F.col("version").isNotNull())
+    number = F.coalesce(F.first("version").over(by_time), F.lit(1)) + F.row_number().over(by_time) - 1
+    return changed.withColumn("_number", number).filter(F.col("version").isNull()).select(
+        *RAW_TRANSACTION_TEXT_COLUMNS, "valid_from", F.col("_number").cast("long").alias("version")
+    )
+
+
+def transaction_versions(spark: SparkSession, raw: DataFrame, root: str, bounds: Sequence[tuple[str, str]]) -> DataFrame:
+    """Every version of each transaction with the period in which it held; failed transactions too.
+
+    A batch adds the versions it opens to a stored history and rewrites none: when a version ended follows from
+    the next one. One task orders the records that an id has in a batch, so a batch should not be longer than needed.
+    """
+    fields = [T.StructField(name, T.StringType()) for name in RAW_TRANSACTION_TEXT_COLUMNS]
+    fields += [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("version", T.LongType())]
+    history, schema = posixpath.join(root, "versions"), T.StructType([*fields, T.StructField("_batch", T.IntegerType())])
+    held = spark.createDataFrame([], T.StructType(fields))
+    for index, batch in _pending(spark, raw.select(*RAW_TRANSACTION_COLUMNS), root, bounds):
+        if index > 0:
+            earlier = spark.read.schema(schema).parquet(history).filter(F.col("_batch") < index).drop("_batch")
+            touched = earlier.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+            newest = touched.groupBy("transaction_id").agg(F.max_by(F.struct(*earlier.columns), "version").alias("row"))
+            held = newest.select("row.*")
+        _opened_versions(batch, held).write.mode("overwrite").parquet(posixpath.join(history, f"_batch={index}"))
+    last, _ = _read_progress(spark, root)
+    if last >= 0:
+        held = spark.read.schema(schema).parquet(history).filter(F.col("_batch") <= last)
+    ended = F.lead("valid_from").over(Window.partitionBy("transaction_id").orderBy("version"))
+    return held.select("transaction_id", "version", "valid_from", ended.alias("valid_to"), *RAW_TRANSACTION_TEXT_COLUMNS[1:])
+
+
 def month_parts(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Additive per-month figures and distinct (month, customer) pairs of staged rows."""
     ym = year_month("transaction_date").alias("year_month")

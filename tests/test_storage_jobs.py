@@ -121,3 +121,17 @@ def test_rows_of_the_last_merged_instant_are_neither_lost_nor_counted_twice(spar
         trends = incremental.incremental_monthly_trends(spark, landed, os.path.join(scratch_dir, "t"), bounds)
         assert sorted(map(tuple, upserted.collect())) == _newest_by_brute_force(landed)
         assert_same_rows(trends, marts.monthly_trends(staging.clean_transactions(landed)).toPandas())
+
+
+def test_history_shows_the_ledger_as_it_stood(spark, small_dir, scratch_dir):
+    """Also after a batch was cut short, and when the same records are added twice."""
+    raw = tables.raw_transactions(spark, small_dir)
+    earlier = raw.filter("loaded_at < timestamp_ntz'2023-05-15 00:00:00'")
+    for rows in (earlier, raw, raw):
+        history = incremental.transaction_versions(spark, rows, os.path.join(scratch_dir, "h"), incremental.landing_batches(spark, rows, 12))
+    assert history.filter("version > 1").count() > 0
+    for time in ("2023-05-15 00:00:00", "2030-01-01 00:00:00"):
+        at = f"timestamp_ntz'{time}'"
+        held = history.filter(f"valid_from < {at} and (valid_to is null or valid_to >= {at})")
+        stood = _newest_by_brute_force(raw.filter(f"loaded_at < {at}"))
+        assert sorted(map(tuple, held.select(*tables.RAW_TRANSACTION_TEXT_COLUMNS).collect())) == [row[:-1] for row in stood]
