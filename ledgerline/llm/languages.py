@@ -6,7 +6,8 @@ Long texts are compressed in chunks, which all see the dictionary, so every part
 two best languages are close is marked as not reliable.
 
 Learning reads a bounded sample: up to ``EXCERPTS`` different excerpts of ``EXCERPT_CHARS`` characters per language, those with
-the smallest hashes. Copies count once, so a text that is often repeated can't fill a dictionary. Predictions use only the text.
+the smallest hashes. Where an excerpt starts follows from the text's hash, so every part of a text can be learned from. Copies count
+once, so a text that is often repeated can't fill a dictionary. Predictions use only the text.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ TELLING_MARGIN = 0.02  # margin at which the score is 0.5
 
 def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language from ``labelled`` (text, lang); rows with a null in either are skipped."""
-    middle = F.greatest(F.lit(1), (F.length("text") - EXCERPT_CHARS) / 2).cast("int")
+    places = F.greatest(F.lit(1), F.length("text") - EXCERPT_CHARS + 1)
+    start = (1 + F.pmod(F.xxhash64("text"), places)).cast("int")
     excerpts = labelled.dropna(subset=["text", "lang"]).select(
-        "lang", F.col("text").substr(middle, F.lit(EXCERPT_CHARS)).alias("excerpt")
+        "lang", F.col("text").substr(start, F.lit(EXCERPT_CHARS)).alias("excerpt")
     )
     excerpts = excerpts.distinct().withColumn("_order", F.xxhash64("excerpt"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "excerpt"))
@@ -78,8 +80,10 @@ def _predictor(dictionaries: dict[str, bytes]):
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """``docs`` with ``text`` replaced by ``lang_pred``, ``score`` (0 to 1) and ``reliable``.
 
-    A text that is null or has no letter is ``und``, and so is every text when no language was learned.
+    A text that is null or has no letter is ``und``, and so is every text when no language was learned. Equal texts get equal
+    answers, and of equally good languages the first in ``dictionaries`` wins. Columns that ``docs`` has under these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "reliable")
     kept = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
     return docs.mapInArrow(_predictor(dictionaries), ", ".join(filter(None, (kept, "lang_pred string, score double, reliable boolean"))))
 

@@ -105,7 +105,11 @@ def _scorer(at: np.ndarray, values: np.ndarray):
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``score``, the chance (0 to 1) that it is toxic; null texts count as empty."""
+    """``docs`` with ``text`` replaced by ``score``, the chance (0 to 1) that it is toxic; null texts count as empty.
+
+    Equal texts get equal scores. A column ``score`` that ``docs`` has already is replaced.
+    """
+    docs = docs.drop("score")
     at = np.flatnonzero(weights)
     kept = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
     return docs.mapInArrow(_scorer(at, weights[at]), ", ".join(filter(None, (kept, "score double"))))

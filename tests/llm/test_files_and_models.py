@@ -37,8 +37,10 @@ def test_archives_round_trip(spark, scratch_dir):
 @pytest.mark.parametrize("name", [token_records.TOKENIZER, "word_bpe_49k.json"])
 def test_encoder_equals_whole_texts(name):
     encoder = tokens.Encoder(tokens.tokenizer_json(name))
-    texts = [t or "" for _, t in TEXTS]
-    ids, starts = encoder.encode(pa.array([t for _, t in TEXTS]))
+    # Every Latin letter alone and in one word, line ends in a row, and letters with marks of their own.
+    more = [" ".join(tokens.LATIN), "".join(tokens.LATIN), "End.\nNext.\n\nThen.\n\n\nmore.\n x", "e\u0301t\u00e9 \u0130stanbul it's"]
+    texts = [t or "" for _, t in TEXTS] + more
+    ids, starts = encoder.encode(pa.array([t for _, t in TEXTS] + more))
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -63,6 +65,8 @@ def test_languages_on_held_out_documents(spark, medium_dir):
     odd = spark.createDataFrame([(1, None), (2, "123 !"), (3, "wort")], "doc_id long, text string")
     assert [r.lang_pred for r in languages.identify(odd, {"de": b"wort und wort"}).orderBy("doc_id").collect()] == ["und", "und", "de"]
     assert {r.lang_pred for r in languages.identify(odd, {}).collect()} == {"und"}
+    clashing = odd.selectExpr("*", "'old' lang_pred", "'old' score")
+    assert {r.score for r in languages.identify(clashing, {}).collect()} == {0.0}
 
 
 def test_language_sample_takes_copies_once(spark):
@@ -80,6 +84,8 @@ def test_toxicity_on_held_out_texts(spark):
     judged = toxicity.score(others, toxicity.learn(learned)).collect()
     right = [(r.score >= toxicity.TOXIC_FROM) == bool(r.label) for r in judged]
     assert len(right) == 602 and sum(right) > 0.95 * len(right)
+    clashing = others.limit(5).selectExpr("text", "'old' score")
+    assert toxicity.score(clashing, toxicity.learn(learned.limit(0))).dtypes == [("score", "double")]
 
 
 def test_url_rules_hold_for_aliases(spark):
