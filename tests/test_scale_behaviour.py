@@ -51,3 +51,11 @@ def test_upsert_stores_no_record_twice(spark, small_dir, scratch_dir):
     incremental.upsert_transactions(spark, raw, scratch_dir, incremental.landing_batches(spark, raw))
     stored = [os.path.join(folder, f) for folder, _, files in os.walk(scratch_dir) for f in files if f.endswith(".parquet") and "newest_v" not in folder and "_progress" not in folder]
     assert sum(pq.read_metadata(path).num_rows for path in stored) <= raw.count()
+
+
+def test_ids_that_occur_once_are_told_apart_without_their_rows(spark):
+    rows = spark.sql("select id % 9000 id, 'text' || id text from range(10000)")
+    once, others = sift_repeated(rows, "id")
+    assert once.count() + others.count() == 10000
+    assert others.filter("id < 1000").count() == 2000 and others.count() < 2100
+    assert "hashpartitioning(id" not in _plan(once)
