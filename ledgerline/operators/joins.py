@@ -68,6 +68,15 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float | None = None, dim: Dat
     )
 
 
+def split_hot(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ordinary keys, few enough for one task to take a whole key, and rows of hot keys.
+
+    The list of hot keys is short and fetched once, so that both sides go by the same list.
+    """
+    hot = df.sparkSession.createDataFrame(hot_keys(df, key).select(key).collect(), df.select(key).schema)
+    return tuple(df.join(F.broadcast(hot), key, how).select(*df.columns) for how in ("left_anti", "left_semi"))
+
+
 def _salted(df: DataFrame, hot: DataFrame, key: str, split: bool, seed: int) -> DataFrame:
     """Rows of one side with a ``_salt``: from the row's hash for keys split on this side, all salts otherwise.
 

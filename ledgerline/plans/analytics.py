@@ -10,7 +10,7 @@ top-k and range-partitioned tile operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import (
@@ -22,9 +22,10 @@ from ledgerline.functions.labels import (
 )
 from ledgerline.functions.measures import growth_percentage, money_average, money_percentage, percentage
 from ledgerline.functions.parsing import iso_date
-from ledgerline.operators.joins import skew_join
+from ledgerline.operators.joins import skew_join, split_hot
 from ledgerline.operators.ranking import equal_count_tiles
 from ledgerline.operators.topk import top_k_per_group
+from ledgerline.session import stored
 
 MONEY = "decimal(20,2)"
 WIDE_MONEY = "decimal(30,2)"
@@ -626,7 +627,10 @@ def category_account_spend_matrix(transactions: DataFrame, customers: DataFrame)
 
 
 def timed_rows(transactions: DataFrame, *keep: str) -> DataFrame:
-    """Transactions with a customer, date and time, their event time and a key of customer and second; ``keep`` names more columns."""
+    """Transactions with a customer, date and time, their event time and its second; ``keep`` names more columns.
+
+    They are stored, because typing text takes longer than anything that is done with the rows afterwards.
+    """
     timed = _known_customers(transactions).filter(
         F.col("transaction_date").isNotNull() & F.col("transaction_time").isNotNull()
     )
@@ -637,7 +641,7 @@ def timed_rows(transactions: DataFrame, *keep: str) -> DataFrame:
         + F.substring("transaction_time", 4, 2).cast("long") * 60
         + F.substring("transaction_time", 7, 2).cast("long")
     )
-    return timed.select(
+    rows = timed.select(
         "transaction_id",
         "customer_id",
         F.to_timestamp_ntz(
@@ -646,7 +650,26 @@ def timed_rows(transactions: DataFrame, *keep: str) -> DataFrame:
         "amount",
         *keep,
         seconds.alias("_at"),
-    ).withColumn("_key", F.concat_ws("\u0000", "customer_id", F.col("_at").cast("string")))
+    )
+    return stored(rows)
+
+
+def customer_second() -> Column:
+    """One key for the customer and second of a row."""
+    return F.concat_ws("\u0000", "customer_id", F.col("_at").cast("string"))
+
+
+def _trailing(keys: list[str], hours: int, number: Column, spend: Column) -> dict[str, Column]:
+    """Count and spend of the ``hours`` up to each row, among the rows with its ``keys``.
+
+    A total is the running total minus the part that is too old. Both only grow along the
+    rows, so a row costs the same however many precede it.
+    """
+    seconds = Window.partitionBy(*keys).orderBy("_at")
+    until = seconds.rangeBetween(Window.unboundedPreceding, 0)
+    too_old = seconds.rangeBetween(Window.unboundedPreceding, -hours * 3600 - 1)
+    total = lambda value: F.coalesce(F.sum(value).over(until), F.lit(0)) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
+    return {"txn_count_24h": total(number).cast("long"), "spend_24h": total(spend).cast(MONEY)}
 
 
 def _trailing_totals(rows: DataFrame, hours: int) -> DataFrame:
@@ -660,36 +683,33 @@ def _trailing_totals(rows: DataFrame, hours: int) -> DataFrame:
     """
     if hours > 24:
         raise ValueError("windows longer than a day need more context buckets")
-    per_second = rows.groupBy("_key", "customer_id", "event_time", "_at").agg(
+    per_second = rows.groupBy("_key", "customer_id", "_at").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend")
     ).withColumn("_day", F.floor(F.col("_at") / 86400).cast("long"))
     targets = per_second.withColumn("_target", F.lit(True))
     context = per_second.withColumn("_day", F.col("_day") + 1).withColumn("_target", F.lit(False))
-    window = Window.partitionBy("customer_id", "_day").orderBy("_at").rangeBetween(-hours * 3600, 0)
-    return (
-        targets.unionByName(context)
-        .select(
-            "_key",
-            "customer_id",
-            "event_time",
-            "_target",
-            F.sum("_n").over(window).alias("txn_count_24h"),
-            F.coalesce(F.sum("_spend").over(window), F.lit(0)).cast(MONEY).alias("spend_24h"),
-        )
-        .filter("_target")
-        .drop("_target")
-    )
+    totals = _trailing(["customer_id", "_day"], hours, F.col("_n"), F.col("_spend"))
+    both = targets.unionByName(context).select("_key", "_target", *(total.alias(name) for name, total in totals.items()))
+    return both.filter("_target").drop("_target")
 
 
 def transaction_velocity(transactions: DataFrame, hours: int = 24) -> DataFrame:
-    """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``.
+    """For every dated, timed transaction: the customer's count and spend in the preceding ``hours``."""
+    return _velocity(timed_rows(transactions), hours)
 
-    The totals per second are joined back to the rows with the salted join.
+
+def _velocity(rows: DataFrame, hours: int) -> DataFrame:
+    """Count and spend of the customer in the ``hours`` up to each of the ``rows``.
+
+    One task walks through the rows of an ordinary customer. Those of a customer with a large share of all rows
+    are totalled per second and day by day, and the totals joined back to them with the salted join.
     """
-    rows = timed_rows(transactions)
-    totals = _trailing_totals(rows, hours).drop("customer_id", "event_time")
-    joined = skew_join(rows.select("transaction_id", "customer_id", "event_time", "_key"), totals, "_key", unique_dim=True)
-    return joined.select("transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h")
+    usual, hot = split_hot(rows, "customer_id")
+    hot = hot.withColumn("_key", customer_second())
+    usual = usual.withColumns(_trailing(["customer_id"], hours, F.lit(1), F.col("amount")))
+    hot = skew_join(hot.select("transaction_id", "customer_id", "event_time", "_key"), _trailing_totals(hot, hours), "_key", unique_dim=True)
+    columns = ["transaction_id", "customer_id", "event_time", "txn_count_24h", "spend_24h"]
+    return usual.select(*columns).unionByName(hot.select(*columns))
 
 
 def spend_velocity_outliers(transactions: DataFrame, times: int = 20) -> DataFrame:
@@ -698,7 +718,7 @@ def spend_velocity_outliers(transactions: DataFrame, times: int = 20) -> DataFra
     Sums are compared in whole pence. The median is taken over one value per day with transactions.
     """
     rows = timed_rows(transactions)
-    peaks = _trailing_totals(rows, 24).groupBy("customer_id").agg(F.max("spend_24h").alias("peak_24h_spend"), F.max_by(
+    peaks = _velocity(rows, 24).groupBy("customer_id").agg(F.max("spend_24h").alias("peak_24h_spend"), F.max_by(
         "event_time", F.struct("spend_24h", -F.unix_seconds(F.col("event_time").cast("timestamp")))
     ).alias("peak_at"))
     pence = (F.coalesce(F.sum("amount"), F.lit(0)) * 100).cast("long")

@@ -59,3 +59,14 @@ def test_ids_that_occur_once_are_told_apart_without_their_rows(spark):
     assert once.count() + others.count() == 10000
     assert others.filter("id < 1000").count() == 2000 and others.count() < 2100
     assert "hashpartitioning(id" not in _plan(once)
+
+
+def _busy_customer(spark, seconds: int):
+    """Made-up staged transactions: one customer with a payment of 1.00 every second of a day, and one payment each of 50 others."""
+    fields = "cast(1 as decimal(10,2)) amount, date'2024-01-01' transaction_date, 'M' merchant_name, false is_fraud"
+    busy = spark.sql(f"select 'T' || id transaction_id, 'busy' customer_id, date_format(timestamp_seconds(id), 'HH:mm:ss') transaction_time, {fields} from range({seconds})")
+    return busy.unionByName(spark.sql(f"select 'U' || id transaction_id, 'C' || id customer_id, '10:00:00' transaction_time, {fields} from range(50)"))
+
+
+def test_outliers_do_not_add_up_each_window_anew(spark):
+    assert "RangeFrame, -" not in _plan(analytics.spend_velocity_outliers(_busy_customer(spark, 10)))
