@@ -70,3 +70,11 @@ def _busy_customer(spark, seconds: int):
 
 def test_outliers_do_not_add_up_each_window_anew(spark):
     assert "RangeFrame, -" not in _plan(analytics.spend_velocity_outliers(_busy_customer(spark, 10)))
+
+
+def test_velocity_of_a_busy_customer_comes_from_running_totals(spark):
+    velocity = analytics.transaction_velocity(_busy_customer(spark, 500), hours=24)
+    assert "RangeFrame, -" not in _plan(velocity)
+    busy = velocity.filter("customer_id = 'busy'").orderBy("event_time").collect()
+    assert [r["txn_count_24h"] for r in busy] == [int(r["spend_24h"]) for r in busy] == list(range(1, 501))
+    assert velocity.filter("customer_id != 'busy' and txn_count_24h = 1").count() == 50
