@@ -78,3 +78,7 @@ def test_velocity_of_a_busy_customer_comes_from_running_totals(spark):
     busy = velocity.filter("customer_id = 'busy'").orderBy("event_time").collect()
     assert [r["txn_count_24h"] for r in busy] == [int(r["spend_24h"]) for r in busy] == list(range(1, 501))
     assert velocity.filter("customer_id != 'busy' and txn_count_24h = 1").count() == 50
+
+
+def test_fraud_model_joins_its_features_once(spark, small_dir):
+    assert "Join" not in _plan(jobs.fraud_score_model(spark, small_dir))
