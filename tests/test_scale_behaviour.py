@@ -82,3 +82,10 @@ def test_velocity_of_a_busy_customer_comes_from_running_totals(spark):
 
 def test_fraud_model_joins_its_features_once(spark, small_dir):
     assert "Join" not in _plan(jobs.fraud_score_model(spark, small_dir))
+
+
+def test_features_of_ordinary_customers_need_no_join_by_second(spark):
+    rows = features.fraud_features(_busy_customer(spark, 300))
+    assert "RangeFrame, unboundedpreceding$(), -1" in _plan(rows)
+    assert [r[0] for r in rows.filter("customer_id = 'busy'").orderBy("event_time").select("prior_transactions").collect()] == list(range(300))
+    assert rows.filter("customer_id != 'busy' and prior_transactions = 0 and not known_merchant").count() == 50
