@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 # unquoted empty fields are NULL.
 EMPTY_MARK = "\u0000"
 
+# Values can hold line breaks, so one task has to read a whole file. About 50 MB of transactions.
+ROWS_PER_FILE = 400_000
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -29,9 +32,10 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files under ``path``, replacing earlier output."""
+    """Write ``df`` as header CSV files of ``ROWS_PER_FILE`` rows at most under ``path``, replacing earlier output."""
     # NULL is written as an empty field and empty text as "", so the two stay apart.
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

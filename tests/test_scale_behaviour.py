@@ -89,3 +89,9 @@ def test_features_of_ordinary_customers_need_no_join_by_second(spark):
     assert "RangeFrame, unboundedpreceding$(), -1" in _plan(rows)
     assert [r[0] for r in rows.filter("customer_id = 'busy'").orderBy("event_time").select("prior_transactions").collect()] == list(range(300))
     assert rows.filter("customer_id != 'busy' and prior_transactions = 0 and not known_merchant").count() == 50
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.write_csv(spark.range(25).selectExpr("cast(id as string) id").coalesce(1), scratch_dir)
+    assert sum(name.endswith(".csv") for name in os.listdir(scratch_dir)) == 3
