@@ -45,6 +45,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.llm.words import Ragged, distinct, mix, shingles, word_hashes
 from ledgerline.operators.graph import connected_components
+from ledgerline.operators.sifting import sift
 from ledgerline.session import stored, stored_result
 from ledgerline.sources.tables import read_table
 
@@ -343,6 +344,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     marks = stored_result(found)
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), row)
-    once = packed.join(marks, document, "left_anti")
-    repeated = packed.join(marks.filter("kept").select(document), document, "left_semi").dropDuplicates(document)
+    # Most documents have no mark, and their texts are not shuffled to find that out.
+    unmarked, others = sift(packed, F.xxhash64(*document), marks.select(F.xxhash64(*document)))
+    once = unmarked.unionByName(others.join(marks, document, "left_anti"))
+    repeated = others.join(marks.filter("kept").select(document), document, "left_semi").dropDuplicates(document)
     return once.unionByName(repeated).select("row.*")
