@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.operators.joins import hot_keys
 from ledgerline.operators.sifting import sift_repeated
 from ledgerline.plans import analytics, features, incremental
@@ -95,3 +96,11 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch
     monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
     csv.write_csv(spark.range(25).selectExpr("cast(id as string) id").coalesce(1), scratch_dir)
     assert sum(name.endswith(".csv") for name in os.listdir(scratch_dir)) == 3
+
+
+def test_texts_of_unmarked_documents_are_sifted_out_before_the_join(spark):
+    # Made-up documents: two are equal, the others have no word in common.
+    docs = spark.sql("select id doc_id, array_join(transform(sequence(1, 20), n -> concat('w', greatest(id, 1), 'x', n)), ' ') text from range(6)")
+    kept = without_near_duplicates(docs)
+    assert "bit_get(" in _plan(kept)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4, 5]
