@@ -98,6 +98,10 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch
     assert sum(name.endswith(".csv") for name in os.listdir(scratch_dir)) == 3
 
 
+def test_fraud_limits_gather_only_records_of_repeated_ids(spark, small_dir):
+    assert "bit_get(" in _plan(jobs.fraud_limit_backtest(spark, small_dir))
+
+
 def test_texts_of_unmarked_documents_are_sifted_out_before_the_join(spark):
     # Made-up documents: two are equal, the others have no word in common.
     docs = spark.sql("select id doc_id, array_join(transform(sequence(1, 20), n -> concat('w', greatest(id, 1), 'x', n)), ' ') text from range(6)")
