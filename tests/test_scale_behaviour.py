@@ -13,7 +13,7 @@ from ledgerline import jobs
 from ledgerline.llm.near_duplicates import without_near_duplicates
 from ledgerline.operators.joins import hot_keys
 from ledgerline.operators.sifting import sift_repeated
-from ledgerline.plans import analytics, features, incremental
+from ledgerline.plans import analytics, features, incremental, quality, staging, trusted
 from ledgerline.sources import csv, tables
 
 
@@ -102,6 +102,15 @@ def test_fraud_limits_gather_only_records_of_repeated_ids(spark, small_dir):
     assert "bit_get(" in _plan(jobs.fraud_limit_backtest(spark, small_dir))
 
 
+def test_trusted_transactions_gather_only_records_of_repeated_ids(spark, small_dir):
+    newest = incremental.newest_records(tables.raw_transactions(spark, small_dir))
+    profiles = analytics.customer_profile_merge(staging.clean_customers(tables.raw_customers(spark, small_dir))).drop("records")
+    rules = quality.load_rules(tables.check_rules(spark, small_dir))
+    judged = trusted.judged_transactions(staging.clean_transactions(newest), profiles, rules)
+    assert "bit_get(" in _plan(judged)
+    assert judged.count() == judged.select("transaction_id").distinct().count()
+
+
 def test_texts_of_unmarked_documents_are_sifted_out_before_the_join(spark):
     # Made-up documents: two are equal, the others have no word in common.
     docs = spark.sql("select id doc_id, array_join(transform(sequence(1, 20), n -> concat('w', greatest(id, 1), 'x', n)), ' ') text from range(6)")
