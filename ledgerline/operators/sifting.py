@@ -17,7 +17,7 @@ PLACES = 1 << 26  # 8 MB of bits
 def sift(df: DataFrame, key: Column, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of ``df`` whose ``key`` (a 64-bit hash) is surely not in ``marked``, and those whose key may be.
 
-    ``marked`` has the hashes looked for as its only column; they can repeat.
+    ``marked`` has the hashes looked for as its only column; they can repeat. A row without a key is among those that may be.
     """
     place = lambda hashed: F.pmod(hashed, F.lit(PLACES))
     word, bit = lambda hashed: F.shiftright(place(hashed), 6), lambda hashed: place(hashed).bitwiseAND(63).cast("int")
@@ -25,7 +25,7 @@ def sift(df: DataFrame, key: Column, marked: DataFrame) -> tuple[DataFrame, Data
     bits = F.call_function("shiftleft", F.lit(1).cast("long"), bit(one))
     words = F.broadcast(marked.groupBy(word(one).alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     tagged = df.withColumns({"_word": word(key), "_bit": bit(key)}).join(words, "_word", "left")
-    found = F.coalesce(F.call_function("bit_get", F.col("_bits"), F.col("_bit")) == 1, F.lit(False))
+    found = F.coalesce(F.call_function("bit_get", F.col("_bits"), F.col("_bit")) == 1, F.col("_bit").isNull())
     return tuple(tagged.filter(side).select(*(F.col(f"`{c}`") for c in df.columns)) for side in (~found, found))
 
 
